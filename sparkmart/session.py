@@ -49,3 +49,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and drop its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` and its parents."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
