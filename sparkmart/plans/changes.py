@@ -94,3 +94,29 @@ def append_month_batch(spark: SparkSession, data_dir: str, month="2018-06-01",
     table = TrackedTable.over(spark, data_dir, "trips_month_batch")
     return table.commit(month_batch(trips(spark, data_dir), table.log(), month, commit_id,
                                     commit_ts))
+
+
+# Reference SQL (DuckDB) for the change-feed jobs with their default offsets.
+PENDING_CHANGES_SQL = "SELECT * FROM trip_changes WHERE _commit_id > 130"
+PENDING_CHANGE_ACTIONS_SQL = (
+    "SELECT DISTINCT _action, _is_update FROM trip_changes WHERE _commit_id > 130")
+HAS_PENDING_CHANGES_SQL = (
+    "SELECT count(*) > 0 AS has_data FROM trip_changes WHERE _commit_id > 130")
+NEW_TRIPS_SQL = """(SELECT DISTINCT * FROM trip_changes
+  WHERE _action = 'INSERT' AND NOT _is_update AND {cond})"""
+MONTHLY_FACTS_SQL = """
+SELECT date_trunc('month', starttime) AS month, count(*) AS number_of_rides,
+       CAST(sum(tripduration) AS BIGINT) AS total_duration,
+       CAST(CAST((sum(tripduration)::HUGEINT * 200 + count(*)) // (2 * count(*))
+                 AS DECIMAL(38,2)) * 0.01 AS DECIMAL(38,2)) AS avg_duration
+FROM {rows} GROUP BY 1"""
+CONSUME_MONTHLY_FACTS_SQL = MONTHLY_FACTS_SQL.format(
+    rows=NEW_TRIPS_SQL.format(cond="_commit_id > 0"))
+LATE_MONTH_ARRIVALS_SQL = """
+WITH r AS {rows},
+     m AS (SELECT date_trunc('month', starttime) AS month, _commit_id, _commit_ts FROM r),
+     f AS (SELECT month, min(_commit_id) AS first_commit FROM m GROUP BY 1)
+SELECT month, count(DISTINCT _commit_id) AS commits, min(_commit_ts) AS first_commit_ts,
+       max(_commit_ts) AS last_commit_ts, count(*) AS rows,
+       count(*) FILTER (WHERE _commit_id > first_commit) AS late_rows
+FROM m JOIN f USING (month) GROUP BY 1""".format(rows=NEW_TRIPS_SQL.format(cond="true"))

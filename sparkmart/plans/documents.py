@@ -11,13 +11,15 @@ from sparkmart.plans.common import busiest_station, trips
 from sparkmart.session import run_dir
 from sparkmart.sources.tables import save
 
-TRIP_ITEM = F.struct(
-    F.col("tripduration").alias("duration"),
-    F.col("end_station_name").alias("endStation"),
-    F.col("birth_year").alias("userbirthYear"),
-    F.col("membership_type").alias("membershipType"),
-    F.col("usertype").alias("userType"),
-)
+def trip_item():
+    """The five-field trip object nested in station-day documents."""
+    return F.struct(
+        F.col("tripduration").alias("duration"),
+        F.col("end_station_name").alias("endStation"),
+        F.col("birth_year").alias("userbirthYear"),
+        F.col("membership_type").alias("membershipType"),
+        F.col("usertype").alias("userType"),
+    )
 
 
 def _station_days(trips_df: DataFrame, station_id, first_day: str, last_day: str) -> DataFrame:
@@ -59,7 +61,7 @@ def station_day_documents(spark: SparkSession, data_dir: str, station_id=None,
                           first_day="2018-06-09", last_day="2018-06-10") -> DataFrame:
     """One document per station name and day with the array of its trips."""
     rows = _station_days(trips(spark, data_dir), station_id, first_day, last_day)
-    return (nest(rows, ["start_station_name", "day"], TRIP_ITEM, "trips", count_name="n_trips")
+    return (nest(rows, ["start_station_name", "day"], trip_item(), "trips", count_name="n_trips")
             .withColumnRenamed("start_station_name", "station_name")
             .select("station_name", "day", "trips", "n_trips"))
 
@@ -69,7 +71,7 @@ def station_day_documents_per_trip(spark: SparkSession, data_dir: str, station_i
                                    last_day="2018-06-10") -> DataFrame:
     """Every trip of the station with the array of all trips of its station-day."""
     rows = _station_days(trips(spark, data_dir), station_id, first_day, last_day)
-    return (nest_per_row(rows, ["start_station_name", "day"], TRIP_ITEM, "trips")
+    return (nest_per_row(rows, ["start_station_name", "day"], trip_item(), "trips")
             .select(F.col("start_station_name").alias("station_name"), "day", "trips"))
 
 
@@ -125,3 +127,12 @@ def flatten_trip_documents(spark: SparkSession, data_dir: str,
     """Build the week's document table, then flatten it back into typed trip rows."""
     docs = build_trip_documents_table(spark, data_dir, first_day=first_day, last_day=last_day)
     return flatten_documents(docs)
+
+
+# Reference SQL (DuckDB): flattening the stored week of documents gives back the week's trips
+# projected onto the document fields, one row per trip.
+FLATTEN_TRIP_DOCUMENTS_SQL = """
+SELECT date_trunc('day', starttime) AS start_time, start_station_name AS start_station,
+       tripduration AS duration, end_station_name AS end_station, membership_type,
+       usertype AS user_type, CAST(birth_year AS VARCHAR) AS user_birth_year
+FROM trips WHERE starttime >= TIMESTAMP '2018-06-01' AND starttime < TIMESTAMP '2018-06-08'"""

@@ -77,3 +77,38 @@ def publish_share_extract(spark: SparkSession, data_dir: str,
               .groupBy("share_name", "table_catalog", "table_schema", "table_name")
               .agg(F.array_join(F.array_sort(F.collect_set("via")), ",").alias("via")))
     return publish(shares, _table_sources(spark, data_dir), target)
+
+
+# Reference SQL (DuckDB) for the grant analyses.
+LIVE_GRANTS_SQL = ("(SELECT DISTINCT * EXCLUDE (created_on) FROM role_grants "
+                   "WHERE deleted_on IS NULL)")
+ROLE_CLOSURE_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT grantee_name AS role, name AS inh FROM {LIVE_GRANTS_SQL}
+                     WHERE granted_on = 'ROLE' AND granted_to = 'ROLE'),
+r(role, inh, depth) AS (
+  SELECT role, inh, 1 FROM e
+  UNION
+  SELECT r.role, e.inh, r.depth + 1 FROM r JOIN e ON r.inh = e.role
+  WHERE r.depth < (SELECT count(*) FROM e))
+SELECT role, inh AS inherited_role, CAST(min(depth) AS INTEGER) AS depth FROM r GROUP BY 1, 2"""
+ROLE_HIERARCHY_SQL = ROLE_CLOSURE_SQL
+EFFECTIVE_PRIVILEGES_SQL = f"""
+WITH h AS ({ROLE_CLOSURE_SQL}),
+     own AS (SELECT grantee_name AS role, privilege, granted_on AS object_type,
+                    table_catalog AS object_catalog, table_schema AS object_schema,
+                    name AS object_name
+             FROM {LIVE_GRANTS_SQL} WHERE granted_to = 'ROLE' AND granted_on <> 'ROLE')
+SELECT * FROM own
+UNION
+SELECT h.role, o.privilege, o.object_type, o.object_catalog, o.object_schema, o.object_name
+FROM h JOIN own o ON o.role = h.inherited_role"""
+SHARE_CONTENTS_SQL = f"""
+WITH g AS {LIVE_GRANTS_SQL}
+SELECT grantee_name AS share_name, table_catalog, table_schema, name AS table_name,
+       'DIRECT' AS via
+FROM g WHERE granted_to = 'SHARE' AND granted_on = 'TABLE' AND privilege = 'SELECT'
+UNION
+SELECT s.grantee_name, t.table_catalog, t.table_schema, t.name, s.name
+FROM g s JOIN g t ON t.grantee_name = s.name
+WHERE s.granted_to = 'SHARE' AND s.granted_on = 'DATABASE_ROLE'
+  AND t.granted_to = 'DATABASE_ROLE' AND t.granted_on = 'TABLE' AND t.privilege = 'SELECT'"""

@@ -125,3 +125,49 @@ def restore_trips(spark: SparkSession, data_dir: str, ts=DEFAULT_AS_OF,
     commit_id = next_commit_id(log) if commit_id is None else commit_id
     table.commit(restore_images(log, ts, commit_id, commit_ts))
     return state_at(table.log())
+
+
+# Reference SQL (DuckDB) for the state of the tracked table at a time.
+STATE_AT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM trip_changes WHERE {cond}),
+     r AS (SELECT *, row_number() OVER (PARTITION BY _row_id ORDER BY _commit_id DESC,
+                  CASE WHEN _action = 'INSERT' THEN 1 ELSE 0 END DESC) AS rn FROM l)
+SELECT _row_id, tripduration, starttime, stoptime, start_station_id, start_station_name,
+       start_station_latitude, start_station_longitude, end_station_id, end_station_name,
+       end_station_latitude, end_station_longitude, bikeid, membership_type, usertype,
+       birth_year, gender
+FROM r WHERE rn = 1 AND _action = 'INSERT'"""
+TRIPS_AS_OF_SQL = STATE_AT_SQL.format(cond="_commit_ts <= TIMESTAMP '2018-05-03 02:10:00'")
+CURRENT_TRIPS_SQL = STATE_AT_SQL.format(cond="true")
+REPAIR_STATION_NAME_SQL = f"""
+WITH cur AS ({CURRENT_TRIPS_SQL}),
+     past AS ({TRIPS_AS_OF_SQL}),
+     sid AS (SELECT start_station_id FROM trip_changes WHERE _is_update
+             ORDER BY _commit_id, start_station_id LIMIT 1),
+     name AS (SELECT start_station_name AS past_name FROM past
+              WHERE start_station_id = (SELECT start_station_id FROM sid)
+                AND start_station_name IS NOT NULL
+              GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT * REPLACE (CASE WHEN start_station_id = (SELECT start_station_id FROM sid)
+                       THEN (SELECT past_name FROM name) ELSE start_station_name END
+                  AS start_station_name)
+FROM cur"""
+RENAME_STATION_SQL = f"""
+WITH cur AS ({CURRENT_TRIPS_SQL}),
+     sid AS (SELECT start_station_id FROM trip_changes GROUP BY 1
+             ORDER BY count(*) DESC, 1 LIMIT 1),
+     hit AS (SELECT * FROM cur WHERE start_station_id = (SELECT start_station_id FROM sid)),
+     nxt AS (SELECT max(_commit_id) + 1 AS c FROM trip_changes)
+SELECT tripduration, starttime, stoptime, start_station_id, start_station_name,
+       start_station_latitude, start_station_longitude, end_station_id, end_station_name,
+       end_station_latitude, end_station_longitude, bikeid, membership_type, usertype,
+       birth_year, gender, _row_id, (SELECT c FROM nxt) AS _commit_id,
+       TIMESTAMP '2019-02-01 00:00:00' AS _commit_ts, 'DELETE' AS _action, true AS _is_update
+FROM hit
+UNION ALL
+SELECT tripduration, starttime, stoptime, start_station_id, 'Renamed station TMP',
+       start_station_latitude, start_station_longitude, end_station_id, end_station_name,
+       end_station_latitude, end_station_longitude, bikeid, membership_type, usertype,
+       birth_year, gender, _row_id, (SELECT c FROM nxt), TIMESTAMP '2019-02-01 00:00:00',
+       'INSERT', true
+FROM hit"""

@@ -158,3 +158,22 @@ def person_current(spark: SparkSession, data_dir: str, target: str | None = None
     merged = merge_latest(None, rows, "id", ["loaded_at", "load_id"])
     merged.select(*PERSON_CURRENT_COLUMNS).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# Reference SQL (DuckDB) for the jobs whose result is a plain projection of the tables.
+LIST_STAGED_FILES_SQL = """
+SELECT file_path, CAST(sum(strlen(line) + 1) AS BIGINT) AS size_bytes, count(*) AS line_count,
+       max(file_modified) AS last_modified FROM trip_files GROUP BY 1"""
+MAY_WINDOW = ("starttime >= TIMESTAMP '2018-05-01 00:00:00' "
+              "AND starttime <= TIMESTAMP '2018-05-30 00:00:00'")
+RELOAD_TRIPS_PARQUET_SQL = f"SELECT * FROM trips WHERE {MAY_WINDOW}"
+UNLOAD_TRIPS_PARQUET_SQL = f"""
+SELECT tripduration AS TRIPDURATION, starttime AS STARTTIME, stoptime AS STOPTIME,
+       start_station_id AS START_STATION_ID, start_station_name AS START_STATION_NAME,
+       start_station_latitude AS START_STATION_LATITUDE,
+       start_station_longitude AS START_STATION_LONGITUDE, end_station_id AS END_STATION_ID,
+       end_station_name AS END_STATION_NAME, end_station_latitude AS END_STATION_LATITUDE,
+       end_station_longitude AS END_STATION_LONGITUDE, bikeid AS BIKEID,
+       membership_type AS MEMBERSHIP_TYPE, usertype AS USERTYPE, birth_year AS BIRTH_YEAR,
+       gender AS GENDER
+FROM trips WHERE {MAY_WINDOW}"""

@@ -168,7 +168,8 @@ def trip_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Great-circle distance between a trip's stations and its mean speed."""
     t = trips(spark, data_dir).where(
         F.col("end_station_latitude").isNotNull() & F.col("end_station_longitude").isNotNull()
-        & ~((F.col("start_station_latitude") == 0) & (F.col("start_station_longitude") == 0)))
+        & ~F.coalesce((F.col("start_station_latitude") == 0)
+                      & (F.col("start_station_longitude") == 0), F.lit(False)))
     dist = haversine_km("start_station_latitude", "start_station_longitude",
                         "end_station_latitude", "end_station_longitude")
     return t.select(
@@ -372,3 +373,120 @@ def weather_for_city(spark: SparkSession, data_dir: str, city: str = NETWORK_CIT
 def unload_window(trips_df: DataFrame, lo="2018-05-01", hi="2018-05-30") -> DataFrame:
     """Trips with ``lo <= starttime <= hi``, the bounds read as midnight timestamps."""
     return trips_df.where(closed_range("starttime", lo, hi))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
+# above return with their default parameters; the test suite compares each job with it.
+BUSIEST_STATION_SQL = ("(SELECT start_station_id FROM trips GROUP BY 1 "
+                       "ORDER BY count(*) DESC, 1 LIMIT 1)")
+TRIPS_FOR_STATION_SQL = f"SELECT * FROM trips WHERE start_station_id = {BUSIEST_STATION_SQL}"
+DESTINATION_COUNTS_SQL = f"""
+SELECT end_station_id, end_station_name, count(*) AS trips
+FROM trips WHERE start_station_id = {BUSIEST_STATION_SQL} GROUP BY 1, 2"""
+TRIP_TOTALS_SQL = """
+SELECT count(*) AS trips, CAST(sum(tripduration) AS BIGINT) AS total_duration,
+       avg(tripduration) AS avg_duration, max(tripduration) AS max_duration FROM trips"""
+DISTINCT_STATION_NAMES_SQL = """
+SELECT start_station_id, start_station_name, count(*) AS trips FROM trips GROUP BY 1, 2"""
+MONTHLY_TRIP_COUNTS_SQL = """
+SELECT date_trunc('month', starttime) AS month, count(*) AS trips FROM trips GROUP BY 1"""
+MONTHLY_RIDE_FACTS_SQL = """
+SELECT date_trunc('month', starttime) AS month, count(*) AS number_of_rides,
+       CAST(sum(tripduration) AS BIGINT) AS total_duration,
+       CAST(CAST((sum(tripduration)::HUGEINT * 200 + count(*)) // (2 * count(*))
+                 AS DECIMAL(38,2)) * 0.01 AS DECIMAL(38,2)) AS avg_duration
+FROM trips GROUP BY 1"""
+STATION_NAME_SEARCH_SQL = """
+SELECT DISTINCT start_station_name, start_station_latitude, start_station_longitude
+FROM trips WHERE contains(lower(start_station_name), lower('park s &'))"""
+RIDER_AGE_SQL = "SELECT birth_year, 2027 - birth_year AS age FROM trips"
+WEEKEND_RIDES_SQL = """
+SELECT starttime, coalesce(dayofweek(starttime) IN (0, 6), false) AS weekend_ride FROM trips"""
+DEDUPE_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
+STATION_DAILY_FLOW_SQL = """
+WITH d AS (SELECT start_station_id AS station_id, CAST(starttime AS DATE) AS day,
+                  count(*) AS departures FROM trips GROUP BY 1, 2),
+     a AS (SELECT end_station_id AS station_id, CAST(stoptime AS DATE) AS day,
+                  count(*) AS arrivals FROM trips
+           WHERE end_station_id IS NOT NULL AND stoptime IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(d.station_id, a.station_id) AS station_id, coalesce(d.day, a.day) AS day,
+       coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(arrivals, 0) - coalesce(departures, 0) AS net
+FROM d FULL OUTER JOIN a ON d.station_id = a.station_id AND d.day = a.day"""
+STATION_HOURLY_PROFILE_SQL = """
+SELECT start_station_id, strftime(starttime, '%a') AS weekday,
+       CAST(hour(starttime) AS INTEGER) AS hour, count(*) AS departures
+FROM trips GROUP BY 1, 2, 3"""
+TOP_ROUTES_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, start_station_id, end_station_id, trips FROM (
+  SELECT row_number() OVER (ORDER BY trips DESC, start_station_id, end_station_id) AS rank, *
+  FROM (SELECT start_station_id, end_station_id, count(*) AS trips FROM trips
+        WHERE end_station_id IS NOT NULL GROUP BY 1, 2)) WHERE rank <= 20"""
+HAVERSINE_SQL = """2 * 6371.0088 * asin(least(1, sqrt(
+  pow(sin(radians({lat2} - {lat1}) / 2), 2)
+  + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
+TRIP_DISTANCE_SPEED_SQL = """
+SELECT starttime, bikeid, start_station_id, end_station_id, {d} AS distance_km,
+       CASE WHEN tripduration > 0 THEN {d} / (tripduration / 3600.0) END AS speed_kmh
+FROM trips
+WHERE end_station_latitude IS NOT NULL AND end_station_longitude IS NOT NULL
+  AND NOT coalesce(start_station_latitude = 0 AND start_station_longitude = 0, false)
+""".format(d=HAVERSINE_SQL.format(lat1="start_station_latitude", lon1="start_station_longitude",
+                                  lat2="end_station_latitude", lon2="end_station_longitude"))
+BIKE_UTILIZATION_SQL = """
+SELECT bikeid, CAST(starttime AS DATE) AS day, count(*) AS trips,
+       CAST(sum(tripduration) AS BIGINT) AS ride_seconds FROM trips GROUP BY 1, 2"""
+STATION_CATALOG_SQL = """
+WITH names AS (SELECT start_station_id, start_station_name, count(*) AS n FROM trips
+               WHERE start_station_name IS NOT NULL GROUP BY 1, 2),
+     best_name AS (SELECT start_station_id, start_station_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY start_station_id
+                                     ORDER BY n DESC, start_station_name) AS rn FROM names)
+        WHERE rn = 1),
+     locs AS (SELECT start_station_id, start_station_latitude AS la,
+                     start_station_longitude AS lo, count(*) AS n FROM trips
+              WHERE start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL
+                AND NOT (start_station_latitude = 0 AND start_station_longitude = 0)
+              GROUP BY 1, 2, 3),
+     best_loc AS (SELECT start_station_id, la, lo FROM (
+        SELECT *, row_number() OVER (PARTITION BY start_station_id
+                                     ORDER BY n DESC, la, lo) AS rn FROM locs) WHERE rn = 1),
+     base AS (SELECT start_station_id, count(DISTINCT start_station_name) AS names_seen,
+                     min(starttime) AS first_trip, max(starttime) AS last_trip,
+                     count(*) AS trips FROM trips GROUP BY 1)
+SELECT b.start_station_id AS station_id, n.start_station_name AS station_name,
+       l.la AS latitude, l.lo AS longitude, b.names_seen, b.first_trip, b.last_trip, b.trips
+FROM base b LEFT JOIN best_name n USING (start_station_id)
+LEFT JOIN best_loc l USING (start_station_id)"""
+MASK_PII_SQL = "SELECT * REPLACE (0 AS birth_year, 0 AS gender) FROM trips"
+TRIP_QUALITY_REPORT_SQL = """
+WITH t AS (SELECT * FROM trips), n AS (SELECT count(*) AS total FROM t)
+SELECT c AS "check", CAST(f AS BIGINT) AS failing_rows, (SELECT total FROM n) AS total_rows
+FROM (
+  SELECT 'duplicate_row' AS c, (SELECT total FROM n) - (SELECT count(*) FROM (SELECT DISTINCT * FROM t)) AS f
+  UNION ALL SELECT 'null_stoptime', count(*) FILTER (WHERE stoptime IS NULL) FROM t
+  UNION ALL SELECT 'null_end_station', count(*) FILTER (WHERE end_station_id IS NULL) FROM t
+  UNION ALL SELECT 'stop_before_start', count(*) FILTER (WHERE stoptime < starttime) FROM t
+  UNION ALL SELECT 'duration_mismatch', count(*) FILTER (WHERE stoptime IS NOT NULL AND
+      abs(epoch_us(stoptime) - epoch_us(starttime) - tripduration * 1000000) >= 1000000) FROM t
+  UNION ALL SELECT 'zero_coordinates', count(*) FILTER (
+      WHERE start_station_latitude = 0 AND start_station_longitude = 0) FROM t
+  UNION ALL SELECT 'birth_year_out_of_range', count(*) FILTER (
+      WHERE birth_year IS NOT NULL AND (birth_year < 1920 OR birth_year > 2018)) FROM t
+  UNION ALL SELECT 'null_birth_year', count(*) FILTER (WHERE birth_year IS NULL) FROM t
+  UNION ALL SELECT 'null_usertype', count(*) FILTER (WHERE usertype IS NULL) FROM t
+  UNION ALL SELECT 'untrimmed_station_name', count(*) FILTER (
+      WHERE start_station_name <> trim(start_station_name, ' ')) FROM t)"""
+QUARANTINE_INVALID_TRIPS_SQL = """
+SELECT * FROM trips WHERE NOT (
+  stoptime IS NULL OR end_station_id IS NULL OR coalesce(stoptime < starttime, false)
+  OR coalesce(start_station_latitude = 0 AND start_station_longitude = 0, false)
+  OR coalesce(birth_year < 1920 OR birth_year > 2018, false))"""
+RIDES_BY_WEATHER_SQL = """
+WITH d AS (SELECT CAST(starttime AS DATE) AS day, count(*) AS trips,
+                  avg(tripduration) AS avg_duration FROM trips GROUP BY 1)
+SELECT d.day, d.trips, d.avg_duration, w.temp_max_f, w.temp_min_f, w.precip_in
+FROM d LEFT JOIN weather_daily w
+  ON w.day = d.day AND w.city_name = 'Port Aldren' AND w.issued_on IS NULL"""
+PLACES_IN_CITY_SQL = "SELECT * FROM places WHERE lower(city) = 'port aldren'"
+WEATHER_FOR_CITY_SQL = "SELECT * FROM weather_daily WHERE city_name = 'Port Aldren'"

@@ -9,7 +9,11 @@ from sparkmart.functions import in_range, normalize_sql_text, trunc_ntz
 from sparkmart.session import read_table
 
 START, END = "2018-06-01 00:00:00", "2018-07-01 00:00:00"
-ZERO_CREDITS = F.lit(0).cast("decimal(38,9)")
+
+
+def zero_credits():
+    """Zero in the credit type."""
+    return F.lit(0).cast("decimal(38,9)")
 
 
 def _queries(spark, data_dir) -> DataFrame:
@@ -152,7 +156,7 @@ def warehouse_hour_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("queries", F.lit(0)).cast("bigint").alias("queries"),
         F.coalesce("exec_seconds", F.lit(0.0)).alias("exec_seconds"),
         F.coalesce("queued_seconds", F.lit(0.0)).alias("queued_seconds"),
-        F.coalesce("credits_used", ZERO_CREDITS).alias("credits_used"))
+        F.coalesce("credits_used", zero_credits()).alias("credits_used"))
 
 
 def credits_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +174,7 @@ def credits_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
          .groupBy("warehouse_name", F.col("start_time").alias("hour"))
          .agg(F.sum("credits_used_compute").alias("C")))
     j = q.join(c, ["warehouse_name", "hour"], "left")
-    credit = F.coalesce(F.col("C"), ZERO_CREDITS).cast("double")
+    credit = F.coalesce(F.col("C"), zero_credits()).cast("double")
     share = F.when(F.col("E") == 0, credit / F.col("N")).otherwise(
         credit * F.col("execution_time") / F.col("E"))
     return j.select("query_id", "warehouse_name", "hour", "execution_time",
@@ -216,6 +220,93 @@ def idle_warehouse_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return (per_hour.groupBy("warehouse_name", F.to_date("start_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("metered_hours"),
                  F.sum(F.col("idle").cast("bigint")).alias("idle_hours"),
-                 F.coalesce(F.sum(F.when(F.col("idle"), F.col("credits_used"))), ZERO_CREDITS)
+                 F.coalesce(F.sum(F.when(F.col("idle"), F.col("credits_used"))), zero_credits())
                  .alias("idle_credits"),
                  F.sum("credits_used").alias("total_credits")))
+
+
+# Reference SQL (DuckDB) for the usage reports with their default parameters.
+JUNE = "start_time >= TIMESTAMP '2018-06-01' AND start_time < TIMESTAMP '2018-07-01'"
+CREDITS_TOTAL_SQL = f"SELECT sum(credits_used) AS total_credits FROM metering_history WHERE {JUNE}"
+JOBS_TOTAL_SQL = f"SELECT count(*) AS number_of_jobs FROM query_history WHERE {JUNE}"
+BILLABLE_STORAGE_SQL = """
+SELECT avg(storage_bytes + stage_bytes + failsafe_bytes) / pow(1024, 3) AS billable_gib
+FROM storage_usage WHERE usage_date = DATE '2018-07-14'"""
+CREDITS_BY_DAY_SQL = f"""
+SELECT CAST(start_time AS DATE) AS usage_date, warehouse_name,
+       sum(credits_used) AS total_credits_used
+FROM warehouse_metering WHERE {JUNE} GROUP BY 1, 2"""
+TIME_BY_QUERY_TYPE_SQL = f"""
+SELECT query_type, warehouse_size, avg(execution_time) / 1000 AS average_execution_time
+FROM query_history WHERE {JUNE} GROUP BY 1, 2"""
+SLOWEST_QUERIES_SQL = """
+SELECT query_id, query_text, execution_time / 60000.0 AS exec_time FROM query_history
+WHERE execution_status = 'SUCCESS' ORDER BY execution_time DESC, query_id LIMIT 25"""
+CREDITS_BY_WAREHOUSE_SQL = f"""
+SELECT warehouse_name, sum(credits_used_cloud_services) AS credits_used_cloud_services,
+       sum(credits_used_compute) AS credits_used_compute, sum(credits_used) AS credits_used
+FROM warehouse_metering WHERE {JUNE} GROUP BY 1
+ORDER BY credits_used_cloud_services DESC, warehouse_name LIMIT 10"""
+CREDITS_BY_SERVICE_TYPE_SQL = f"""
+SELECT CAST(start_time AS DATE) AS usage_date, service_type,
+       sum(credits_used_compute) AS credits_used_compute,
+       sum(credits_used_cloud_services) AS credits_used_cloud_services,
+       sum(credits_used) AS credits_used
+FROM metering_history WHERE {JUNE} GROUP BY 1, 2"""
+QUERIES_BY_ID_SQL = """
+SELECT * FROM query_history WHERE query_id IN (
+  SELECT query_id FROM query_history ORDER BY bytes_scanned DESC, query_id LIMIT 1)"""
+REPEATED_QUERIES_SQL = r"""
+SELECT rtrim(trim(regexp_replace(lower(query_text), '\s+', ' ', 'g'), ' '), '; ')
+         AS query_text_norm,
+       count(*) AS executions, sum(execution_time) / 60000.0 AS total_exec_minutes,
+       avg(execution_time) / 1000.0 AS avg_exec_seconds,
+       count(*) FILTER (WHERE execution_status <> 'SUCCESS') AS failures
+FROM query_history GROUP BY 1"""
+FAILED_QUERY_RATE_SQL = """
+SELECT warehouse_name, CAST(start_time AS DATE) AS day, count(*) AS queries,
+       count(*) FILTER (WHERE execution_status <> 'SUCCESS') AS failed,
+       count(*) FILTER (WHERE execution_status <> 'SUCCESS') / count(*) AS failure_rate
+FROM query_history GROUP BY 1, 2"""
+UNIQUE_QUERIES_SQL = "(SELECT DISTINCT * FROM query_history)"
+UNIQUE_METERING_SQL = "(SELECT DISTINCT * FROM warehouse_metering)"
+WAREHOUSE_HOUR_USAGE_SQL = f"""
+WITH q AS (SELECT warehouse_name, date_trunc('hour', start_time) AS hour, count(*) AS queries,
+                  sum(execution_time) / 1000.0 AS exec_seconds,
+                  sum(queued_overload_time) / 1000.0 AS queued_seconds
+           FROM {UNIQUE_QUERIES_SQL} WHERE warehouse_name IS NOT NULL GROUP BY 1, 2),
+     m AS (SELECT warehouse_name, start_time AS hour, sum(credits_used) AS credits_used
+           FROM {UNIQUE_METERING_SQL} GROUP BY 1, 2)
+SELECT coalesce(q.warehouse_name, m.warehouse_name) AS warehouse_name,
+       coalesce(q.hour, m.hour) AS hour, coalesce(queries, 0) AS queries,
+       coalesce(exec_seconds, 0) AS exec_seconds, coalesce(queued_seconds, 0) AS queued_seconds,
+       coalesce(credits_used, 0)::DECIMAL(38,9) AS credits_used
+FROM q FULL OUTER JOIN m ON q.warehouse_name = m.warehouse_name AND q.hour = m.hour"""
+CREDITS_PER_QUERY_SQL = f"""
+WITH q AS (SELECT *, date_trunc('hour', start_time) AS hour FROM {UNIQUE_QUERIES_SQL}
+           WHERE warehouse_name IS NOT NULL),
+     e AS (SELECT warehouse_name, hour, sum(execution_time) AS e, count(*) AS n FROM q
+           GROUP BY 1, 2),
+     c AS (SELECT warehouse_name, start_time AS hour, sum(credits_used_compute) AS c
+           FROM {UNIQUE_METERING_SQL} GROUP BY 1, 2)
+SELECT q.query_id, q.warehouse_name, q.hour, q.execution_time,
+       CASE WHEN e.e = 0 THEN coalesce(c.c, 0)::DOUBLE / e.n
+            ELSE coalesce(c.c, 0)::DOUBLE * q.execution_time / e.e END AS attributed_credits
+FROM q JOIN e USING (warehouse_name, hour) LEFT JOIN c USING (warehouse_name, hour)"""
+STORAGE_GROWTH_SQL = """
+WITH d AS (SELECT usage_date, avg(storage_bytes + stage_bytes + failsafe_bytes) AS total_bytes
+           FROM storage_usage GROUP BY 1)
+SELECT usage_date, total_bytes, lag(usage_date) OVER w AS prev_date,
+       total_bytes - lag(total_bytes) OVER w AS change_bytes,
+       CAST(usage_date - lag(usage_date) OVER w AS INTEGER) AS days_since_prev
+FROM d WINDOW w AS (ORDER BY usage_date)"""
+IDLE_WAREHOUSE_CREDITS_SQL = f"""
+WITH m AS {UNIQUE_METERING_SQL}, q AS {UNIQUE_QUERIES_SQL},
+     f AS (SELECT m.*, EXISTS (SELECT 1 FROM q WHERE q.warehouse_name = m.warehouse_name
+                               AND q.start_time >= m.start_time AND q.start_time < m.end_time)
+                       AS busy FROM m)
+SELECT warehouse_name, CAST(start_time AS DATE) AS day, count(*) AS metered_hours,
+       count(*) FILTER (WHERE NOT busy) AS idle_hours,
+       coalesce(sum(credits_used) FILTER (WHERE NOT busy), 0)::DECIMAL(38,9) AS idle_credits,
+       sum(credits_used) AS total_credits
+FROM f GROUP BY 1, 2"""

@@ -6,8 +6,37 @@ zone-less timestamps throughout.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
+# Flat SQL type names used by the tables, mapped to Spark types.
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType(),
+}
+
+
+def sql_type(name: str) -> T.DataType:
+    """A Spark type from a flat SQL type name such as ``bigint`` or ``decimal(38,2)``."""
+    name = name.strip().lower()
+    m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+    if m:
+        return T.DecimalType(int(m.group(1)), int(m.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
+def parse_fields(ddl_text: str) -> list[tuple[str, str]]:
+    """``'a bigint, b decimal(38,2)'`` as ``[('a', 'bigint'), ('b', 'decimal(38,2)')]``."""
+    parts = re.split(r",(?![^(]*\))", ddl_text)
+    return [tuple(p.strip().split(None, 1)) for p in parts if p.strip()]
+
+
+def schema_of(ddl_text: str) -> T.StructType:
+    """A ``StructType`` from a flat DDL string, without needing a running session."""
+    return struct(parse_fields(ddl_text))
+
 # The 16 trip columns in file order, with their declared types.
 TRIP_FIELDS = [
     ("tripduration", "bigint"),
@@ -55,7 +84,7 @@ def ddl(fields: list[tuple[str, str]]) -> str:
 
 def struct(fields: list[tuple[str, str]]) -> T.StructType:
     """A ``StructType`` for a field list."""
-    return T.StructType.fromDDL(ddl(fields))
+    return T.StructType([T.StructField(n.strip("`"), sql_type(t), True) for n, t in fields])
 
 
 TRIPS_SCHEMA = struct(TRIP_FIELDS)

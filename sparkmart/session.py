@@ -67,3 +67,9 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` and its parents."""
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file rather than a folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
