@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from sparkmart.session import cut_lineage
 
 
+# Largest node count whose rank vector (about 24 bytes a node) is broadcast to the tasks that
+# hold the transition table; above it the ranks are joined by a shuffle instead.
+BROADCAST_NODES = 2_000_000
+# Transition rows per partition: the table is split by its size, not by a fixed count.
+ROWS_PER_PARTITION = 2_000_000
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500,
              chunk: int = 8) -> DataFrame:
@@ -24,7 +31,9 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N)``
 
     over the nodes seen as ``src`` or ``dst``. Iteration stops when the L1 change over a
-    chunk of iterations falls below ``tol`` or after ``max_iter`` iterations.
+    chunk of iterations falls below ``tol`` or after ``max_iter`` iterations. The transition
+    table stays where it is; the rank vector (one row per node, its size known from the node
+    count) is broadcast to it while the count is at most ``BROADCAST_NODES``.
     """
     e = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"),
                       F.col(weight).cast("double").alias("w"))
@@ -55,7 +64,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     trans = cut_lineage(real.unionByName(to_z).unionByName(from_z).unionByName(keep)
                         .unionByName(keep_z).withColumn("s", F.col("s").cast("bigint"))
                         .withColumn("t", F.col("t").cast("bigint")))
-    trans = trans.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, -(-trans.count() // ROWS_PER_PARTITION))
+    trans = trans.repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
 
     start_z = dangling.count() / n
     ranks = nodes.select(F.col("node").cast("bigint").alias("node"), F.lit(False).alias("z"),
@@ -65,8 +75,11 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = cut_lineage(ranks)
     teleport = (1.0 - damping) / n
 
+    small = n <= BROADCAST_NODES
+
     def step(r: DataFrame) -> DataFrame:
-        s = (r.join(trans, (r["node"] == trans["s"]) & (r["z"] == trans["sz"]))
+        side = F.broadcast(r) if small else r
+        s = (trans.join(side, (side["node"] == trans["s"]) & (side["z"] == trans["sz"]))
              .groupBy(F.col("t").alias("node"), F.col("tz").alias("z"))
              .agg(F.sum(F.col("r") * F.col("p")).alias("S")))
         return s.select("node", "z", F.when(F.col("z"), F.col("S"))
