@@ -97,9 +97,8 @@ def restore_images(log: DataFrame, ts, commit_id: int, commit_ts,
     p = past.select("_row_id", F.struct(*payload).alias("p"))
     c = cur.select("_row_id", F.struct(*payload).alias("c"))
     both = p.join(c, "_row_id", "full_outer")
-    same = reduce(lambda a, b: a & b,
-                  [F.col(f"p.{k}").eqNullSafe(F.col(f"c.{k}")) for k in payload])
-    differs = F.col("p").isNull() | F.col("c").isNull() | ~same
+    # Struct null-safe equality compares field by field, NULL fields equal to each other.
+    differs = ~F.col("p").eqNullSafe(F.col("c"))
     changed = both.where(differs).withColumn(
         "upd", F.col("p").isNotNull() & F.col("c").isNotNull())
     deletes = changed.where(F.col("c").isNotNull()).select("_row_id", "upd", "c.*")
