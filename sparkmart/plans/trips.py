@@ -196,11 +196,23 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str,
                     F.col("q")[2].cast("bigint").alias("p99"))
 
 
-def distinct_bikes_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Trips per day and an estimate (HyperLogLog++) of the distinct bikes ridden."""
-    return (trips(spark, data_dir).groupBy(F.to_date("starttime").alias("day"))
-            .agg(F.count(F.lit(1)).alias("trips"),
-                 F.approx_count_distinct("bikeid", rsd).alias("bikes")))
+def distinct_bikes_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+                          exact_below: int = 500) -> DataFrame:
+    """Trips per day and the distinct bikes ridden, estimated with HyperLogLog++.
+
+    The sketch is built map-side in a fixed-size buffer per day. On small days a single
+    register collision is already a large relative error, so days estimated below
+    ``exact_below`` bikes are recounted exactly; that second pass reads only those days'
+    trips (a semi-join on the short list of days), whose size the threshold bounds.
+    """
+    t = trips(spark, data_dir).select(F.to_date("starttime").alias("day"), "bikeid")
+    est = t.groupBy("day").agg(F.count(F.lit(1)).alias("trips"),
+                               F.approx_count_distinct("bikeid", rsd).alias("approx"))
+    small = est.where(F.col("approx") < exact_below).select("day")
+    exact = (t.join(small, "day", "left_semi").groupBy("day")
+             .agg(F.count_distinct("bikeid").alias("exact")))
+    return (est.join(exact, "day", "left")
+            .select("day", "trips", F.coalesce("exact", "approx").alias("bikes")))
 
 
 def bike_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
