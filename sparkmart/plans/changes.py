@@ -120,3 +120,36 @@ SELECT month, count(DISTINCT _commit_id) AS commits, min(_commit_ts) AS first_co
        max(_commit_ts) AS last_commit_ts, count(*) AS rows,
        count(*) FILTER (WHERE _commit_id > first_commit) AS late_rows
 FROM m JOIN f USING (month) GROUP BY 1""".format(rows=NEW_TRIPS_SQL.format(cond="true"))
+
+
+def commit_summary(log: DataFrame) -> DataFrame:
+    """Per commit: its time, new rows inserted, rows deleted, rows updated (each update is a
+    DELETE and INSERT pair) and distinct start stations touched. Copies count once."""
+    rows = log.dropDuplicates(["_row_id", "_commit_id", "_action"])
+    c = F.col
+    return (rows.groupBy("_commit_id")
+            .agg(F.min("_commit_ts").alias("commit_ts"),
+                 F.sum(((c("_action") == "INSERT") & ~c("_is_update")).cast("bigint"))
+                 .alias("inserted"),
+                 F.sum(((c("_action") == "DELETE") & ~c("_is_update")).cast("bigint"))
+                 .alias("deleted"),
+                 F.sum(((c("_action") == "INSERT") & c("_is_update")).cast("bigint"))
+                 .alias("updated"),
+                 F.count_distinct("start_station_id").alias("stations_touched"))
+            .withColumnRenamed("_commit_id", "commit_id")
+            .select("commit_id", "commit_ts", "inserted", "deleted", "updated",
+                    "stations_touched"))
+
+
+def change_log_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the tracked trip table: what each load, cleanup and fix commit did."""
+    return commit_summary(_log(spark, data_dir))
+
+
+CHANGE_LOG_COMMITS_SQL = """
+SELECT _commit_id AS commit_id, min(_commit_ts) AS commit_ts,
+       count(*) FILTER (WHERE _action = 'INSERT' AND NOT _is_update) AS inserted,
+       count(*) FILTER (WHERE _action = 'DELETE' AND NOT _is_update) AS deleted,
+       count(*) FILTER (WHERE _action = 'INSERT' AND _is_update) AS updated,
+       count(DISTINCT start_station_id) AS stations_touched
+FROM (SELECT DISTINCT * FROM trip_changes) GROUP BY 1"""

@@ -177,3 +177,28 @@ SELECT tripduration AS TRIPDURATION, starttime AS STARTTIME, stoptime AS STOPTIM
        membership_type AS MEMBERSHIP_TYPE, usertype AS USERTYPE, birth_year AS BIRTH_YEAR,
        gender AS GENDER
 FROM trips WHERE {MAY_WINDOW}"""
+
+
+def person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person record in load order, with the fields that changed.
+
+    Versions of one id are ordered by (loaded_at, load_id) in a window partitioned by id; a
+    person has a handful of versions, so each partition is small. ``changed_fields`` lists the
+    typed fields whose value differs (NULL-safely) from the previous version, empty for the
+    first.
+    """
+    from pyspark.sql import Window
+
+    docs = json_docs.valid_documents(_persons(spark, data_dir))
+    rows = (person_columns(docs, ["load_id", "loaded_at"])
+            .where(F.col("id").isNotNull()).select(*PERSON_CURRENT_COLUMNS))
+    w = Window.partitionBy("id").orderBy("loaded_at", "load_id")
+    fields = [c for c in PERSON_FIELDS if c != "id"]
+    prev = F.lag(F.struct(*fields)).over(w)
+    staged = rows.select(*PERSON_CURRENT_COLUMNS, prev.alias("__prev"),
+                         F.row_number().over(w).alias("version"))
+    changed = F.filter(F.array(*[
+        F.when(F.col("__prev").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"__prev.{c}")),
+               F.lit(c)) for c in fields]), lambda x: x.isNotNull())
+    return staged.select("id", F.col("version").cast("bigint"), "load_id", "loaded_at",
+                         *fields, changed.alias("changed_fields"))

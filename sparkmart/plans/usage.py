@@ -310,3 +310,22 @@ SELECT warehouse_name, CAST(start_time AS DATE) AS day, count(*) AS metered_hour
        coalesce(sum(credits_used) FILTER (WHERE NOT busy), 0)::DECIMAL(38,9) AS idle_credits,
        sum(credits_used) AS total_credits
 FROM f GROUP BY 1, 2"""
+
+
+def warehouse_credit_anomalies(spark: SparkSession, data_dir: str, factor: float = 2.0,
+                               accuracy: int = 10000) -> DataFrame:
+    """Metered warehouse hours whose credits exceed ``factor`` times the warehouse's median
+    hourly credits, for cost alerts.
+
+    The median is a mergeable approximate quantile per warehouse (built map-side), joined
+    back on the warehouse name: one row per warehouse on that side.
+    """
+    m = _unique_metering(spark, data_dir)
+    med = (m.groupBy("warehouse_name")
+           .agg(F.percentile_approx("credits_used", 0.5, accuracy).alias("median_credits")))
+    j = m.join(med, "warehouse_name")
+    return (j.where(F.col("credits_used") > F.col("median_credits") * F.lit(factor))
+            .select("warehouse_name", F.col("start_time").alias("hour"), "credits_used",
+                    "median_credits",
+                    (F.col("credits_used") / F.col("median_credits")).cast("double")
+                    .alias("ratio")))

@@ -122,3 +122,25 @@ def test_distinct_bikes_within_five_percent(spark, sf001):
     for day, (n, bikes) in exact.items():
         assert est[day][0] == n
         assert abs(est[day][1] - bikes) <= 0.05 * bikes
+
+
+def test_credit_anomalies_against_exact_median(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from sparkmart.plans import usage
+
+    hours = [dt.datetime(2018, 6, 1, h) for h in range(7)]
+    credits = ["1", "1.2", "0.9", "1.1", "5", "1", "2.5"]
+    rows = [(h, h + dt.timedelta(hours=1), 1, "WH", Decimal(c), Decimal(c), Decimal(0))
+            for h, c in zip(hours, credits)]
+    rows.append(rows[4])
+    (spark.createDataFrame(rows, "start_time timestamp_ntz, end_time timestamp_ntz, "
+                           "warehouse_id bigint, warehouse_name string, "
+                           "credits_used decimal(38,9), credits_used_compute decimal(38,9), "
+                           "credits_used_cloud_services decimal(38,9)")
+     .write.parquet(f"{scratch}/warehouse_metering.parquet"))
+    got = {(r["hour"].hour, r["median_credits"], round(r["ratio"], 9)) for r in
+           usage.warehouse_credit_anomalies(spark, scratch).collect()}
+    # Distinct hourly credits sorted: 0.9, 1, 1, 1.1, 1.2, 2.5, 5; the median is 1.1.
+    assert got == {(4, Decimal("1.1"), round(5 / 1.1, 9)), (6, Decimal("1.1"), round(2.5 / 1.1, 9))}

@@ -56,3 +56,14 @@ def test_latest_version_per_id_in_any_merge_order(spark):
     stepwise = merge_latest(latest_by_key(late, "id", ["loaded_at", "load_id"]), early, "id",
                             ["loaded_at", "load_id"])
     assert {r["id"]: r["load_id"] for r in stepwise.collect()} == once
+
+
+
+def test_person_versions_list_changed_fields(spark, scratch):
+    from sparkmart.plans import loading
+
+    _persons(spark).write.parquet(f"{scratch}/person_json.parquet")
+    got = {(r["id"], r["version"]): (r["load_id"], sorted(r["changed_fields"]))
+           for r in loading.person_versions(spark, scratch).collect()}
+    assert got == {(1, 1): (1, []), (1, 2): (6, ["city", "email", "street_number"]),
+                   (2, 1): (2, []), (7, 1): (7, [])}
