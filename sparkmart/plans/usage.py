@@ -327,5 +327,5 @@ def warehouse_credit_anomalies(spark: SparkSession, data_dir: str, factor: float
     return (j.where(F.col("credits_used") > F.col("median_credits") * F.lit(factor))
             .select("warehouse_name", F.col("start_time").alias("hour"), "credits_used",
                     "median_credits",
-                    (F.col("credits_used") / F.col("median_credits")).cast("double")
-                    .alias("ratio")))
+                    (F.col("credits_used").cast("double")
+                     / F.col("median_credits").cast("double")).alias("ratio")))
