@@ -203,19 +203,20 @@ def idle_warehouse_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each metered interval is expanded into the whole hours it covers and matched on
     (warehouse, hour) against the distinct hours in which queries started: an equi-join
-    instead of a range join, exact for intervals made of whole hours.
+    instead of a range join, exact for intervals made of whole hours. A metered hour is
+    identified by (start_time, warehouse_id), the key its copies share.
     """
-    m = _unique_metering(spark, data_dir).withColumn(
-        "__mid", F.monotonically_increasing_id())
-    hours = m.select("__mid", "warehouse_name", F.explode(F.sequence(
+    key = ["start_time", "warehouse_id"]
+    m = _unique_metering(spark, data_dir)
+    hours = m.select(*key, "warehouse_name", F.explode(F.sequence(
         "start_time", F.timestamp_add("HOUR", F.lit(-1), "end_time"),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     busy = (_unique_queries(spark, data_dir).where(F.col("warehouse_name").isNotNull())
             .select("warehouse_name", trunc_ntz("hour", "start_time").alias("hour"),
                     F.lit(True).alias("busy")).distinct())
     flagged = (hours.join(busy, ["warehouse_name", "hour"], "left")
-               .groupBy("__mid").agg(F.max(F.coalesce("busy", F.lit(False))).alias("busy")))
-    per_hour = m.join(flagged, "__mid", "left").withColumn(
+               .groupBy(*key).agg(F.max(F.coalesce("busy", F.lit(False))).alias("busy")))
+    per_hour = m.join(flagged, key, "left").withColumn(
         "idle", ~F.coalesce(F.col("busy"), F.lit(False)))
     return (per_hour.groupBy("warehouse_name", F.to_date("start_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("metered_hours"),

@@ -35,6 +35,8 @@ RESET_SCHEMA = schema_of("reset_after_batch bigint, reset_at timestamp_ntz")
 SEEN_SCHEMA = schema_of("_row_id bigint, _action string, batch_id bigint, "
                                    "_commit_id bigint")
 ONE_MINUTE = {"processingTime": "1 minute"}
+# Most commit ids listed on the driver to prune the key table of a batch.
+MAX_LISTED_COMMITS = 10_000
 
 
 class MonthlyFactRefresh:
@@ -74,11 +76,28 @@ class MonthlyFactRefresh:
         return read_batches(self.spark, self.ledger, LEDGER_SCHEMA)
 
     def _applied(self, batch_id: int) -> bool:
-        return (path_exists(self.spark, f"{self.ledger}/batch_id={batch_id}")
-                and not self.ledger_rows().where(
-                    (F.col("batch_id") == batch_id) & (F.col("step") == "aggregate")).isEmpty())
+        part = f"{self.ledger}/batch_id={batch_id}"
+        return (path_exists(self.spark, part)
+                and not self.spark.read.schema(LEDGER_SCHEMA).parquet(part)
+                .where(F.col("step") == "aggregate").isEmpty())
 
     # -- one micro-batch ---------------------------------------------------------------
+    def _prior_keys(self, counted: DataFrame, batch_id: int) -> DataFrame:
+        """Keys counted by earlier batches for the commits present in this batch.
+
+        The key table is partitioned by commit id. A batch normally holds a few commits, so
+        their ids are listed and the scan is pruned to those partitions; past
+        ``MAX_LISTED_COMMITS`` a semi-join on the commit ids does the same work.
+        """
+        seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen)
+        commits = counted.select("_commit_id").distinct()
+        ids = [r[0] for r in commits.limit(MAX_LISTED_COMMITS + 1).collect()]
+        if len(ids) <= MAX_LISTED_COMMITS:
+            seen = seen.where(F.col("_commit_id").isin(ids))
+        else:
+            seen = seen.join(commits, "_commit_id", "left_semi")
+        return seen.where(F.col("batch_id") < batch_id).select(*CHANGE_KEY)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Aggregate one batch of log rows into facts, log and ledger (idempotent)."""
         if self._applied(batch_id):
@@ -96,11 +115,8 @@ class MonthlyFactRefresh:
 
             counted = new_rows(batch)
             if path_exists(spark, self.seen):
-                commits = counted.select("_commit_id").distinct()
-                prior = (spark.read.schema(SEEN_SCHEMA).parquet(self.seen)
-                         .join(commits, "_commit_id", "left_semi")
-                         .where(F.col("batch_id") < batch_id).select(*CHANGE_KEY))
-                counted = counted.join(prior, CHANGE_KEY, "left_anti")
+                counted = counted.join(self._prior_keys(counted, batch_id), CHANGE_KEY,
+                                       "left_anti")
             counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
             (counted.select("_row_id", "_action", F.lit(batch_id).cast("bigint")
                             .alias("batch_id"), "_commit_id")
