@@ -60,7 +60,7 @@ def station_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2
                     F.col("predicted").alias("predicted_departures"))
 
 
-# Reference SQL (DuckDB), brute force: every place against every station.
+# Expected-result SQL (DuckDB), brute force: every place against every station.
 NEAREST_STATION_TO_PLACE_SQL = """
 WITH locs AS (SELECT start_station_id, start_station_latitude AS la,
                      start_station_longitude AS lo, count(*) AS n FROM trips

@@ -96,7 +96,7 @@ def append_month_batch(spark: SparkSession, data_dir: str, month="2018-06-01",
                                     commit_ts))
 
 
-# Reference SQL (DuckDB) for the change-feed jobs with their default offsets.
+# Expected-result SQL (DuckDB) for the change-feed jobs with their default offsets.
 PENDING_CHANGES_SQL = "SELECT * FROM trip_changes WHERE _commit_id > 130"
 PENDING_CHANGE_ACTIONS_SQL = (
     "SELECT DISTINCT _action, _is_update FROM trip_changes WHERE _commit_id > 130")

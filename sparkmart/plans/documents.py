@@ -129,7 +129,7 @@ def flatten_trip_documents(spark: SparkSession, data_dir: str,
     return flatten_documents(docs)
 
 
-# Reference SQL (DuckDB): flattening the stored week of documents gives back the week's trips
+# Expected-result SQL (DuckDB): flattening the stored week of documents gives back the week's trips
 # projected onto the document fields, one row per trip.
 FLATTEN_TRIP_DOCUMENTS_SQL = """
 SELECT date_trunc('day', starttime) AS start_time, start_station_name AS start_station,

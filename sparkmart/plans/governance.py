@@ -79,7 +79,7 @@ def publish_share_extract(spark: SparkSession, data_dir: str,
     return publish(shares, _table_sources(spark, data_dir), target)
 
 
-# Reference SQL (DuckDB) for the grant analyses.
+# Expected-result SQL (DuckDB) for the grant analyses.
 LIVE_GRANTS_SQL = ("(SELECT DISTINCT * EXCLUDE (created_on) FROM role_grants "
                    "WHERE deleted_on IS NULL)")
 ROLE_CLOSURE_SQL = f"""

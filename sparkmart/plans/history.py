@@ -127,7 +127,7 @@ def restore_trips(spark: SparkSession, data_dir: str, ts=DEFAULT_AS_OF,
     return state_at(table.log())
 
 
-# Reference SQL (DuckDB) for the state of the tracked table at a time.
+# Expected-result SQL (DuckDB) for the state of the tracked table at a time.
 STATE_AT_SQL = """
 WITH l AS (SELECT DISTINCT * FROM trip_changes WHERE {cond}),
      r AS (SELECT *, row_number() OVER (PARTITION BY _row_id ORDER BY _commit_id DESC,

@@ -160,7 +160,7 @@ def person_current(spark: SparkSession, data_dir: str, target: str | None = None
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB) for the jobs whose result is a plain projection of the tables.
+# Expected-result SQL (DuckDB) for the jobs whose result is a plain projection of the tables.
 LIST_STAGED_FILES_SQL = """
 SELECT file_path, CAST(sum(strlen(line) + 1) AS BIGINT) AS size_bytes, count(*) AS line_count,
        max(file_modified) AS last_modified FROM trip_files GROUP BY 1"""

@@ -73,7 +73,7 @@ def streaming_departures_windows(spark: SparkSession, data_dir: str) -> DataFram
     return windows.counts()
 
 
-# Reference SQL (DuckDB) for the results the streams reach once the log is consumed.
+# Expected-result SQL (DuckDB) for the results the streams reach once the log is consumed.
 REFRESH_MONTHLY_FACTS_SQL = """
 SELECT date_trunc('month', starttime) AS month, count(*) AS number_of_rides,
        CAST(sum(tripduration) AS BIGINT) AS total_duration

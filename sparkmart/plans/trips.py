@@ -387,7 +387,7 @@ def unload_window(trips_df: DataFrame, lo="2018-05-01", hi="2018-05-30") -> Data
     return trips_df.where(closed_range("starttime", lo, hi))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what the jobs
 # above return with their default parameters; the test suite compares each job with it.
 BUSIEST_STATION_SQL = ("(SELECT start_station_id FROM trips GROUP BY 1 "
                        "ORDER BY count(*) DESC, 1 LIMIT 1)")

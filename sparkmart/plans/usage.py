@@ -226,7 +226,7 @@ def idle_warehouse_credits(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("credits_used").alias("total_credits")))
 
 
-# Reference SQL (DuckDB) for the usage reports with their default parameters.
+# Expected-result SQL (DuckDB) for the usage reports with their default parameters.
 JUNE = "start_time >= TIMESTAMP '2018-06-01' AND start_time < TIMESTAMP '2018-07-01'"
 CREDITS_TOTAL_SQL = f"SELECT sum(credits_used) AS total_credits FROM metering_history WHERE {JUNE}"
 JOBS_TOTAL_SQL = f"SELECT count(*) AS number_of_jobs FROM query_history WHERE {JUNE}"

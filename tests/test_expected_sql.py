@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Each job against its expected-result SQL, on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -75,10 +75,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_reference_sql_on_odd_tables(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_tables(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
