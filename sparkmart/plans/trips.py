@@ -360,13 +360,21 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/valid=false")
 
 
+def observed_weather(weather: DataFrame, city: str = NETWORK_CITY) -> DataFrame:
+    """One observation per day for ``city`` (matched exactly): exact copies count once, and
+    a day reported with differing values takes the mean of each measure."""
+    return (weather.where((F.col("city_name") == F.lit(city)) & F.col("issued_on").isNull())
+            .distinct()
+            .groupBy("day")
+            .agg(F.avg("temp_max_f").alias("temp_max_f"), F.avg("temp_min_f").alias("temp_min_f"),
+                 F.avg("precip_in").alias("precip_in")))
+
+
 def rides_by_weather(spark: SparkSession, data_dir: str, city: str = NETWORK_CITY) -> DataFrame:
     """Daily trip count and mean duration beside that day's observed weather."""
     days = (trips(spark, data_dir).groupBy(F.to_date("starttime").alias("day"))
             .agg(F.count(F.lit(1)).alias("trips"), F.avg("tripduration").alias("avg_duration")))
-    weather = (read_table(spark, data_dir, "weather_daily")
-               .where((F.col("city_name") == F.lit(city)) & F.col("issued_on").isNull())
-               .select("day", "temp_max_f", "temp_min_f", "precip_in"))
+    weather = observed_weather(read_table(spark, data_dir, "weather_daily"), city)
     return days.join(weather, "day", "left").select(
         "day", "trips", "avg_duration", "temp_max_f", "temp_min_f", "precip_in")
 
@@ -496,9 +504,12 @@ SELECT * FROM trips WHERE NOT (
   OR coalesce(birth_year < 1920 OR birth_year > 2018, false))"""
 RIDES_BY_WEATHER_SQL = """
 WITH d AS (SELECT CAST(starttime AS DATE) AS day, count(*) AS trips,
-                  avg(tripduration) AS avg_duration FROM trips GROUP BY 1)
+                  avg(tripduration) AS avg_duration FROM trips GROUP BY 1),
+     w AS (SELECT day, avg(temp_max_f) AS temp_max_f, avg(temp_min_f) AS temp_min_f,
+                  avg(precip_in) AS precip_in
+           FROM (SELECT DISTINCT * FROM weather_daily
+                 WHERE city_name = 'Port Aldren' AND issued_on IS NULL) GROUP BY 1)
 SELECT d.day, d.trips, d.avg_duration, w.temp_max_f, w.temp_min_f, w.precip_in
-FROM d LEFT JOIN weather_daily w
-  ON w.day = d.day AND w.city_name = 'Port Aldren' AND w.issued_on IS NULL"""
+FROM d LEFT JOIN w ON w.day = d.day"""
 PLACES_IN_CITY_SQL = "SELECT * FROM places WHERE lower(city) = 'port aldren'"
 WEATHER_FOR_CITY_SQL = "SELECT * FROM weather_daily WHERE city_name = 'Port Aldren'"

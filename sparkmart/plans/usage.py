@@ -162,18 +162,20 @@ def warehouse_hour_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def credits_per_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's share of its warehouse hour's compute credits, by execution time.
 
-    Hour totals come from one window over (warehouse, hour), whose partitions are bounded by
-    an hour of queries; the metering side is aggregated to one row per warehouse hour first.
+    Hour totals (execution time and query count) and metered credits are each reduced to one
+    row per warehouse hour with map-side partial aggregation, then joined back to the
+    queries; a busy warehouse hour is split by adaptive execution's skew handling instead of
+    being sorted in one window task.
     """
     q = (_unique_queries(spark, data_dir).where(F.col("warehouse_name").isNotNull())
          .withColumn("hour", trunc_ntz("hour", "start_time")))
-    w = Window.partitionBy("warehouse_name", "hour")
-    q = q.withColumns({"E": F.sum("execution_time").over(w),
-                       "N": F.count(F.lit(1)).over(w)})
+    hours = (q.groupBy("warehouse_name", "hour")
+             .agg(F.sum("execution_time").alias("E"), F.count(F.lit(1)).alias("N")))
     c = (_unique_metering(spark, data_dir)
          .groupBy("warehouse_name", F.col("start_time").alias("hour"))
          .agg(F.sum("credits_used_compute").alias("C")))
-    j = q.join(c, ["warehouse_name", "hour"], "left")
+    totals = hours.join(c, ["warehouse_name", "hour"], "left")
+    j = q.join(totals, ["warehouse_name", "hour"], "inner")
     credit = F.coalesce(F.col("C"), zero_credits()).cast("double")
     share = F.when(F.col("E") == 0, credit / F.col("N")).otherwise(
         credit * F.col("execution_time") / F.col("E"))
