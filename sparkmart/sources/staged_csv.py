@@ -133,3 +133,23 @@ def staged_file_listing(lines: DataFrame, file_col: str = "file_path",
             .agg(F.sum(F.octet_length(line_col) + 1).cast("bigint").alias("size_bytes"),
                  F.count(F.lit(1)).alias("line_count"),
                  F.max(modified_col).alias("last_modified")))
+
+
+def stage_lines(spark, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
+    """The text lines of the CSV files under ``path`` as (file_path, file_modified,
+    line_number, line) rows, the shape ``parse_lines`` and ``load_staged`` take.
+
+    Each file is read whole (the ``wholetext`` text source) so that lines keep their numbers
+    within the file; staged files are bounded in size, and files are spread over tasks.
+    Lines end at ``\\n`` with an optional ``\\r`` before it.
+    """
+    files = (spark.read.option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", recursive).text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+                     .alias("file_modified"),
+                     F.split(F.col("value"), r"\r?\n").alias("lines")))
+    exploded = files.select("file_path", "file_modified",
+                            F.posexplode("lines").alias("pos", "line"))
+    return exploded.select("file_path", "file_modified",
+                           (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")

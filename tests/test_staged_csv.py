@@ -73,3 +73,28 @@ def test_listing_counts_bytes_and_empty_lines(spark):
     got = {r["file_path"]: (r["size_bytes"], r["line_count"])
            for r in staged_file_listing(lines).collect()}
     assert got == {"x": (4, 2), "y": (3, 1)}
+
+
+def test_real_stage_folder_loads_like_staged_lines(spark, scratch):
+    import os
+
+    from sparkmart.sources.staged_csv import stage_lines
+
+    # Made-up staged files: a clean one, one with a bad line, and one that is only a line end.
+    os.makedirs(f"{scratch}/stage/2018/01")
+    os.makedirs(f"{scratch}/stage/2018/02")
+    with open(f"{scratch}/stage/2018/01/data_0.csv", "w") as f:
+        f.write(PLAIN + "\n" + GOOD + "\n")
+    with open(f"{scratch}/stage/2018/02/data_0.csv", "w") as f:
+        f.write(PLAIN + "\r\n" + BAD_NUMBER + "\r\n")
+    with open(f"{scratch}/stage/2018/02/empty.csv", "w") as f:
+        f.write("\n")
+    lines = stage_lines(spark, f"{scratch}/stage")
+    table, report = load_staged(lines, TRIPS_SCHEMA, f"{scratch}/trips", f"{scratch}/report")
+    assert table.count() == 2
+    got = {r["file_path"].rsplit("/stage/", 1)[1]: (r["status"], r["rows_parsed"],
+                                                    r["first_error_line"])
+           for r in report.collect()}
+    assert got == {"2018/01/data_0.csv": ("LOADED", 2, None),
+                   "2018/02/data_0.csv": ("LOAD_FAILED", 2, 2),
+                   "2018/02/empty.csv": ("LOADED", 0, None)}
