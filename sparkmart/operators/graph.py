@@ -25,7 +25,7 @@ ROWS_PER_PARTITION = 2_000_000
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500,
-             chunk: int = 8) -> DataFrame:
+             chunk: int = 8, broadcast_nodes: int = BROADCAST_NODES) -> DataFrame:
     """Ranks ``(node, rank)`` summing to 1, the fixed point of
 
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N)``
@@ -75,7 +75,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = cut_lineage(ranks)
     teleport = (1.0 - damping) / n
 
-    small = n <= BROADCAST_NODES
+    small = n <= broadcast_nodes
 
     def step(r: DataFrame) -> DataFrame:
         side = F.broadcast(r) if small else r
