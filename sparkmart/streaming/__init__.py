@@ -1,6 +1,7 @@
 """Structured Streaming jobs: monthly fact refresh, staged CSV ingest, windowed departures.
 
-Every sink is written per micro-batch into its own ``batch_id=N`` folder, replaced if the
-batch is replayed, so a restart after a failure never applies a batch twice. Progress lives in
-the query checkpoint; a run ledger records what each batch did.
+Every attempt at a micro-batch writes its own ``batch_id=N/attempt=<id>`` folders and then a
+commit marker; readers see committed attempts only, so a restart after a failure never
+applies a batch twice and nothing is deleted. Progress lives in the query checkpoint; a run
+ledger records what each batch did.
 """

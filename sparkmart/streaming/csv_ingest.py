@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.schemas import TRIPS_SCHEMA, schema_of
 from sparkmart.sources.staged_csv import file_report, good_rows, parse_lines
-from sparkmart.streaming.sinks import read_batches, read_stream, run_to_completion, write_batch
+from sparkmart.streaming.sinks import BatchTables, read_stream, run_to_completion
 
 STAGED_SCHEMA = schema_of(
     "file_path string, file_modified timestamp_ntz, line_number bigint, line string")
@@ -33,15 +33,19 @@ class StagedCsvIngest:
         self.table = f"{root}/trips"
         self.report = f"{root}/load_report"
         self.checkpoint = f"{root}/_checkpoint"
+        self.batches = BatchTables(spark, root)
 
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
+        if self.batches.is_committed(batch_id):
+            return
+        attempt = self.batches.new_attempt()
         parsed = parse_lines(lines, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            report = file_report(lines, parsed)
-            write_batch(report, self.report, batch_id)
-            stored = self.spark.read.schema(REPORT_SCHEMA).parquet(
-                f"{self.report}/batch_id={batch_id}")
-            write_batch(good_rows(parsed, stored, self.schema), self.table, batch_id)
+            path = self.batches.write(file_report(lines, parsed), self.report, batch_id, attempt)
+            stored = self.spark.read.schema(REPORT_SCHEMA).parquet(path)
+            self.batches.write(good_rows(parsed, stored, self.schema), self.table, batch_id,
+                               attempt)
+            self.batches.commit(batch_id, attempt)
         finally:
             parsed.unpersist()
 
@@ -57,7 +61,7 @@ class StagedCsvIngest:
 
     def rows(self) -> DataFrame:
         """The ingested trips table."""
-        return read_batches(self.spark, self.table, self.schema).select(*self.schema.names)
+        return self.batches.read(self.table, self.schema).select(*self.schema.names)
 
     def reports(self) -> DataFrame:
-        return read_batches(self.spark, self.report, REPORT_SCHEMA)
+        return self.batches.read(self.report, REPORT_SCHEMA)

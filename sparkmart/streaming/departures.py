@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.schemas import TRIPS_SCHEMA, schema_of
-from sparkmart.streaming.sinks import read_batches, read_stream, run_to_completion, write_batch
+from sparkmart.streaming.sinks import BatchTables, read_stream, run_to_completion
 
 PARTIAL_SCHEMA = schema_of(
     "start_station_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -37,9 +37,14 @@ class DepartureWindows:
         self.spark, self.source, self.root, self.minutes = spark, source, root, minutes
         self.partials = f"{root}/departure_partials"
         self.checkpoint = f"{root}/_checkpoint"
+        self.batches = BatchTables(spark, root)
 
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
-        write_batch(window_counts(rows, self.minutes), self.partials, batch_id)
+        if self.batches.is_committed(batch_id):
+            return
+        attempt = self.batches.new_attempt()
+        self.batches.write(window_counts(rows, self.minutes), self.partials, batch_id, attempt)
+        self.batches.commit(batch_id, attempt)
 
     def start(self, trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
         trigger = trigger or {"processingTime": "1 minute"}
@@ -53,6 +58,6 @@ class DepartureWindows:
 
     def counts(self) -> DataFrame:
         """Current departures per station and window: the sum of all partial counts."""
-        return (read_batches(self.spark, self.partials, PARTIAL_SCHEMA)
+        return (self.batches.read(self.partials, PARTIAL_SCHEMA)
                 .groupBy("start_station_id", "window_start", "window_end")
                 .agg(F.sum("departures").alias("departures")))

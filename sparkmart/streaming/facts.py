@@ -5,7 +5,7 @@ that are not halves of updates) by calendar month and appends one fact row per m
 month spread over batches gets several rows; no streaming state is kept, and late rows are
 simply part of a later batch. After the facts, a load-log row records the latest month in the
 whole fact table, and a ledger row per step records the batch (its row count and the last
-commit consumed). The ledger row is written last and marks the batch as applied.
+commit consumed). A commit marker, written after all of them, makes the batch visible.
 
 Copies of a log row share its commit. Within a batch they collapse with ``dropDuplicates``;
 against earlier batches the batch's counted keys are anti-joined with the keys recorded for
@@ -26,14 +26,14 @@ from sparkmart.operators.history import CHANGE_KEY
 from sparkmart.schemas import CHANGE_SCHEMA, FACT_SCHEMA, schema_of
 from sparkmart.session import path_exists
 from sparkmart.sources.tables import conform
-from sparkmart.streaming.sinks import read_batches, read_stream, run_to_completion, utc_now, write_batch
+from sparkmart.streaming.sinks import BatchTables, read_stream, run_to_completion, utc_now
 
 LOG_SCHEMA = schema_of("max_loaded_month timestamp_ntz, inserted_date timestamp_ntz")
 LEDGER_SCHEMA = schema_of(
     "step string, scheduled_time timestamp_ntz, last_commit_id bigint, rows_in bigint")
 RESET_SCHEMA = schema_of("reset_after_batch bigint, reset_at timestamp_ntz")
-SEEN_SCHEMA = schema_of("_row_id bigint, _action string, batch_id bigint, "
-                                   "_commit_id bigint")
+SEEN_SCHEMA = schema_of("_row_id bigint, _action string, batch_id bigint, attempt string, "
+                        "_commit_id bigint")
 ONE_MINUTE = {"processingTime": "1 minute"}
 # Most commit ids listed on the driver to prune the key table of a batch.
 MAX_LISTED_COMMITS = 10_000
@@ -55,6 +55,7 @@ class MonthlyFactRefresh:
         self.seen = f"{root}/consumed_keys"
         self.resets = f"{root}/resets"
         self.checkpoint = f"{root}/_checkpoint"
+        self.batches = BatchTables(spark, root)
 
     # -- reading the sinks -------------------------------------------------------------
     def _reset_mark(self) -> int | None:
@@ -65,21 +66,15 @@ class MonthlyFactRefresh:
 
     def fact_rows(self) -> DataFrame:
         """Fact rows visible now (those appended since the last reset)."""
-        return read_batches(self.spark, self.facts, FACT_SCHEMA, self._reset_mark())
+        return self.batches.read(self.facts, FACT_SCHEMA, self._reset_mark())
 
     def log_rows(self) -> DataFrame:
         """Load-log rows visible now."""
-        return read_batches(self.spark, self.load_log, LOG_SCHEMA, self._reset_mark())
+        return self.batches.read(self.load_log, LOG_SCHEMA, self._reset_mark())
 
     def ledger_rows(self) -> DataFrame:
         """Every recorded run, across resets."""
-        return read_batches(self.spark, self.ledger, LEDGER_SCHEMA)
-
-    def _applied(self, batch_id: int) -> bool:
-        part = f"{self.ledger}/batch_id={batch_id}"
-        return (path_exists(self.spark, part)
-                and not self.spark.read.schema(LEDGER_SCHEMA).parquet(part)
-                .where(F.col("step") == "aggregate").isEmpty())
+        return self.batches.read(self.ledger, LEDGER_SCHEMA)
 
     # -- one micro-batch ---------------------------------------------------------------
     def _prior_keys(self, counted: DataFrame, batch_id: int) -> DataFrame:
@@ -96,13 +91,16 @@ class MonthlyFactRefresh:
             seen = seen.where(F.col("_commit_id").isin(ids))
         else:
             seen = seen.join(commits, "_commit_id", "left_semi")
-        return seen.where(F.col("batch_id") < batch_id).select(*CHANGE_KEY)
+        applied = self.batches.committed().where(F.col("batch_id") < batch_id)
+        return (seen.where(F.col("batch_id") < batch_id)
+                .join(applied, ["batch_id", "attempt"], "left_semi").select(*CHANGE_KEY))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Aggregate one batch of log rows into facts, log and ledger (idempotent)."""
-        if self._applied(batch_id):
+        if self.batches.is_committed(batch_id):
             return
         spark = self.spark
+        attempt = self.batches.new_attempt()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scheduled = utc_now()
@@ -119,28 +117,30 @@ class MonthlyFactRefresh:
                                        "left_anti")
             counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
             (counted.select("_row_id", "_action", F.lit(batch_id).cast("bigint")
-                            .alias("batch_id"), "_commit_id")
+                            .alias("batch_id"), F.lit(attempt).alias("attempt"), "_commit_id")
              .write.mode("append").partitionBy("_commit_id").parquet(self.seen))
             facts = conform(monthly_facts(counted), FACT_SCHEMA)
-            write_batch(facts, self.facts, batch_id)
+            path = self.batches.write(facts, self.facts, batch_id, attempt)
             counted.unpersist()
-            written = spark.read.schema(FACT_SCHEMA).parquet(f"{self.facts}/batch_id={batch_id}")
+            written = spark.read.schema(FACT_SCHEMA).parquet(path)
             ledger = [("aggregate", scheduled, last_commit, int(stats["n"]))]
             if not written.isEmpty():
-                visible = self.fact_rows()
+                visible = self.fact_rows().unionByName(
+                    written.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
                 seen = visible.agg(F.count(F.lit(1)).alias("n"),
                                    F.max("month").alias("m")).first()
                 logged = utc_now()
                 row = spark.range(1).select(F.lit(seen["m"]).cast("timestamp_ntz")
                                             .alias("max_loaded_month"),
                                             ntz(logged).alias("inserted_date"))
-                write_batch(row, self.load_log, batch_id)
+                self.batches.write(row, self.load_log, batch_id, attempt)
                 ledger.append(("log", logged, last_commit, int(seen["n"])))
             rows = spark.createDataFrame(
                 [(s, t, c, n) for s, t, c, n in ledger],
                 "step string, scheduled_time string, last_commit_id bigint, rows_in bigint")
-            write_batch(rows.withColumn("scheduled_time", ntz(F.col("scheduled_time"))),
-                        self.ledger, batch_id)
+            self.batches.write(rows.withColumn("scheduled_time", ntz(F.col("scheduled_time"))),
+                               self.ledger, batch_id, attempt)
+            self.batches.commit(batch_id, attempt)
         finally:
             batch.unpersist()
 
@@ -174,7 +174,7 @@ class MonthlyFactRefresh:
         Nothing is deleted: a reset marker hides every batch applied so far, and the next
         refresh continues from the checkpointed offset with only newly appended rows.
         """
-        top = self.ledger_rows().agg(F.max("batch_id")).first()[0]
+        top = self.batches.committed().agg(F.max("batch_id")).first()[0]
         mark = self.spark.createDataFrame(
             [(-1 if top is None else int(top), utc_now())],
             "reset_after_batch bigint, reset_at string")

@@ -1,35 +1,26 @@
-"""Replay-safe per-batch table writes."""
+"""Replay-safe per-batch tables for foreachBatch sinks.
+
+Every attempt at a micro-batch writes its rows to a fresh folder
+``<table>/batch_id=N/attempt=<id>``; when all of its tables are written, one marker row
+``(batch_id, attempt)`` is appended to the sink's commit table. Readers see only committed
+attempts. A batch replayed after a failure therefore never shows twice, and no earlier file
+is ever removed: an abandoned attempt is simply never committed.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmart.session import path_exists
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch_id`` of the table at ``root``.
-
-    Only that partition's folder is replaced, so a replayed batch overwrites its own earlier
-    attempt and leaves every other batch alone.
-    """
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+from sparkmart.session import is_file, path_exists
 
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType,
-                 after_batch: int | None = None) -> DataFrame:
-    """All batch partitions of a table (empty if none was written), with ``batch_id``."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
-    if after_batch is not None:
-        df = df.where(F.col("batch_id") > F.lit(after_batch))
-    return df
+COMMIT_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampNTZType()),
+                              T.StructField("batch_id", T.LongType()),
+                              T.StructField("attempt", T.StringType())])
 
 
 def utc_now() -> str:
@@ -37,12 +28,60 @@ def utc_now() -> str:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
 
 
+class BatchTables:
+    """The commit table of one sink, rooted at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.commits = f"{root}/_committed_batches"
+
+    @staticmethod
+    def new_attempt() -> str:
+        return uuid.uuid4().hex
+
+    def write(self, df: DataFrame, table: str, batch_id: int, attempt: str) -> str:
+        """Write one attempt's rows of ``table``; returns the folder written."""
+        path = f"{table}/batch_id={batch_id}/attempt={attempt}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        """Mark ``attempt`` as the applied attempt of ``batch_id`` (written last)."""
+        row = self.spark.createDataFrame([(utc_now(),)], "committed_at string").select(
+            F.col("committed_at").cast("timestamp_ntz"))
+        row.write.mode("errorifexists").parquet(
+            f"{self.commits}/batch_id={batch_id}/attempt={attempt}")
+
+    def committed(self) -> DataFrame:
+        """(batch_id, attempt) of every applied batch; the first commit wins if a batch was
+        ever committed twice."""
+        if not path_exists(self.spark, self.commits):
+            return self.spark.createDataFrame([], "batch_id bigint, attempt string")
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
+        first = F.min(F.struct("committed_at", "attempt"))
+        return rows.groupBy("batch_id").agg(first["attempt"].alias("attempt"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        part = f"{self.commits}/batch_id={batch_id}"
+        return path_exists(self.spark, part)
+
+    def read(self, table: str, schema: T.StructType, after_batch: int | None = None) -> DataFrame:
+        """Committed rows of ``table`` with ``batch_id`` (empty if none was written)."""
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                             T.StructField("attempt", T.StringType())])
+        if not path_exists(self.spark, table):
+            return self.spark.createDataFrame([], full).select(*schema.names, "batch_id")
+        df = self.spark.read.schema(full).parquet(table)
+        if after_batch is not None:
+            df = df.where(F.col("batch_id") > F.lit(after_batch))
+        kept = df.join(self.committed(), ["batch_id", "attempt"], "left_semi")
+        return kept.select(*schema.names, "batch_id")
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder, or over one file (its folder, filtered to the
     file's name)."""
-    from sparkmart.session import is_file
-
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
