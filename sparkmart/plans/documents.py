@@ -9,7 +9,7 @@ from sparkmart.functions import get, in_buckets, obj, trunc_ntz
 from sparkmart.operators.documents import flatten, nest, nest_per_row, variant_array
 from sparkmart.plans.common import busiest_station, trips
 from sparkmart.session import run_dir
-from sparkmart.sources.tables import save
+from sparkmart.sources.tables import read_saved, save
 
 def trip_item():
     """The five-field trip object nested in station-day documents."""
@@ -105,7 +105,7 @@ def build_trip_documents_table(spark: SparkSession, data_dir: str, target: str |
     and return the stored table."""
     target = target or f"{run_dir(spark, 'station_day_docs')}/station_day_docs"
     save(nested_trip_documents(trips(spark, data_dir), first_day, last_day), target)
-    return spark.read.parquet(target)
+    return read_saved(spark, target)
 
 
 def flatten_documents(docs: DataFrame, json_col: str = "json") -> DataFrame:

@@ -11,7 +11,7 @@ from sparkmart.plans.trips import unload_window
 from sparkmart.schemas import TRIPS_SCHEMA
 from sparkmart.session import read_table, run_dir
 from sparkmart.sources import json_docs, parquet, staged_csv
-from sparkmart.sources.tables import save
+from sparkmart.sources.tables import read_saved, save
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def reload_trips_parquet(spark: SparkSession, data_dir: str, lo="2018-05-01",
     export = _unload(spark, data_dir, lo, hi)
     target = f"{export}_typed"
     save(parquet.load_parquet(spark, export, TRIPS_SCHEMA), target)
-    return spark.read.parquet(target)
+    return read_saved(spark, target)
 
 
 def infer_trip_schema(spark: SparkSession, data_dir: str, lo="2018-05-01",

@@ -351,7 +351,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str,
     target = target or run_dir(spark, "trip_quarantine")
     tagged = split_invalid(trips(spark, data_dir)).withColumn(
         "valid", F.size("reasons") == 0)
-    tagged.write.mode("overwrite").partitionBy("valid").parquet(target)
+    tagged.write.mode("errorifexists").partitionBy("valid").parquet(target)
     return spark.read.parquet(f"{target}/valid=true").select(*TRIP_COLUMNS)
 
 

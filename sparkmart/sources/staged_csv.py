@@ -117,9 +117,9 @@ def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_targ
         StorageLevel.MEMORY_AND_DISK)
     try:
         report = file_report(lines, parsed, file_col, line_no_col)
-        report.write.mode("overwrite").parquet(report_target)
+        report.write.mode("errorifexists").parquet(report_target)
         stored = spark.read.parquet(report_target)
-        good_rows(parsed, stored, schema, file_col).write.mode("overwrite").parquet(target)
+        good_rows(parsed, stored, schema, file_col).write.mode("errorifexists").parquet(target)
     finally:
         parsed.unpersist()
     return spark.read.schema(schema).parquet(target), stored

@@ -2,17 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the table at ``path``, replacing any earlier result there."""
-    w = df.write.mode("overwrite")
+def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and return its folder.
+
+    ``CREATE OR REPLACE`` without deleting anything: each save writes
+    ``<path>/version=<increasing id>``, and ``read_saved`` returns the newest complete one.
+    Older versions stay until their owner removes them.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    out = f"{path}/version={version}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(out)
+    return out
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version saved at ``path`` (one listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith("version=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            done.append(name)
+    return f"{path}/{max(done)}" if done else None
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the table saved at ``path``."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no saved table at {path}")
+    return spark.read.parquet(folder)
 
 
 def append(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:

@@ -67,3 +67,14 @@ def test_conform_by_name_and_by_position(spark):
     with pytest.raises(ValueError):
         conform(df, TRIPS_SCHEMA, by_name=False)
     assert empty_like(by_name).count() == 0 and empty_like(by_name).columns == by_name.columns
+
+
+def test_save_replaces_by_new_version_without_deleting(spark, scratch):
+    import os
+
+    from sparkmart.sources.tables import read_saved, save
+
+    first = save(spark.range(3), f"{scratch}/t")
+    second = save(spark.range(5), f"{scratch}/t")
+    assert read_saved(spark, f"{scratch}/t").count() == 5
+    assert os.path.exists(first.replace("file:", "")) and first != second
