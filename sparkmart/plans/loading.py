@@ -20,10 +20,13 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_trips_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bulk-load the staged trip files into the typed trips table, skipping every file that
-    holds a bad line; also writes the per-file load report beside it."""
+    holds a bad line; also writes the per-file load report beside it. The table is stored
+    partitioned by start month."""
     root = target or run_dir(spark, "trips_csv_load")
+    month = F.date_format("starttime", "yyyy-MM")
     table, _ = staged_csv.load_staged(_staged(spark, data_dir), TRIPS_SCHEMA,
-                                      f"{root}/trips", f"{root}/load_report")
+                                      f"{root}/trips", f"{root}/load_report",
+                                      partition_by={"start_month": month})
     return table
 
 

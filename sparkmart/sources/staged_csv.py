@@ -106,11 +106,15 @@ def good_rows(parsed: DataFrame, report: DataFrame, schema: T.StructType,
 
 def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_target: str,
                 file_col: str = "file_path", line_no_col: str = "line_number",
-                line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+                line_col: str = "line",
+                partition_by: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse staged lines once, write the load report and the typed table of good files.
 
     The parsed lines are persisted (memory, spilling to disk) between the two writes so the
-    text is split and cast only once; they are released afterwards.
+    text is split and cast only once; they are released afterwards. ``partition_by`` names
+    derived partition columns of the written table (for example the start month of trips),
+    so that later time filters prune whole folders; the returned table has ``schema``'s
+    columns only.
     """
     spark = lines.sparkSession
     parsed = parse_lines(lines, schema, file_col, line_no_col, line_col).persist(
@@ -119,10 +123,14 @@ def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_targ
         report = file_report(lines, parsed, file_col, line_no_col)
         report.write.mode("errorifexists").parquet(report_target)
         stored = spark.read.parquet(report_target)
-        good_rows(parsed, stored, schema, file_col).write.mode("errorifexists").parquet(target)
+        good = good_rows(parsed, stored, schema, file_col)
+        writer = good.withColumns(dict(partition_by or {})).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
     finally:
         parsed.unpersist()
-    return spark.read.schema(schema).parquet(target), stored
+    return spark.read.parquet(target).select(*schema.names), stored
 
 
 def staged_file_listing(lines: DataFrame, file_col: str = "file_path",

@@ -54,3 +54,29 @@ def test_no_python_in_job_plans(spark, sf001):
     for job in jobs:
         plan = _plan(job(spark, sf001))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
+
+
+def _all_jobs():
+    import inspect
+
+    from sparkmart.plans import changes, governance, loading, streams, usage
+
+    mods = [analytics, changes, documents, governance, history, loading, streams, trips, usage]
+    jobs = []
+    for mod in mods:
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == mod.__name__ and params[:2] == ["spark", "data_dir"]
+                    and not name.startswith("_")):
+                jobs.append(fn)
+    return jobs
+
+
+def test_no_job_pairs_every_row_with_every_other(spark, data_root):
+    data = str(data_root / "sf0.001")
+    jobs = _all_jobs()
+    assert len(jobs) >= 80
+    for job in jobs:
+        plan = _plan(job(spark, data))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES:
+            assert node not in plan, (job.__name__, node)
