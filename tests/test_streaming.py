@@ -94,3 +94,20 @@ def test_window_counts_include_late_files_and_survive_restart(spark, scratch):
     w.run_until_caught_up()
     got = {(r[0], r[1].minute): r[3] for r in w.counts().collect()}
     assert got == {(1, 0): 3, (1, 15): 1, (2, 15): 1}
+
+
+def test_idle_processing_time_triggers_make_no_batch(spark, scratch):
+    import time
+
+    log = f"{scratch}/log"
+    append(_month(spark, 4, 3, 1, 1), log)
+    p = MonthlyFactRefresh(spark, [log], f"{scratch}/refresh")
+    q = p.start({"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+        time.sleep(4)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert p.ledger_rows().where("step = 'aggregate'").count() == 1
+    assert p.fact_rows().count() == 1
