@@ -513,3 +513,23 @@ SELECT d.day, d.trips, d.avg_duration, w.temp_max_f, w.temp_min_f, w.precip_in
 FROM d LEFT JOIN w ON w.day = d.day"""
 PLACES_IN_CITY_SQL = "SELECT * FROM places WHERE lower(city) = 'port aldren'"
 WEATHER_FOR_CITY_SQL = "SELECT * FROM weather_daily WHERE city_name = 'Port Aldren'"
+
+
+def route_duration_outliers(spark: SparkSession, data_dir: str, factor: float = 10.0,
+                            min_trips: int = 5, accuracy: int = 10000) -> DataFrame:
+    """Trips lasting more than ``factor`` times their route's median duration, on routes with
+    at least ``min_trips`` trips: bikes kept out, lost or docked late.
+
+    Route medians are mergeable approximate quantiles built map-side (one row per route), then
+    joined back on the route; a busy route's partition is split by adaptive skew handling.
+    """
+    t = trips(spark, data_dir).where(F.col("end_station_id").isNotNull())
+    routes = (t.groupBy("start_station_id", "end_station_id")
+              .agg(F.count(F.lit(1)).alias("route_trips"),
+                   F.percentile_approx("tripduration", 0.5, accuracy).alias("route_median"))
+              .where(F.col("route_trips") >= min_trips))
+    j = t.join(routes, ["start_station_id", "end_station_id"])
+    return (j.where(F.col("tripduration") > F.col("route_median") * F.lit(factor))
+            .select("starttime", "bikeid", "start_station_id", "end_station_id", "tripduration",
+                    F.col("route_median").cast("bigint").alias("route_median"),
+                    (F.col("tripduration") / F.col("route_median")).alias("ratio")))

@@ -332,3 +332,23 @@ def warehouse_credit_anomalies(spark: SparkSession, data_dir: str, factor: float
                     "median_credits",
                     (F.col("credits_used").cast("double")
                      / F.col("median_credits").cast("double")).alias("ratio")))
+
+
+def query_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed statements grouped by status and error message: how often, by how many users,
+    on which warehouses, first and last seen. Repeated rows count once."""
+    failed = _unique_queries(spark, data_dir).where(F.col("execution_status") != "SUCCESS")
+    return (failed.groupBy("execution_status", "error_message")
+            .agg(F.count(F.lit(1)).alias("failures"),
+                 F.count_distinct("user_name").alias("users"),
+                 F.array_sort(F.collect_set("warehouse_name")).alias("warehouses"),
+                 F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen")))
+
+
+QUERY_ERROR_SUMMARY_SQL = f"""
+SELECT execution_status, error_message, count(*) AS failures,
+       count(DISTINCT user_name) AS users,
+       list_sort(list_distinct(list(warehouse_name) FILTER (WHERE warehouse_name IS NOT NULL)))
+         AS warehouses,
+       min(start_time) AS first_seen, max(start_time) AS last_seen
+FROM {UNIQUE_QUERIES_SQL} WHERE execution_status <> 'SUCCESS' GROUP BY 1, 2"""

@@ -144,3 +144,23 @@ def test_credit_anomalies_against_exact_median(spark, scratch):
            usage.warehouse_credit_anomalies(spark, scratch).collect()}
     # Distinct hourly credits sorted: 0.9, 1, 1, 1.1, 1.2, 2.5, 5; the median is 1.1.
     assert got == {(4, Decimal("1.1"), round(5 / 1.1, 9)), (6, Decimal("1.1"), round(2.5 / 1.1, 9))}
+
+
+def test_route_outliers_against_exact_medians(spark, scratch):
+    import datetime as dt
+
+    from sparkmart.plans import trips as trip_jobs
+    from sparkmart.schemas import TRIPS_SCHEMA
+
+    def trip(start, end, dur, minute):
+        return (dur, dt.datetime(2018, 6, 1, 8, minute), None, start, "S", 40.7, -74.0, end,
+                "E", 40.8, -73.9, 1, None, None, None, 1)
+
+    rows = [trip(1, 2, d, i) for i, d in enumerate([100, 110, 90, 120, 5000, 105])]
+    rows += [trip(3, 4, d, i) for i, d in enumerate([100, 9000, 100])]
+    rows += [trip(5, None, 99999, 0)]
+    spark.createDataFrame(rows, TRIPS_SCHEMA).write.parquet(f"{scratch}/trips.parquet")
+    got = [(r["start_station_id"], r["tripduration"], r["route_median"])
+           for r in trip_jobs.route_duration_outliers(spark, scratch).collect()]
+    # Route 1->2 durations sorted: 90, 100, 105, 110, 120, 5000; its lower median is 105.
+    assert got == [(1, 5000, 105)]

@@ -71,6 +71,7 @@ CASES = [
     (usage.credits_by_service_type, usage.CREDITS_BY_SERVICE_TYPE_SQL),
     (usage.queries_by_id, usage.QUERIES_BY_ID_SQL),
     (changes.change_log_commits, changes.CHANGE_LOG_COMMITS_SQL),
+    (usage.query_error_summary, usage.QUERY_ERROR_SUMMARY_SQL),
 ]
 
 
