@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.functions.time import ntz
 from sparkmart.operators.history import (change_log_columns, most_frequent, next_commit_id,
                                          restore_images, state_at, update_images)
 from sparkmart.plans.common import busiest_station

@@ -4,7 +4,6 @@ restarts from the checkpoint to show that nothing is applied twice, and returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmart.plans.changes import month_batch
 from sparkmart.plans.common import trips
@@ -13,7 +12,8 @@ from sparkmart.session import make_dirs, run_dir, table_path
 from sparkmart.sources.tables import append
 from sparkmart.streaming.csv_ingest import StagedCsvIngest
 from sparkmart.streaming.departures import DepartureWindows
-from sparkmart.streaming.facts import MonthlyFactRefresh, monthly_totals, run_history as _history
+from sparkmart.streaming.facts import MonthlyFactRefresh, monthly_totals
+from sparkmart.streaming.facts import run_history as _history
 
 
 def _refresh(spark: SparkSession, data_dir: str, job: str) -> tuple[MonthlyFactRefresh, str]:

@@ -111,3 +111,25 @@ def test_idle_processing_time_triggers_make_no_batch(spark, scratch):
         q.stop()
     assert p.ledger_rows().where("step = 'aggregate'").count() == 1
     assert p.fact_rows().count() == 1
+
+
+def test_failure_between_fact_and_log_writes_leaves_no_duplicates(spark, scratch):
+    log = f"{scratch}/log"
+    p = MonthlyFactRefresh(spark, [log], f"{scratch}/refresh")
+    append(_month(spark, 4, 5, 1, 1), log)
+    real_write = p.batches.write
+
+    def fail_on_log(df, table, batch_id, attempt):
+        if table == p.load_log:
+            raise RuntimeError("executor lost while writing the load log")
+        return real_write(df, table, batch_id, attempt)
+
+    p.batches.write = fail_on_log
+    with pytest.raises(Exception):
+        p.run_until_caught_up()
+    assert p.fact_rows().count() == 0
+    p.batches.write = real_write
+    p.run_until_caught_up()
+    assert _facts(p) == {4: (5, sum(100 + i for i in range(5)))}
+    assert p.log_rows().count() == 1
+    assert p.ledger_rows().where("step = 'aggregate'").count() == 1
