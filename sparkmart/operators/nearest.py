@@ -3,9 +3,11 @@
 Both sides are keyed by a latitude/longitude grid cell; each query point is joined with the
 points in its own and the eight neighbouring cells (an equi-join on the cell), and its best
 candidate is accepted when it is closer than any point outside that 3 x 3 block can be. Points
-not settled this way move to a grid four times coarser. The last grid is one cell wide
-around the globe, so every point is settled exactly; it only sees the few points that have no
-neighbour nearby. No step pairs every point with every other.
+not settled this way move to a grid four times coarser. What is left after the coarsest block
+(no point within thousands of km, or close to a pole) is settled exactly against a fixed grid
+of 648 cells: each query takes a lower bound on its distance to every non-empty cell's
+bounding box, and compares itself only with the points of cells that can still beat the best
+cell's nearest point. No step pairs every point with every other.
 """
 
 from __future__ import annotations
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from sparkmart.functions.geo import EARTH_RADIUS_KM, haversine_km
 from sparkmart.session import cut_lineage
 
-# Cell sizes in degrees, finest first; the last covers the whole globe in one block.
-CELL_SIZES = (0.01, 0.04, 0.16, 0.64, 2.56, 10.24, 40.96, 360.0)
+# Cell sizes in degrees of the neighbourhood search, finest first.
+CELL_SIZES = (0.01, 0.04, 0.16, 0.64, 2.56, 10.24, 40.96)
+# Cell size of the fixed grid that settles the rest: 18 x 36 = 648 cells cover the globe.
+FAR_CELL = 10.24
+FAR_LAT_CELLS = range(-9, 9)
+FAR_LON_CELLS = range(-18, 18)
 
 
 def _cells(lat, lon, size: float):
@@ -55,31 +61,20 @@ def nearest(queries: DataFrame, points: DataFrame, qid: str = "qid", pid: str =
                     .where(F.col("plat").isNotNull() & F.col("plon").isNotNull()))
     pending = cut_lineage(q)
     settled = []
-    for i, size in enumerate(CELL_SIZES):
-        last = i == len(CELL_SIZES) - 1
+    for size in CELL_SIZES:
         pi, pj = _cells(F.col("plat"), F.col("plon"), size)
         pc = p.select("pid", "plat", "plon", pi.alias("ci"), pj.alias("cj"))
         qi, qj = _cells(F.col("qlat"), F.col("qlon"), size)
         offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
                             for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        if last:
-            qc = pending.select("qid", "qlat", "qlon", F.lit(0).cast("bigint").alias("ci"),
-                                F.lit(0).cast("bigint").alias("cj"))
-            pc = pc.select("pid", "plat", "plon", F.lit(0).cast("bigint").alias("ci"),
-                           F.lit(0).cast("bigint").alias("cj"))
-        else:
-            qc = (pending.select("*", F.explode(offsets).alias("o"))
-                  .select("qid", "qlat", "qlon", (qi + F.col("o.a")).alias("ci"),
-                          (qj + F.col("o.b")).alias("cj")))
+        qc = (pending.select("*", F.explode(offsets).alias("o"))
+              .select("qid", "qlat", "qlon", (qi + F.col("o.a")).alias("ci"),
+                      (qj + F.col("o.b")).alias("cj")))
         cand = qc.join(pc, ["ci", "cj"]).select(
             "qid", "qlat", "qlon", "pid",
             haversine_km("qlat", "qlon", "plat", "plon").alias("d"))
         best = (cand.groupBy("qid", "qlat", "qlon")
                 .agg(F.min(F.struct("d", "pid")).alias("b")))
-        if last:
-            settled.append(best.select("qid", F.col("b.pid").alias("pid"),
-                                       F.col("b.d").alias("distance_km")))
-            break
         best = cut_lineage(best.withColumn("bound", _outside_bound(F.col("qlat"), F.col("qlon"),
                                                                    size)))
         ok = best.where(F.col("b.d") < F.col("bound"))
@@ -88,7 +83,50 @@ def nearest(queries: DataFrame, points: DataFrame, qid: str = "qid", pid: str =
         pending = cut_lineage(pending.join(ok.select("qid"), "qid", "left_anti"))
         if pending.isEmpty():
             break
+    else:
+        settled.append(_settle_far(pending, p))
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
     return out
+
+
+def _box_bound(qlat, qlon):
+    """Least distance (km) from (qlat, qlon) to any point of a cell's bounding box."""
+    c = F.col
+    dlat = F.greatest(F.lit(0.0), c("lat_lo") - qlat, qlat - c("lat_hi"))
+    by_lat = F.radians(dlat) * F.lit(EARTH_RADIUS_KM)
+    inside = (qlon >= c("lon_lo")) & (qlon <= c("lon_hi"))
+    gap = F.least(F.abs(qlon - c("lon_lo")), F.abs(qlon - c("lon_hi")))
+    gap = F.when(inside, F.lit(0.0)).otherwise(F.least(gap, F.lit(360.0) - gap))
+    cos_min = F.greatest(F.lit(0.0), F.least(F.cos(F.radians(c("lat_lo"))),
+                                             F.cos(F.radians(c("lat_hi")))))
+    h = F.cos(F.radians(qlat)) * cos_min * F.pow(F.sin(F.radians(F.least(gap, F.lit(180.0))) / 2), 2)
+    by_lon = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))))
+    return F.greatest(by_lat, by_lon)
+
+
+def _settle_far(pending: DataFrame, p: DataFrame) -> DataFrame:
+    """Exact nearest points for queries the neighbourhood search left, by cell bounds."""
+    pi, pj = _cells(F.col("plat"), F.col("plon"), FAR_CELL)
+    pc = cut_lineage(p.select("pid", "plat", "plon", pi.alias("ci"), pj.alias("cj")))
+    boxes = pc.groupBy("ci", "cj").agg(F.min("plat").alias("lat_lo"), F.max("plat").alias("lat_hi"),
+                                       F.min("plon").alias("lon_lo"), F.max("plon").alias("lon_hi"))
+    grid = F.array(*[F.struct(F.lit(i).cast("bigint").alias("ci"), F.lit(j).cast("bigint").alias("cj"))
+                     for i in FAR_LAT_CELLS for j in FAR_LON_CELLS])
+    per_cell = (pending.select("qid", "qlat", "qlon", F.explode(grid).alias("g"))
+                .select("qid", "qlat", "qlon", "g.ci", "g.cj")
+                .join(boxes, ["ci", "cj"])
+                .withColumn("lb", _box_bound(F.col("qlat"), F.col("qlon"))))
+    per_cell = cut_lineage(per_cell.select("qid", "qlat", "qlon", "ci", "cj", "lb"))
+    first = (per_cell.groupBy("qid").agg(F.min(F.struct("lb", "ci", "cj")).alias("f"))
+             .select("qid", F.col("f.ci").alias("ci"), F.col("f.cj").alias("cj")))
+    q = pending.select("qid", "qlat", "qlon")
+    upper = (q.join(first, "qid").join(pc, ["ci", "cj"])
+             .groupBy("qid").agg(F.min(haversine_km("qlat", "qlon", "plat", "plon")).alias("ub")))
+    near = (per_cell.join(upper, "qid").where(F.col("lb") <= F.col("ub"))
+            .select("qid", "qlat", "qlon", "ci", "cj"))
+    cand = near.join(pc, ["ci", "cj"]).select(
+        "qid", F.struct(haversine_km("qlat", "qlon", "plat", "plon").alias("d"), "pid").alias("c"))
+    best = cand.groupBy("qid").agg(F.min("c").alias("b"))
+    return best.select("qid", F.col("b.pid").alias("pid"), F.col("b.d").alias("distance_km"))

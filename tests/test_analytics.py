@@ -164,3 +164,19 @@ def test_route_outliers_against_exact_medians(spark, scratch):
            for r in trip_jobs.route_duration_outliers(spark, scratch).collect()]
     # Route 1->2 durations sorted: 90, 100, 105, 110, 120, 5000; its lower median is 105.
     assert got == [(1, 5000, 105)]
+
+
+def test_nearest_far_and_polar_queries_match_brute_force(spark):
+    rnd = random.Random(11)
+    pts = [(i, rnd.uniform(-89.9, 89.9), rnd.uniform(-180, 179.99)) for i in range(25)]
+    pts += [(100, 89.95, -179.0), (101, -89.95, 10.0), (102, 0.0, 179.999)]
+    qs = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 179.99)) for i in range(30)]
+    qs += [(200, 89.99, 1.0), (201, -89.99, -170.0), (202, 0.0, -179.999), (203, 45.0, 0.0)]
+    pdf = spark.createDataFrame(pts, "pid long, lat double, lon double")
+    qdf = spark.createDataFrame(qs, "qid long, lat double, lon double")
+    got = {r["qid"]: (r["pid"], r["distance_km"]) for r in nearest(qdf, pdf).collect()}
+    assert set(got) == {q for q, _, _ in qs}
+    for qid, qa, qo in qs:
+        best = min((_hav(qa, qo, pa, po), pid) for pid, pa, po in pts)
+        assert got[qid][0] == best[1], qid
+        assert abs(got[qid][1] - best[0]) < 1e-6
