@@ -185,23 +185,35 @@ FROM trips WHERE {MAY_WINDOW}"""
 def person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each person record in load order, with the fields that changed.
 
-    Versions of one id are ordered by (loaded_at, load_id) in a window partitioned by id; a
-    person has a handful of versions, so each partition is small. ``changed_fields`` lists the
-    typed fields whose value differs (NULL-safely) from the previous version, empty for the
-    first.
+    Versions of one id are ordered by (loaded_at, load_id). Neither the numbering nor the
+    comparison with the previous version sorts a whole id in one task: both work per id and
+    load day, with a small per-day table carrying counts and boundaries across days.
+    ``changed_fields`` lists the typed fields whose value differs (NULL-safely) from the
+    previous version, empty for the first.
     """
     from pyspark.sql import Window
 
+    from sparkmart.operators.sequences import consecutive_pairs
+
     docs = json_docs.valid_documents(_persons(spark, data_dir))
     rows = (person_columns(docs, ["load_id", "loaded_at"])
-            .where(F.col("id").isNotNull()).select(*PERSON_CURRENT_COLUMNS))
-    w = Window.partitionBy("id").orderBy("loaded_at", "load_id")
+            .where(F.col("id").isNotNull()).select(*PERSON_CURRENT_COLUMNS)
+            .withColumn("__d", F.to_date("loaded_at")))
     fields = [c for c in PERSON_FIELDS if c != "id"]
-    prev = F.lag(F.struct(*fields)).over(w)
-    staged = rows.select(*PERSON_CURRENT_COLUMNS, prev.alias("__prev"),
-                         F.row_number().over(w).alias("version"))
+    order = F.struct("loaded_at", "load_id")
+    pairs = consecutive_pairs(rows, "id", order, F.col("__d"), ["load_id", *fields])
+    prev = pairs.select(F.col("cur.load_id").alias("load_id"), F.col("prev").alias("__prev"))
+    per_day = rows.groupBy("id", "__d").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("id").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("id", "__d", F.coalesce(F.sum("__n").over(earlier), F.lit(0))
+                             .alias("__before"))
+    within = Window.partitionBy("id", "__d").orderBy("loaded_at", "load_id")
+    numbered = (rows.withColumn("__pos", F.row_number().over(within))
+                .join(offsets, ["id", "__d"])
+                .withColumn("version", (F.col("__before") + F.col("__pos")).cast("bigint")))
+    staged = numbered.join(prev, "load_id", "left")
     changed = F.filter(F.array(*[
         F.when(F.col("__prev").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"__prev.{c}")),
                F.lit(c)) for c in fields]), lambda x: x.isNotNull())
-    return staged.select("id", F.col("version").cast("bigint"), "load_id", "loaded_at",
-                         *fields, changed.alias("changed_fields"))
+    return staged.select("id", "version", "load_id", "loaded_at", *fields,
+                         changed.alias("changed_fields"))

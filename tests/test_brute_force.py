@@ -256,3 +256,30 @@ def test_refresh_laws_after_the_whole_log(spark, sf001):
     assert len({(r["step"], r["batch_id"]) for r in runs}) == len(runs)
     times = [r["scheduled_time"] for r in runs]
     assert times == sorted(times, reverse=True)
+
+
+def test_person_versions_match_python(spark, tables):
+    raw = _table(tables, "person_json")
+    fields = {"first_name": "first_name", "last_name": "last_name", "email": "email",
+              "gender": "gender", "ip_address": "ip_address", "language": "language",
+              "city": "city", "street": "street", "street_number": "street_number",
+              "phone_number": "phone"}
+    versions = defaultdict(list)
+    for r in raw:
+        d = _strict_object(r["raw"])
+        if d is None or d.get("id") is None:
+            continue
+        typed = {k: (_digits(d.get(v)) if k == "street_number" else _text(d.get(v)))
+                 for k, v in fields.items()}
+        versions[int(d["id"])].append(((r["loaded_at"], r["load_id"]), typed))
+    want = {}
+    for pid, items in versions.items():
+        items.sort(key=lambda x: x[0])
+        prev = None
+        for n, (key, typed) in enumerate(items, start=1):
+            changed = [] if prev is None else sorted(k for k in fields if typed[k] != prev[k])
+            want[key[1]] = (pid, n, changed)
+            prev = typed
+    got = {r["load_id"]: (r["id"], r["version"], sorted(r["changed_fields"]))
+           for r in loading.person_versions(spark, tables).collect()}
+    assert got == want
