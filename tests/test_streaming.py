@@ -133,3 +133,24 @@ def test_failure_between_fact_and_log_writes_leaves_no_duplicates(spark, scratch
     assert _facts(p) == {4: (5, sum(100 + i for i in range(5)))}
     assert p.log_rows().count() == 1
     assert p.ledger_rows().where("step = 'aggregate'").count() == 1
+
+
+def test_has_data_false_true_false_around_one_consumption(spark, scratch):
+    from sparkmart.operators.changes import has_data, pending
+    from sparkmart.plans.changes import Consumer
+
+    log_path = f"{scratch}/log"
+    append(_month(spark, 4, 3, 1, 1), log_path)
+    consumer = Consumer(spark, f"{scratch}/consumer")
+    log = spark.read.parquet(log_path)
+    assert has_data(log, 1).first()["has_data"] is False
+    append(_month(spark, 5, 2, 10, 2), log_path)
+    log = spark.read.parquet(log_path)
+    offset = consumer.offset(1)
+    assert has_data(log, offset).first()["has_data"] is True
+    assert pending(log, offset).count() == 2
+    assert pending(log, offset).count() == 2
+    facts = consumer.consume(log, 1).collect()
+    assert [(r["month"].month, r["number_of_rides"]) for r in facts] == [(5, 2)]
+    assert has_data(log, consumer.offset(1)).first()["has_data"] is False
+    assert consumer.consume(log, 1).count() == 0
