@@ -217,3 +217,13 @@ def person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                F.lit(c)) for c in fields]), lambda x: x.isNotNull())
     return staged.select("id", "version", "load_id", "loaded_at", *fields,
                          changed.alias("changed_fields"))
+
+
+def load_stage_folder(spark: SparkSession, stage_path: str, target: str,
+                      glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """Bulk-load a folder of staged CSV trip files (not a table of lines) into ``target``:
+    the typed trips table partitioned by start month, and the per-file load report."""
+    lines = staged_csv.stage_lines(spark, stage_path, glob)
+    month = F.date_format("starttime", "yyyy-MM")
+    return staged_csv.load_staged(lines, TRIPS_SCHEMA, f"{target}/trips",
+                                  f"{target}/load_report", partition_by={"start_month": month})

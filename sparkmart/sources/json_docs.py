@@ -44,3 +44,16 @@ def shred(df: DataFrame, doc_col: str, fields: Mapping[str, tuple[str, str]]) ->
     """
     return df.select(*[get(doc_col, path, t, strict=False).alias(name)
                        for name, (path, t) in fields.items()])
+
+
+def read_json_texts(spark, path: str, glob: str = "*.json", whole_files: bool = True,
+                    recursive: bool = True) -> DataFrame:
+    """JSON texts from files as rows of (file_path, raw), ready for ``parse_documents``.
+
+    ``whole_files`` reads each file as one text (one document per file, pretty-printed or
+    not); otherwise every line is one text (JSON Lines). Files are spread over tasks.
+    """
+    reader = (spark.read.option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", recursive))
+    df = reader.text(path, wholetext=whole_files)
+    return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("raw"))

@@ -67,3 +67,24 @@ def test_person_versions_list_changed_fields(spark, scratch):
            for r in loading.person_versions(spark, scratch).collect()}
     assert got == {(1, 1): (1, []), (1, 2): (6, ["city", "email", "street_number"]),
                    (2, 1): (2, []), (7, 1): (7, [])}
+
+
+def test_json_files_whole_and_as_lines(spark, scratch):
+    import os
+
+    from sparkmart.sources.json_docs import read_json_texts
+
+    # Made-up person documents written as files for the test.
+    os.makedirs(f"{scratch}/docs/a")
+    with open(f"{scratch}/docs/a/one.json", "w") as f:
+        f.write('\n{\n  "id": 1,\n  "city": "Trollhättan"\n}\n')
+    with open(f"{scratch}/docs/a/bad.json", "w") as f:
+        f.write('{"id": 2, "id": 3}')
+    whole = parse_documents(read_json_texts(spark, f"{scratch}/docs"))
+    got = {r["file_path"].rsplit("/", 1)[1]: r["reason"] for r in whole.collect()}
+    assert got == {"one.json": None, "bad.json": "repeated key"}
+    with open(f"{scratch}/lines.jsonl", "w") as f:
+        f.write('{"id": 1}\n{"id": 2}\n[3]\n')
+    lines = parse_documents(read_json_texts(spark, f"{scratch}/lines.jsonl", glob="*.jsonl",
+                                            whole_files=False))
+    assert sorted((r["reason"] or "") for r in lines.collect()) == ["", "", "not a JSON object"]

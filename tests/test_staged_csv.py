@@ -98,3 +98,18 @@ def test_real_stage_folder_loads_like_staged_lines(spark, scratch):
     assert got == {"2018/01/data_0.csv": ("LOADED", 2, None),
                    "2018/02/data_0.csv": ("LOAD_FAILED", 2, 2),
                    "2018/02/empty.csv": ("LOADED", 0, None)}
+
+
+def test_stage_folder_job_writes_table_and_report(spark, scratch):
+    import os
+
+    from sparkmart.plans.loading import load_stage_folder
+
+    # Made-up staged file for the test.
+    os.makedirs(f"{scratch}/stage/2018/06")
+    with open(f"{scratch}/stage/2018/06/data_0.csv", "w") as f:
+        f.write(PLAIN + "\n" + PLAIN + "\n")
+    table, report = load_stage_folder(spark, f"{scratch}/stage", f"{scratch}/out")
+    assert table.count() == 2 and table.columns == TRIPS_SCHEMA.names
+    assert [r["status"] for r in report.collect()] == ["LOADED"]
+    assert os.path.isdir(f"{scratch}/out/trips/start_month=2018-01")
