@@ -15,14 +15,27 @@ OBJECT_START = r"^\s*\{"
 
 
 def parse_documents(df: DataFrame, text_col: str = "raw") -> DataFrame:
-    """Adds ``value`` (the parsed variant) and ``reason`` (NULL when the text is one valid JSON
-    object, else why not). Keys keep their case, JSON nulls stay, duplicate keys are rejected."""
-    parsed = F.try_parse_json(F.col(text_col))
-    lenient = F.get_json_object(F.col(text_col), "$")
-    reason = (F.when(parsed.isNull() & lenient.isNotNull(), F.lit("repeated key"))
-              .when(parsed.isNull(), F.lit("malformed JSON"))
-              .when(~F.col(text_col).rlike(OBJECT_START), F.lit("not a JSON object")))
-    return df.withColumns({"value": parsed, "reason": reason})
+    """Adds ``value`` (the parsed variant) and ``reason`` (NULL when the text, white space
+    around it aside, is exactly one JSON object; otherwise why not).
+
+    The text is parsed wrapped in ``[`` and ``]``: a single value then parses to an array of
+    one element, while trailing text or a second value makes the wrapped text invalid (a bare
+    parse would stop after the first value). Keys keep their case, JSON nulls stay, and a key
+    repeated inside any object rejects the text.
+    """
+    raw = F.col(text_col)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    reason = (F.when(wrapped.isNull() & F.try_parse_json(raw).isNotNull(),
+                     F.lit("text after the JSON value"))
+              .when(wrapped.isNull() & F.json_object_keys(raw).isNotNull(),
+                    F.lit("repeated key"))
+              .when(wrapped.isNull(), F.lit("malformed JSON"))
+              .when(F.size(items) == 0, F.lit("empty text"))
+              .when(F.size(items) > 1, F.lit("more than one JSON value"))
+              .when(~raw.rlike(OBJECT_START), F.lit("not a JSON object")))
+    value = F.when(F.size(items) == 1, F.get(items, 0))
+    return df.withColumns({"value": value, "reason": reason})
 
 
 def valid_documents(df: DataFrame, text_col: str = "raw") -> DataFrame:

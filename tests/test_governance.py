@@ -18,6 +18,7 @@ def _g(priv, on, name, to, grantee, cat=None, sch=None, deleted=None):
 
 
 def _grants(spark):
+    # Made-up grant rows for the tests: invented roles, shares and tables.
     rows = [
         _g("USAGE", "ROLE", "ANALYST", "ROLE", "DEVELOPER"),
         _g("USAGE", "ROLE", "DEVELOPER", "ROLE", "SYSADMIN"),

@@ -19,6 +19,10 @@ TEXTS = [
     (6, '  {"id":1,"first_name":"Ana","email":"new@example.org","street_number":"n/a"}  '),
     (7, '{"id":7,"street_number":"","city":"L\\u2019vovskiy","bio":"long text"}'),
     (8, '{"first_name":"NoId"}'),
+    (9, '{"id":9} trailing'),
+    (10, '{"id":10}{"id":11}'),
+    (11, '{"id":12,"nested":{"k":1,"k":2}}'),
+    (12, '   '),
 ]
 
 
@@ -32,6 +36,10 @@ def test_reasons_for_malformed_texts(spark):
     assert got[3] == "repeated key"
     assert got[4] == "malformed JSON"
     assert got[5] == "not a JSON object"
+    assert got[9] == "text after the JSON value"
+    assert got[10] in ("text after the JSON value", "malformed JSON")
+    assert got[11] == "repeated key"
+    assert got[12] == "empty text"
     assert all(got[i] is None for i in (1, 2, 6, 7, 8))
 
 

@@ -8,6 +8,7 @@ from sparkmart.schemas import TRIPS_SCHEMA
 from sparkmart.sources.staged_csv import (file_report, load_staged, parse_lines,
                                           staged_file_listing)
 
+# Made-up staged CSV lines for the tests (invented stations, bikes and riders).
 GOOD = ('531,2018-01-01 08:58:03.060,2018-01-01 09:06:54.322,3332,"Moryar Rd, ""North""",'
         '40.78907498,-73.99378012,598,Plaza,40.80445916,-73.91147558,10063,,"",1998,1')
 PLAIN = ('100,2018-01-02 10:00:00.000,2018-01-02 10:01:40.000,1,A St & B Ave,40.7,-74.0,'
