@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions import (PRIVILEGED_ROLES, closed_range, haversine_km, is_weekend,
@@ -11,7 +11,7 @@ from sparkmart.functions import (PRIVILEGED_ROLES, closed_range, haversine_km, i
 from sparkmart.functions.stats import mean_half_up
 from sparkmart.plans.common import busiest_station, trips
 from sparkmart.schemas import TRIP_COLUMNS
-from sparkmart.session import read_table, run_dir
+from sparkmart.session import cut_lineage, read_table, run_dir
 
 # The network's city as the weather and places tables write it.
 NETWORK_CITY = "Port Aldren"
@@ -222,39 +222,60 @@ def bike_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("tripduration").alias("ride_seconds")))
 
 
+def _usable_coordinates() -> Column:
+    c = F.col
+    return (c("start_station_latitude").isNotNull() & c("start_station_longitude").isNotNull()
+            & ~((c("start_station_latitude") == 0) & (c("start_station_longitude") == 0)))
+
+
+def _best_location(counts: DataFrame) -> DataFrame:
+    """Most frequent coordinate pair per station from (station, lat, lon, n) counts."""
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("start_station_latitude").alias("lat"),
+                          F.col("start_station_longitude").alias("lon")))
+    return (counts.groupBy(F.col("start_station_id").alias("station_id")).agg(best.alias("b"))
+            .select("station_id", F.col("b.lat").alias("latitude"),
+                    F.col("b.lon").alias("longitude")))
+
+
 def station_locations(trips_df: DataFrame) -> DataFrame:
     """Each start station's most frequent coordinate pair, ignoring (0, 0).
 
     Ties go to the smaller latitude, then longitude. Two grouped aggregates; the second runs
     over (station, coordinate) counts, which are tiny next to the trips.
     """
-    pairs = (trips_df.where(
-        F.col("start_station_latitude").isNotNull() & F.col("start_station_longitude").isNotNull()
-        & ~((F.col("start_station_latitude") == 0) & (F.col("start_station_longitude") == 0)))
-        .groupBy("start_station_id", "start_station_latitude", "start_station_longitude")
-        .agg(F.count(F.lit(1)).alias("n")))
-    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("start_station_latitude").alias("lat"),
-                          F.col("start_station_longitude").alias("lon")))
-    return (pairs.groupBy(F.col("start_station_id").alias("station_id")).agg(best.alias("b"))
-            .select("station_id", F.col("b.lat").alias("latitude"),
-                    F.col("b.lon").alias("longitude")))
+    pairs = (trips_df.where(_usable_coordinates())
+             .groupBy("start_station_id", "start_station_latitude", "start_station_longitude")
+             .agg(F.count(F.lit(1)).alias("n")))
+    return _best_location(pairs)
 
 
 def station_catalog_of(trips_df: DataFrame) -> DataFrame:
-    """Station dimension from the start side of trips."""
-    base = (trips_df.groupBy("start_station_id", "start_station_name")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("starttime").alias("first"),
-                 F.max("starttime").alias("last")))
+    """Station dimension from the start side of trips.
+
+    Trips are read once, into counts per (station, name, coordinates) with their first and
+    last start. Those counts are a few rows per station; they are checkpointed to the shared
+    folder, and the name, location and period of each station are small aggregates of them.
+    """
+    base = cut_lineage(
+        trips_df.groupBy("start_station_id", "start_station_name", "start_station_latitude",
+                         "start_station_longitude")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("starttime").alias("first"),
+             F.max("starttime").alias("last")))
+    by_name = (base.groupBy("start_station_id", "start_station_name")
+               .agg(F.sum("n").alias("n"), F.min("first").alias("first"),
+                    F.max("last").alias("last")))
     best_name = F.min(F.when(F.col("start_station_name").isNotNull(),
                              F.struct((-F.col("n")).alias("neg"),
                                       F.col("start_station_name").alias("name"))))
-    names = (base.groupBy(F.col("start_station_id").alias("station_id"))
+    names = (by_name.groupBy(F.col("start_station_id").alias("station_id"))
              .agg(best_name["name"].alias("station_name"),
                   F.count("start_station_name").alias("names_seen"),
                   F.min("first").alias("first_trip"), F.max("last").alias("last_trip"),
                   F.sum("n").alias("trips")))
-    locs = station_locations(trips_df)
-    return (names.join(locs, "station_id", "left")
+    coords = (base.where(_usable_coordinates())
+              .groupBy("start_station_id", "start_station_latitude", "start_station_longitude")
+              .agg(F.sum("n").alias("n")))
+    return (names.join(_best_location(coords), "station_id", "left")
             .select("station_id", "station_name", "latitude", "longitude", "names_seen",
                     "first_trip", "last_trip", "trips"))
 
