@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.functions import (PRIVILEGED_ROLES, closed_range, haversine_km, is_weekend,
-                                 mask, mask_tagged, register_functions, rider_age, tag,
-                                 trunc_ntz)
+from sparkmart.functions import (PRIVILEGED_ROLES, closed_range, haversine_km, in_range,
+                                 is_weekend, mask, mask_tagged, register_functions, rider_age,
+                                 tag, trunc_ntz)
 from sparkmart.functions.stats import mean_half_up
 from sparkmart.plans.common import busiest_station, trips
 from sparkmart.schemas import TRIP_COLUMNS
@@ -196,21 +198,44 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str,
                     F.col("q")[2].cast("bigint").alias("p99"))
 
 
+# Most days whose exact recount is filtered by listed time ranges rather than a semi-join.
+MAX_LISTED_DAYS = 10_000
+
+
+def _day_ranges(days: list) -> list[tuple]:
+    """Consecutive calendar days merged into half-open [first, last + 1 day) ranges."""
+    out = []
+    for d in sorted(days):
+        if out and out[-1][1] == d:
+            out[-1][1] = d + dt.timedelta(days=1)
+        else:
+            out.append([d, d + dt.timedelta(days=1)])
+    return [tuple(r) for r in out]
+
+
 def distinct_bikes_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01,
                           exact_below: int = 500) -> DataFrame:
     """Trips per day and the distinct bikes ridden, estimated with HyperLogLog++.
 
     The sketch is built map-side in a fixed-size buffer per day. On small days a single
     register collision is already a large relative error, so days estimated below
-    ``exact_below`` bikes are recounted exactly; that second pass reads only those days'
-    trips (a semi-join on the short list of days), whose size the threshold bounds.
+    ``exact_below`` bikes are recounted exactly. Those days are listed (one row per calendar
+    day, so the list is bounded by the calendar) and turned into start-time ranges that reach
+    the Parquet scan, so the recount reads only their row groups.
     """
-    t = trips(spark, data_dir).select(F.to_date("starttime").alias("day"), "bikeid")
-    est = t.groupBy("day").agg(F.count(F.lit(1)).alias("trips"),
-                               F.approx_count_distinct("bikeid", rsd).alias("approx"))
+    t = trips(spark, data_dir).select(F.to_date("starttime").alias("day"), "starttime", "bikeid")
+    est = cut_lineage(t.groupBy("day").agg(F.count(F.lit(1)).alias("trips"),
+                                           F.approx_count_distinct("bikeid", rsd).alias("approx")))
     small = est.where(F.col("approx") < exact_below).select("day")
-    exact = (t.join(small, "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct("bikeid").alias("exact")))
+    days = [r[0] for r in small.limit(MAX_LISTED_DAYS + 1).collect() if r[0] is not None]
+    if len(days) <= MAX_LISTED_DAYS:
+        cond = F.lit(False)
+        for lo, hi in _day_ranges(days):
+            cond = cond | in_range("starttime", lo, hi)
+        few = t.where(cond)
+    else:
+        few = t.join(small, "day", "left_semi")
+    exact = few.groupBy("day").agg(F.count_distinct("bikeid").alias("exact"))
     return (est.join(exact, "day", "left")
             .select("day", "trips", F.coalesce("exact", "approx").alias("bikes")))
 
