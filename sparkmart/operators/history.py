@@ -91,15 +91,23 @@ def restore_images(log: DataFrame, ts, commit_id: int, commit_ts,
 
     Rows absent or different now are re-inserted with their past values; rows that did not
     exist at ``ts`` are deleted. Rows present in both with a changed image get an update pair.
+    Past and current images come out of a single grouped aggregate over the log: ``max_by``
+    ignores rows whose ordering value is NULL, so the past winner only sees changes up to
+    ``ts``.
     """
-    past = state_at(log, ts, payload)
-    cur = state_at(log, None, payload)
-    p = past.select("_row_id", F.struct(*payload).alias("p"))
-    c = cur.select("_row_id", F.struct(*payload).alias("c"))
-    both = p.join(c, "_row_id", "full_outer")
+    order = F.col("_commit_id") * 2 + (F.col("_action") == "INSERT").cast("bigint")
+    image = F.struct(F.col("_action").alias("__action"), *payload)
+    until = F.when(F.col("_commit_ts") <= ntz(ts), order)
+    both = log.groupBy("_row_id").agg(F.max_by(image, until).alias("pw"),
+                                      F.max_by(image, order).alias("cw"))
+
+    def present(w: str):
+        return F.when(F.col(f"{w}.__action") == "INSERT",
+                      F.struct(*[F.col(f"{w}.{c}").alias(c) for c in payload]))
+
+    both = both.select("_row_id", present("pw").alias("p"), present("cw").alias("c"))
     # Struct null-safe equality compares field by field, NULL fields equal to each other.
-    differs = ~F.col("p").eqNullSafe(F.col("c"))
-    changed = both.where(differs).withColumn(
+    changed = both.where(~F.col("p").eqNullSafe(F.col("c"))).withColumn(
         "upd", F.col("p").isNotNull() & F.col("c").isNotNull())
     deletes = changed.where(F.col("c").isNotNull()).select("_row_id", "upd", "c.*")
     inserts = changed.where(F.col("p").isNotNull()).select("_row_id", "upd", "p.*")
