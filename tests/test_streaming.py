@@ -154,3 +154,25 @@ def test_has_data_false_true_false_around_one_consumption(spark, scratch):
     assert [(r["month"].month, r["number_of_rides"]) for r in facts] == [(5, 2)]
     assert has_data(log, consumer.offset(1)).first()["has_data"] is False
     assert consumer.consume(log, 1).count() == 0
+
+
+def test_window_counts_after_a_crash_before_commit(spark, scratch):
+    src = f"{scratch}/trips"
+    rows = [(60, dt.datetime(2018, 1, 1, 8, m), None, 1, "S", 0.0, 0.0, None, None, None, None,
+             1, None, None, None, 1) for m in (1, 2, 16)]
+    spark.createDataFrame(rows, TRIPS_SCHEMA).write.parquet(src)
+    w = DepartureWindows(spark, src, f"{scratch}/windows")
+    real_commit = w.batches.commit
+
+    def crash(batch_id, attempt):
+        raise RuntimeError("executor lost before the commit marker")
+
+    w.batches.commit = crash
+    with pytest.raises(Exception):
+        w.run_until_caught_up()
+    assert w.counts().count() == 0
+    w.batches.commit = real_commit
+    w.run_until_caught_up()
+    w.run_until_caught_up()
+    got = {r[1].minute: r[3] for r in w.counts().collect()}
+    assert got == {0: 2, 15: 1}
