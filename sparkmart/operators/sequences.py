@@ -15,18 +15,24 @@ from pyspark.sql import functions as F
 
 
 def consecutive_pairs(df: DataFrame, key: str, order: Column, day: Column,
-                      carry: Sequence[str]) -> DataFrame:
+                      carry: Sequence[str], collapse_copies: bool = False) -> DataFrame:
     """Rows ``(key, prev.*, cur.*)`` for every pair of consecutive rows per ``key``.
 
     ``order`` is a struct column giving a total order of the rows of a key (it must break
     every tie), ``day`` a coarse bucket consistent with it; ``carry`` the columns to return
-    for both rows of a pair, as structs ``prev`` and ``cur``.
+    for both rows of a pair, as structs ``prev`` and ``cur``. With ``collapse_copies``, rows
+    equal in ``order`` count once: such copies sit next to each other, so the pairs between
+    them are dropped instead of removing copies with a separate shuffle first.
     """
     rows = df.select(F.col(key), order.alias("__o"), day.alias("__d"),
                      F.struct(*carry).alias("__v"))
     w = Window.partitionBy(key, "__d").orderBy("__o")
-    inner = (rows.select(key, F.lag("__v").over(w).alias("prev"), F.col("__v").alias("cur"))
-             .where(F.col("prev").isNotNull()))
+    inner = rows.select(key, F.lag("__o").over(w).alias("__po"), F.col("__o"),
+                        F.lag("__v").over(w).alias("prev"), F.col("__v").alias("cur"))
+    inner = inner.where(F.col("__po").isNotNull())
+    if collapse_copies:
+        inner = inner.where(F.col("__po") != F.col("__o"))
+    inner = inner.select(key, "prev", "cur")
     ends = rows.groupBy(key, "__d").agg(
         F.min(F.struct("__o", "__v")).alias("first"), F.max(F.struct("__o", "__v")).alias("last"))
     dw = Window.partitionBy(key).orderBy("__d")

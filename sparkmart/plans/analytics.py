@@ -37,14 +37,19 @@ def nearest_station_to_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive trips of a bike where the next starts away from where the last ended."""
-    t = trips(spark, data_dir).distinct()
+    """Consecutive trips of a bike where the next starts away from where the last ended.
+
+    Identical trip rows count once; the order key holds every column, so copies are
+    adjacent and collapse inside the per-bike-day window.
+    """
+    t = trips(spark, data_dir)
     c = F.col
     order = F.struct(c("starttime"), c("stoptime").isNull().alias("n1"), c("stoptime"),
                      c("tripduration"), c("end_station_id").isNull().alias("n2"),
                      c("end_station_id"), *[c(x) for x in TRIP_COLUMNS])
     pairs = consecutive_pairs(t, "bikeid", order, F.to_date("starttime"),
-                              ["start_station_id", "end_station_id", "starttime", "stoptime"])
+                              ["start_station_id", "end_station_id", "starttime", "stoptime"],
+                              collapse_copies=True)
     moved = pairs.where(c("prev.end_station_id").isNotNull()
                         & (c("prev.end_station_id") != c("cur.start_station_id")))
     return moved.select("bikeid", c("prev.end_station_id").alias("from_station"),
