@@ -69,3 +69,17 @@ def test_role_matrix_and_tag_binding(spark):
     direct = mask_tagged(tagged, {"security_level": PRIVILEGED_ROLES}, "DEVELOPER",
                          direct={"gender": ("DEVELOPER",)})
     assert [(r[0], r[1]) for r in direct.collect()] == [(0, 1), (0, None)]
+
+
+def test_tags_survive_parquet_and_aliases(spark, scratch):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1990, 2, "x")], "birth_year bigint, gender bigint, name string")
+    tagged = tag(df, "birth_year", "security_level", "pii")
+    tagged.write.parquet(f"{scratch}/t")
+    back = spark.read.parquet(f"{scratch}/t").select("birth_year", F.col("gender"), "name")
+    masked = mask_tagged(back, {"security_level": PRIVILEGED_ROLES}, "DEVELOPER")
+    assert tuple(masked.first()) == (0, 2, "x")
+    derived = back.withColumn("birth_year", F.col("birth_year") + 0)
+    assert tuple(mask_tagged(derived, {"security_level": PRIVILEGED_ROLES}, "DEVELOPER")
+                 .first()) == (1990, 2, "x")
