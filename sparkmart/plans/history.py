@@ -99,16 +99,22 @@ def repair_station_name(spark: SparkSession, data_dir: str, station_id=None,
     """Reset one station's start station name to its most frequent value at ``ts``.
 
     The past name is joined on the station id (NULL when the station had no rows then) and
-    the change is appended as update images; other columns are untouched.
+    the change is appended as update images; other columns are untouched. Both states are
+    read only over the log rows of row ids that ever carried the station id.
     """
     table = TrackedTable.over(spark, data_dir, "trips_repair")
     log = table.log()
     if station_id is None:
         station_id = first_updated_station(log)
     commit_id = next_commit_id(log) if commit_id is None else commit_id
-    past = most_frequent(state_at(log, ts).where(F.col("start_station_id") == F.lit(station_id)),
+    # Only rows that ever carried the station id can belong to it now or at ``ts``.
+    ids = (log.where(F.col("start_station_id") == F.lit(station_id))
+           .select("_row_id").distinct())
+    rows = log.join(ids, "_row_id", "left_semi")
+    at_station = F.col("start_station_id") == F.lit(station_id)
+    past = most_frequent(state_at(rows, ts).where(at_station),
                          "start_station_id", "start_station_name", "__past_name")
-    current = state_at(log).join(past, "start_station_id", "left")
+    current = state_at(rows).where(at_station).join(past, "start_station_id", "left")
     images = update_images(current, F.col("start_station_id") == F.lit(station_id),
                            {"start_station_name": F.col("__past_name")}, commit_id, commit_ts,
                            payload=TRIP_COLUMNS, changed_only=True)
