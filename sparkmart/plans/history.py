@@ -72,6 +72,14 @@ def snapshot_trips(spark: SparkSession, data_dir: str, ts=DEFAULT_AS_OF,
     return spark.read.parquet(target)
 
 
+def station_rows(log: DataFrame, station_id) -> DataFrame:
+    """Log rows of the row ids that ever carried ``station_id``: only those rows can belong
+    to the station at any time, so per-station states need read no other rows."""
+    ids = (log.where(F.col("start_station_id") == F.lit(station_id))
+           .select("_row_id").distinct())
+    return log.join(ids, "_row_id", "left_semi")
+
+
 def rename_station(spark: SparkSession, data_dir: str, station_id=None,
                    new_name: str = "Renamed station TMP", commit_id: int | None = None,
                    commit_ts=DEFAULT_COMMIT_TS) -> DataFrame:
@@ -81,7 +89,8 @@ def rename_station(spark: SparkSession, data_dir: str, station_id=None,
     if station_id is None:
         station_id = busiest_station(log)
     commit_id = next_commit_id(log) if commit_id is None else commit_id
-    images = update_images(state_at(log), F.col("start_station_id") == F.lit(station_id),
+    at_station = F.col("start_station_id") == F.lit(station_id)
+    images = update_images(state_at(station_rows(log, station_id)), at_station,
                            {"start_station_name": F.lit(new_name)}, commit_id, commit_ts)
     return table.commit(images)
 
@@ -107,10 +116,7 @@ def repair_station_name(spark: SparkSession, data_dir: str, station_id=None,
     if station_id is None:
         station_id = first_updated_station(log)
     commit_id = next_commit_id(log) if commit_id is None else commit_id
-    # Only rows that ever carried the station id can belong to it now or at ``ts``.
-    ids = (log.where(F.col("start_station_id") == F.lit(station_id))
-           .select("_row_id").distinct())
-    rows = log.join(ids, "_row_id", "left_semi")
+    rows = station_rows(log, station_id)
     at_station = F.col("start_station_id") == F.lit(station_id)
     past = most_frequent(state_at(rows, ts).where(at_station),
                          "start_station_id", "start_station_name", "__past_name")
