@@ -25,6 +25,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Join ``docs`` with a table that has one row for each chosen ``doc_id``, under ``key``.
+
+    Both sides are shuffled whatever their size: the ids grow with the corpus, so a broadcast
+    would only suit small ones.
+    """
+    return docs.join(ids.hint("merge"), docs["doc_id"].eqNullSafe(ids[key]), how)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows holding about ``limit`` bytes of text.

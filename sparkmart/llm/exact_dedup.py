@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.common import slices, stored
+from sparkmart.llm.common import slices, stored, with_ids
 from sparkmart.llm.words import mix
 from sparkmart.session import read_table
 
@@ -159,7 +159,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
         F.count("*").alias("_rows")).withColumnRenamed("doc_id", "_kept_id"), "digest-kept")
 
     def of(ids: DataFrame) -> DataFrame:
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+        return with_ids(docs, ids, "_kept_id")
 
     again = kept.where("_rows > 1")
     once = of(kept.where("_rows = 1"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.common import slices, stored
+from sparkmart.llm.common import slices, stored, with_ids
 from sparkmart.llm.components import components
 from sparkmart.llm.words import hash_words, mix, windows
 from sparkmart.session import read_table
@@ -256,7 +256,7 @@ def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> Data
     found = similar_documents(docs, percent, width)
     kept = stored(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("_kept_id")), "ngram-kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    return with_ids(docs, kept, "_kept_id")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 90, width: int = 3) -> DataFrame:
