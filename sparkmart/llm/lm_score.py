@@ -139,7 +139,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 own = part.filter(pc.equal(part["train"], train))
                 lower = pc.ascii_lower(own["text"])
                 found = pc.value_counts(pc.ascii_split_whitespace(lower).flatten())
-                yield pa.record_batch([found.field("values"), pa.array([train] * len(found)), found.field("counts")],
+                yield pa.record_batch([found.field("values"), pa.array([train] * len(found), pa.bool_()), found.field("counts")],
                                       names=["word", "train", "n"])
 
     return docs.select("train", "text").mapInArrow(count, "word string, train boolean, n long").where(
