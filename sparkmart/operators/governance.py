@@ -27,14 +27,14 @@ def role_edges(grants: DataFrame) -> DataFrame:
             .distinct())
 
 
-def closure(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def closure(edges: DataFrame) -> DataFrame:
     """Transitive closure of (role, inherited_role) edges with the shortest depth."""
     edges = cut_lineage(edges)
     step = edges.select(F.col("role").alias("mid"), F.col("inherited_role").alias("next"))
     reach = cut_lineage(edges.withColumn("depth", F.lit(1)))
     frontier = reach
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         nxt = (frontier.join(step, frontier["inherited_role"] == step["mid"])
                .select("role", F.col("next").alias("inherited_role")).distinct())

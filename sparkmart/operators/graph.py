@@ -31,7 +31,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N)``
 
     over the nodes seen as ``src`` or ``dst``. Iteration stops when the L1 change over a
-    chunk of iterations falls below ``tol`` or after ``max_iter`` iterations. The transition
+    chunk of iterations falls below ``tol``; ranks that
+    have not settled after ``max_iter`` iterations are an error. The transition
     table stays where it is; the rank vector (one row per node, its size known from the node
     count) is broadcast to it while the count is at most ``BROADCAST_NODES``.
     """
@@ -97,6 +98,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         ranks = nxt
         if diff is not None and diff < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_iter} iterations")
     trans.unpersist()
     real_ranks = ranks.where(~F.col("z")).select("node", F.col("r").alias("rank"))
     total = real_ranks.agg(F.sum("rank")).first()[0] or 1.0

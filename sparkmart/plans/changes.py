@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +61,18 @@ class Consumer:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         facts = conform(monthly_facts(new_rows(rows.where(F.col("_commit_id") <= top))),
                         FACT_SCHEMA).withColumn("consumed_to", F.lit(int(top)))
-        append(facts, self.facts)
-        offsets = self.spark.range(1).select(F.lit(int(top)).cast("bigint").alias("offset"))
+        run = uuid.uuid4().hex
+        append(facts.withColumn("run", F.lit(run)), self.facts)
+        offsets = self.spark.range(1).select(
+            F.lit(int(top)).cast("bigint").alias("offset"), F.lit(run).alias("run"))
         append(offsets, self.offsets)
-        return (self.spark.read.parquet(self.facts)
-                .where(F.col("consumed_to") == F.lit(int(top))).select(*FACT_SCHEMA.names))
+        return self.recorded().where(F.col("run") == run).select(*FACT_SCHEMA.names)
+
+    def recorded(self) -> DataFrame:
+        """Facts of the runs whose offset was recorded. A run that failed before that left rows
+        which do not count, as the next run consumes the same changes again."""
+        runs = self.spark.read.parquet(self.offsets).select("run")
+        return self.spark.read.parquet(self.facts).join(runs, "run", "left_semi")
 
 
 def consume_monthly_facts(spark: SparkSession, data_dir: str, offset: int = 0) -> DataFrame:

@@ -34,33 +34,37 @@ def _table_sources(spark: SparkSession, data_dir: str) -> dict[str, Callable[[],
     """Shared object names mapped to the tables of the data folder that hold them."""
     from sparkmart.plans.documents import nested_trip_documents
     from sparkmart.plans.common import trips
+    from sparkmart.operators.history import state_at
+    from sparkmart.sources.json_docs import valid_documents
 
     return {
         "TRIPS": lambda: trips(spark, data_dir),
-        "TRIPS_TRACKED": lambda: read_table(spark, data_dir, "trip_changes"),
-        "PERSON_DOCS": lambda: read_table(spark, data_dir, "person_json"),
+        "TRIPS_TRACKED": lambda: state_at(read_table(spark, data_dir, "trip_changes")),
+        "PERSON_DOCS": lambda: valid_documents(read_table(spark, data_dir, "person_json")).drop("raw"),
         "STATION_DAY_DOCS": lambda: nested_trip_documents(trips(spark, data_dir)),
     }
 
 
 def publish(shares: DataFrame, sources: Mapping[str, Callable[[], DataFrame]],
             target: str) -> DataFrame:
-    """Export each shared table once to ``<target>/<share>/<catalog>.<schema>.<table>`` and
-    report the rows written. Names without a source are reported with ``exported`` false.
+    """Export each shared table once to ``<target>/<catalog>.<schema>.<table>`` and report the
+    rows written for every share that exposes it. Names without a source are reported with ``exported`` false.
 
     The list of shared tables is metadata (a handful of names), so it is read on the driver;
     every table itself is written by executors.
     """
     spark = shares.sparkSession
-    out = []
+    out, done = [], {}
     for r in shares.orderBy("share_name", "table_catalog", "table_schema", "table_name",
                             "via").collect():
         make = sources.get(r["table_name"])
-        path = f"{target}/{r['share_name']}/{r['table_catalog']}.{r['table_schema']}.{r['table_name']}"
+        path = f"{target}/{r['table_catalog']}.{r['table_schema']}.{r['table_name']}"
         rows = None
         if make is not None:
-            make().write.mode("errorifexists").parquet(path)
-            rows = spark.read.parquet(path).count()
+            if path not in done:
+                make().write.mode("errorifexists").parquet(path)
+                done[path] = spark.read.parquet(path).count()
+            rows = done[path]
         out.append((r["share_name"], r["table_catalog"], r["table_schema"], r["table_name"],
                     r["via"], make is not None, path if make is not None else None, rows))
     schema = ("share_name string, table_catalog string, table_schema string, "
@@ -71,7 +75,7 @@ def publish(shares: DataFrame, sources: Mapping[str, Callable[[], DataFrame]],
 def publish_share_extract(spark: SparkSession, data_dir: str,
                           target: str | None = None) -> DataFrame:
     """Export every table granted to a share (directly or through a database role) to files,
-    one folder per share, and report row counts for the consumer."""
+    one folder per table, and report row counts for each share's consumer."""
     target = target or run_dir(spark, "share_extract")
     shares = (G.share_tables(_grants(spark, data_dir))
               .groupBy("share_name", "table_catalog", "table_schema", "table_name")

@@ -11,7 +11,7 @@ from sparkmart.plans.trips import unload_window
 from sparkmart.schemas import TRIPS_SCHEMA
 from sparkmart.session import read_table, run_dir
 from sparkmart.sources import json_docs, parquet, staged_csv
-from sparkmart.sources.tables import read_saved, save
+from sparkmart.sources.tables import latest_version, read_saved, save
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +158,9 @@ def person_current(spark: SparkSession, data_dir: str, target: str | None = None
     docs = json_docs.valid_documents(_persons(spark, data_dir))
     rows = (person_columns(docs, ["load_id", "loaded_at"])
             .where(F.col("id").isNotNull()).select(*PERSON_CURRENT_COLUMNS))
-    merged = merge_latest(None, rows, "id", ["loaded_at", "load_id"])
-    merged.select(*PERSON_CURRENT_COLUMNS).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    stored = read_saved(spark, target) if latest_version(spark, target) else None
+    merged = merge_latest(stored, rows, "id", ["loaded_at", "load_id"])
+    return spark.read.parquet(save(merged.select(*PERSON_CURRENT_COLUMNS), target))
 
 
 # Expected-result SQL (DuckDB) for the jobs whose result is a plain projection of the tables.

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkmart.functions import (PRIVILEGED_ROLES, closed_range, haversine_km, in_range,
+from sparkmart.functions import (PRIVILEGED_ROLES, closed_range, haversine_km,
                                  is_weekend, mask, mask_tagged, register_functions, rider_age,
                                  tag, trunc_ntz)
 from sparkmart.functions.stats import mean_half_up
 from sparkmart.plans.common import busiest_station, trips
-from sparkmart.schemas import TRIP_COLUMNS
+from sparkmart.schemas import TRIP_COLUMNS, TRIPS_SCHEMA
 from sparkmart.session import cut_lineage, read_table, run_dir
 
 # The network's city as the weather and places tables write it.
@@ -198,46 +197,14 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str,
                     F.col("q")[2].cast("bigint").alias("p99"))
 
 
-# Most days whose exact recount is filtered by listed time ranges rather than a semi-join.
-MAX_LISTED_DAYS = 10_000
-
-
-def _day_ranges(days: list) -> list[tuple]:
-    """Consecutive calendar days merged into half-open [first, last + 1 day) ranges."""
-    out = []
-    for d in sorted(days):
-        if out and out[-1][1] == d:
-            out[-1][1] = d + dt.timedelta(days=1)
-        else:
-            out.append([d, d + dt.timedelta(days=1)])
-    return [tuple(r) for r in out]
-
+def distinct_bikes_approx(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Trips per day and the distinct bikes ridden, estimated with a HyperLogLog sketch.
 
-def distinct_bikes_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                          exact_below: int = 500) -> DataFrame:
-    """Trips per day and the distinct bikes ridden, estimated with HyperLogLog++.
-
-    The sketch is built map-side in a fixed-size buffer per day. On small days a single
-    register collision is already a large relative error, so days estimated below
-    ``exact_below`` bikes are recounted exactly. Those days are listed (one row per calendar
-    day, so the list is bounded by the calendar) and turned into start-time ranges that reach
-    the Parquet scan, so the recount reads only their row groups.
+    The sketch is built map-side in a buffer of ``2 ** lg_k`` registers for each day.
     """
-    t = trips(spark, data_dir).select(F.to_date("starttime").alias("day"), "starttime", "bikeid")
-    est = cut_lineage(t.groupBy("day").agg(F.count(F.lit(1)).alias("trips"),
-                                           F.approx_count_distinct("bikeid", rsd).alias("approx")))
-    small = est.where(F.col("approx") < exact_below).select("day")
-    days = [r[0] for r in small.limit(MAX_LISTED_DAYS + 1).collect() if r[0] is not None]
-    if len(days) <= MAX_LISTED_DAYS:
-        cond = F.lit(False)
-        for lo, hi in _day_ranges(days):
-            cond = cond | in_range("starttime", lo, hi)
-        few = t.where(cond)
-    else:
-        few = t.join(small, "day", "left_semi")
-    exact = few.groupBy("day").agg(F.count_distinct("bikeid").alias("exact"))
-    return (est.join(exact, "day", "left")
-            .select("day", "trips", F.coalesce("exact", "approx").alias("bikes")))
+    return (trips(spark, data_dir).groupBy(F.to_date("starttime").alias("day"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("bikeid", F.lit(lg_k))).alias("bikes")))
 
 
 def bike_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,7 +328,7 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     every check is a count weighted by the copies of each distinct row.
     """
     distinct = trips(spark, data_dir).groupBy(*TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    aggs = [F.sum("n").alias("total_rows"), F.sum(F.col("n") - 1).alias("duplicate_row")]
+    aggs = [F.sum("n").alias("total_rows"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_row")]
     names = ["duplicate_row"]
     for name, cond in quality_rules():
         aggs.append(F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).alias(name))
@@ -398,12 +365,19 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str,
     tagged = split_invalid(trips(spark, data_dir)).withColumn(
         "valid", F.size("reasons") == 0)
     tagged.write.mode("errorifexists").partitionBy("valid").parquet(target)
-    return spark.read.parquet(f"{target}/valid=true").select(*TRIP_COLUMNS)
+    return _tagged_trips(spark, target).where("valid").select(*TRIP_COLUMNS)
+
+
+def _tagged_trips(spark: SparkSession, target: str) -> DataFrame:
+    """Both partitions; the declared layout holds where one or both have no rows."""
+    schema = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType())),
+                           T.StructField("valid", T.BooleanType())])
+    return spark.read.schema(schema).parquet(target)
 
 
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """The quarantined rows written by ``quarantine_invalid_trips``."""
-    return spark.read.parquet(f"{target}/valid=false")
+    return _tagged_trips(spark, target).where("not valid").drop("valid")
 
 
 def observed_weather(weather: DataFrame, city: str = NETWORK_CITY) -> DataFrame:

@@ -20,11 +20,13 @@ def parse_documents(df: DataFrame, text_col: str = "raw") -> DataFrame:
 
     The text is parsed wrapped in ``[`` and ``]``: a single value then parses to an array of
     one element, while trailing text or a second value makes the wrapped text invalid (a bare
-    parse would stop after the first value). Keys keep their case, JSON nulls stay, and a key
+    parse would stop after the first value). It must also parse as the value of a key, which a
+    stray ``]`` would end. Keys keep their case, JSON nulls stay, and a key
     repeated inside any object rejects the text.
     """
     raw = F.col(text_col)
     wrapped = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    single = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}"))).isNotNull()
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     reason = (F.when(wrapped.isNull() & F.try_parse_json(raw).isNotNull(),
                      F.lit("text after the JSON value"))
@@ -33,8 +35,9 @@ def parse_documents(df: DataFrame, text_col: str = "raw") -> DataFrame:
               .when(wrapped.isNull(), F.lit("malformed JSON"))
               .when(F.size(items) == 0, F.lit("empty text"))
               .when(F.size(items) > 1, F.lit("more than one JSON value"))
+              .when(~single, F.lit("text after the JSON value"))
               .when(~raw.rlike(OBJECT_START), F.lit("not a JSON object")))
-    value = F.when(F.size(items) == 1, F.get(items, 0))
+    value = F.when((F.size(items) == 1) & single, F.get(items, 0))
     return df.withColumns({"value": value, "reason": reason})
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 # Zone-less timestamps as staged: date, time and up to three fraction digits.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
@@ -48,7 +49,7 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
     elif isinstance(dtype, T.DoubleType):
-        value = F.when(text == F.trim(text), text.try_cast(dtype))
+        value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))
     elif isinstance(dtype, T.TimestampNTZType):
         value = F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast(dtype))
     else:
@@ -130,7 +131,7 @@ def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_targ
         writer.parquet(target)
     finally:
         parsed.unpersist()
-    return spark.read.parquet(target).select(*schema.names), stored
+    return spark.read.schema(schema).parquet(target), stored
 
 
 def staged_file_listing(lines: DataFrame, file_col: str = "file_path",

@@ -27,16 +27,6 @@ from sparkmart.session import path_exists
 from sparkmart.sources.tables import conform
 from sparkmart.streaming.sinks import BatchTables, read_stream, run_to_completion, utc_now
 
-LOG_SCHEMA = schema_of("max_loaded_month timestamp_ntz, inserted_date timestamp_ntz")
-LEDGER_SCHEMA = schema_of(
-    "step string, scheduled_time timestamp_ntz, last_commit_id bigint, rows_in bigint")
-RESET_SCHEMA = schema_of("reset_after_batch bigint, reset_at timestamp_ntz")
-SEEN_SCHEMA = schema_of("_row_id bigint, _action string, batch_id bigint, attempt string, "
-                        "_commit_id bigint")
-ONE_MINUTE = {"processingTime": "1 minute"}
-# Most commit ids listed on the driver to prune the key table of a batch.
-MAX_LISTED_COMMITS = 10_000
-
 
 class MonthlyFactRefresh:
     """The fact refresh pipeline rooted at ``root`` over the change log at ``sources``.
@@ -79,17 +69,12 @@ class MonthlyFactRefresh:
     def _prior_keys(self, counted: DataFrame, batch_id: int) -> DataFrame:
         """Keys counted by earlier batches for the commits present in this batch.
 
-        The key table is partitioned by commit id. A batch normally holds a few commits, so
-        their ids are listed and the scan is pruned to those partitions; past
-        ``MAX_LISTED_COMMITS`` a semi-join on the commit ids does the same work.
+        The key table is partitioned by commit id, so the semi-join reads only the partitions of
+        the batch's commits.
         """
         seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen)
         commits = counted.select("_commit_id").distinct()
-        ids = [r[0] for r in commits.limit(MAX_LISTED_COMMITS + 1).collect()]
-        if len(ids) <= MAX_LISTED_COMMITS:
-            seen = seen.where(F.col("_commit_id").isin(ids))
-        else:
-            seen = seen.join(commits, "_commit_id", "left_semi")
+        seen = seen.join(commits, "_commit_id", "left_semi")
         applied = self.batches.committed().where(F.col("batch_id") < batch_id)
         return (seen.where(F.col("batch_id") < batch_id)
                 .join(applied, ["batch_id", "attempt"], "left_semi").select(*CHANGE_KEY))
@@ -133,7 +118,7 @@ class MonthlyFactRefresh:
                                             .alias("max_loaded_month"),
                                             ntz(logged).alias("inserted_date"))
                 self.batches.write(row, self.load_log, batch_id, attempt)
-                ledger.append(("log", logged, last_commit, int(seen["n"])))
+                ledger.append(("log", logged, last_commit, int(stats["n"])))
             rows = spark.createDataFrame(
                 [(s, t, c, n) for s, t, c, n in ledger],
                 "step string, scheduled_time string, last_commit_id bigint, rows_in bigint")

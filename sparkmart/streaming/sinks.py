@@ -62,8 +62,8 @@ class BatchTables:
         return rows.groupBy("batch_id").agg(first["attempt"].alias("attempt"))
 
     def is_committed(self, batch_id: int) -> bool:
-        part = f"{self.commits}/batch_id={batch_id}"
-        return path_exists(self.spark, part)
+        """Whether a marker row was written; a failed write may leave only its folder."""
+        return not self.committed().where(F.col("batch_id") == batch_id).isEmpty()
 
     def read(self, table: str, schema: T.StructType, after_batch: int | None = None) -> DataFrame:
         """Committed rows of ``table`` with ``batch_id`` (empty if none was written)."""
