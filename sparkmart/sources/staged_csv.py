@@ -131,7 +131,7 @@ def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_targ
         writer.parquet(target)
     finally:
         parsed.unpersist()
-    return spark.read.schema(schema).parquet(target), stored
+    return spark.read.schema(schema).parquet(target).select(*schema.names), stored
 
 
 def staged_file_listing(lines: DataFrame, file_col: str = "file_path",
