@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ FILES = "path string, task int, part int, tokens long, documents long"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across a space or line end."""
+    """Encodes texts with a tokenizer that lower-cases them and never joins words across a space
+    or line end."""
 
     def __init__(self, text: str) -> None:
         from tokenizers import Tokenizer
@@ -45,6 +47,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(text)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.known: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
@@ -57,11 +60,15 @@ class WordEncoder:
         unique = words.dictionary.to_pylist()
         new = [w for w in unique if w not in self.known]
         if new:
-            made = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            of = np.array([-1 if w is None else w for w in made.word_ids], np.int64)
-            count = np.bincount(of, minlength=len(new)) if len(of) else np.zeros(len(new), np.int64)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, np.array(made.ids, np.int32)])
+            # letters alone are one piece, which needs neither splitting nor offsets
+            plain = [w for w in new if w.isascii() and w.isalpha()]
+            rest = [w for w in new if not (w.isascii() and w.isalpha())]
+            ids = [[t.id for t in self.model.tokenize(w.lower())] for w in plain]
+            made = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
+            of = np.array(made.word_ids, np.int64)
+            count = np.concatenate([np.array([len(i) for i in ids], np.int64), np.bincount(of, minlength=len(rest))])
+            self.known.update(zip(plain + rest, range(len(self.known), len(self.known) + len(new))))
+            self.ids = np.concatenate([self.ids, np.array([*chain.from_iterable(ids), *made.ids], np.int32)])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(count)])
         place = np.array([self.known[w] for w in unique], np.int64)[words.indices.to_numpy()]
         count = self.starts[place + 1] - self.starts[place]
