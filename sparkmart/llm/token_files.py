@@ -33,7 +33,7 @@ from sparkmart.session import read_table, run_dir
 WIDTH = 2048
 FILE_TOKENS = 4 << 20
 BATCH_ROWS = 256
-HELD_WORDS = 300_000
+HELD_WORDS = 1_000_000
 FILES = "path string, task int, part int, tokens long, documents long"
 
 
@@ -151,7 +151,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, widt
                                     pa.array([len(lengths)])],
                                    names=["path", "task", "part", "tokens", "documents"])
 
-        for rows in slices(batches):
+        for rows in slices(batches, limit=8 << 20):
             ids, lengths = coder.encode(rows["text"])
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             held.append((ids.astype(np.uint16 if small else np.uint32), rows["doc_id"], lengths + 1))
