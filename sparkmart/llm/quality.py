@@ -165,7 +165,9 @@ def fit(counted: DataFrame, share: float = SHARE, steps: int = STEPS,
     model = stored(middle.withColumn("precision", F.array(*map(F.lit, unit))), "quality-centres")
     for _ in range(steps):
         placed = vectors.join(model, "cell").select("cell", "x", distance().alias("d"))
-        cut = placed.groupBy("cell").agg(F.percentile_approx("d", share, 1000).alias("cut"))
+        # one row for each cell, stored so that Spark knows its size and need not deal rows by cell
+        cut = stored(placed.groupBy("cell").agg(F.percentile_approx("d", share, 1000).alias("cut")),
+                     "quality-cuts")
         model = estimate(placed.join(cut, "cell").where("d <= cut"))
     return stored(cells.join(model, "cell").drop("cell"), "quality-model")
 
