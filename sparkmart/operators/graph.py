@@ -1,10 +1,10 @@
 """PageRank over a weighted directed graph, by power iteration with DataFrame joins.
 
-The transition table holds each edge's share ``w(u,v)/W(u)``. Mass of nodes without out-edges
-(dangling) is carried by one extra node that links back to every node with weight ``1/N``, so
-an iteration is one join and one grouped sum with no collected scalars, and several iterations
-can be chained in one plan. Every few iterations the ranks are checkpointed to the shared
-folder, which cuts the lineage and gives the convergence test a stable input.
+Nodes without out-edges hand their rank to all nodes alike, as the teleport does. That only
+scales the ranks: they are proportional to the fixed point of ``x(v) = 1/N + d * sum_u x(u) p(u,v)``
+without such hand-outs. The iteration therefore follows real edges only, and the result is
+scaled to sum to 1. Several iterations run in one plan; the ranks are then checkpointed to the
+shared folder, which cuts the lineage and gives the convergence test a stable input.
 """
 
 from __future__ import annotations
@@ -31,76 +31,44 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ``r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N)``
 
     over the nodes seen as ``src`` or ``dst``. Iteration stops when the L1 change over a
-    chunk of iterations falls below ``tol``; ranks that
-    have not settled after ``max_iter`` iterations are an error. The transition
-    table stays where it is; the rank vector (one row per node, its size known from the node
-    count) is broadcast to it while the count is at most ``BROADCAST_NODES``.
+    chunk of iterations falls below ``tol``; ranks that have not settled after ``max_iter``
+    iterations are an error. The transition table stays where it is; the rank vector (one row
+    per node, its size known from the node count) is broadcast to it while the count is at
+    most ``broadcast_nodes``.
     """
-    e = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"),
-                      F.col(weight).cast("double").alias("w"))
-         .groupBy("u", "v").agg(F.sum("w").alias("w")))
-    e = cut_lineage(e)
-    nodes = cut_lineage(e.select(F.col("u").alias("node")).union(
-        e.select(F.col("v").alias("node"))).distinct())
+    e = cut_lineage(edges.select(F.col(src).cast("bigint").alias("u"), F.col(dst).cast("bigint").alias("v"),
+                                 F.col(weight).cast("double").alias("w"))
+                    .groupBy("u", "v").agg(F.sum("w").alias("w")))
+    nodes = cut_lineage(e.select(F.explode(F.array("u", "v")).alias("node")).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    out_w = e.groupBy("u").agg(F.sum("w").alias("total_w"))
-    real = (e.join(out_w, "u").select(
-        F.col("u").alias("s"), F.lit(False).alias("sz"), F.col("v").alias("t"),
-        F.lit(False).alias("tz"), (F.col("w") / F.col("total_w")).alias("p")))
-    dangling = nodes.join(out_w.withColumnRenamed("u", "node"), "node", "left_anti")
-    to_z = dangling.select(F.col("node").alias("s"), F.lit(False).alias("sz"),
-                           F.lit(0).cast("bigint").alias("t"), F.lit(True).alias("tz"),
-                           F.lit(1.0).alias("p"))
-    from_z = nodes.select(F.lit(0).cast("bigint").alias("s"), F.lit(True).alias("sz"),
-                          F.col("node").alias("t"), F.lit(False).alias("tz"),
-                          F.lit(1.0 / n).alias("p"))
-    keep = nodes.select(F.col("node").alias("s"), F.lit(False).alias("sz"),
-                        F.col("node").alias("t"), F.lit(False).alias("tz"),
-                        F.lit(0.0).alias("p"))
-    keep_z = e.sparkSession.range(1).select(
-        F.lit(0).cast("bigint").alias("s"), F.lit(True).alias("sz"),
-        F.lit(0).cast("bigint").alias("t"), F.lit(True).alias("tz"), F.lit(0.0).alias("p"))
-    trans = cut_lineage(real.unionByName(to_z).unionByName(from_z).unionByName(keep)
-                        .unionByName(keep_z).withColumn("s", F.col("s").cast("bigint"))
-                        .withColumn("t", F.col("t").cast("bigint")))
-    parts = max(1, -(-trans.count() // ROWS_PER_PARTITION))
-    trans = trans.repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
+    total = e.groupBy("u").agg(F.sum("w").alias("total_w"))
+    links = e.join(total, "u").select("u", "v", (F.col("w") / F.col("total_w")).alias("p"))
+    # an empty link to itself keeps a node that no edge reaches
+    links = cut_lineage(links.union(nodes.select(F.col("node"), F.col("node"), F.lit(0.0))))
+    parts = max(1, -(-links.count() // ROWS_PER_PARTITION))
+    links = links.repartition(parts, "u").persist(StorageLevel.MEMORY_AND_DISK)
 
-    start_z = dangling.count() / n
-    ranks = nodes.select(F.col("node").cast("bigint").alias("node"), F.lit(False).alias("z"),
-                         F.lit(1.0 / n).alias("r")).unionByName(
-        e.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("node"),
-                                       F.lit(True).alias("z"), F.lit(start_z).alias("r")))
-    ranks = cut_lineage(ranks)
-    teleport = (1.0 - damping) / n
-
-    small = n <= broadcast_nodes
-
-    def step(r: DataFrame) -> DataFrame:
-        side = F.broadcast(r) if small else r
-        s = (trans.join(side, (side["node"] == trans["s"]) & (side["z"] == trans["sz"]))
-             .groupBy(F.col("t").alias("node"), F.col("tz").alias("z"))
-             .agg(F.sum(F.col("r") * F.col("p")).alias("S")))
-        return s.select("node", "z", F.when(F.col("z"), F.col("S"))
-                        .otherwise(F.lit(teleport) + F.lit(damping) * F.col("S")).alias("r"))
+    def step(ranks: DataFrame) -> DataFrame:
+        side = F.broadcast(ranks) if n <= broadcast_nodes else ranks
+        return (links.join(side, side["node"] == links["u"]).groupBy(F.col("v").alias("node"))
+                .agg((F.lit(1.0 / n) + damping * F.sum(F.col("x") * F.col("p"))).alias("x")))
 
+    ranks = nodes.select("node", F.lit(1.0 / n / (1.0 - damping) if damping < 1 else 1.0 / n).alias("x"))
     done = 0
     while done < max_iter:
-        nxt = ranks
+        new = ranks
         for _ in range(min(chunk, max_iter - done)):
-            nxt = step(nxt)
-        nxt = cut_lineage(nxt)
+            new = step(new)
+        new = cut_lineage(new)
         done += chunk
-        diff = (nxt.alias("a").join(ranks.alias("b"), ["node", "z"])
-                .where(~F.col("z")).agg(F.sum(F.abs(F.col("a.r") - F.col("b.r")))).first()[0])
-        ranks = nxt
-        if diff is not None and diff < tol:
+        change, size = (new.join(ranks.withColumnRenamed("x", "old"), "node")
+                        .agg(F.sum(F.abs(F.col("x") - F.col("old"))), F.sum("x")).first())
+        ranks = new
+        if change < tol * size:
             break
     else:
         raise RuntimeError(f"ranks did not settle within {max_iter} iterations")
-    trans.unpersist()
-    real_ranks = ranks.where(~F.col("z")).select("node", F.col("r").alias("rank"))
-    total = real_ranks.agg(F.sum("rank")).first()[0] or 1.0
-    return real_ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
+    links.unpersist()
+    return ranks.select("node", (F.col("x") / F.lit(size)).alias("rank"))

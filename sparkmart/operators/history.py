@@ -36,6 +36,13 @@ def state_at(log: DataFrame, ts=None, payload: Sequence[str] = TRIP_COLUMNS) ->
             .select("_row_id", *[F.col(f"w.{c}").alias(c) for c in payload]))
 
 
+def last_changes(log: DataFrame, payload: Sequence[str] = CHANGE_COLUMNS) -> DataFrame:
+    """The last change of each ``_row_id``, deletions included, in the order of ``state_at``."""
+    order = F.col("_commit_id") * 2 + (F.col("_action") == "INSERT").cast("bigint")
+    last = log.groupBy(F.col("_row_id").alias("__row")).agg(F.max_by(F.struct(*payload), order).alias("w"))
+    return last.select("w.*")
+
+
 def next_commit_id(log: DataFrame) -> int:
     """One more than the greatest commit id in the log (1 for an empty log)."""
     top = log.agg(F.max("_commit_id")).first()[0]

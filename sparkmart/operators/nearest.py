@@ -1,50 +1,75 @@
-"""Exact nearest neighbour between two point sets, by grid cells at growing sizes.
-
-Both sides are keyed by a latitude/longitude grid cell; each query point is joined with the
-points in its own and the eight neighbouring cells (an equi-join on the cell), and its best
-candidate is accepted when it is closer than any point outside that 3 x 3 block can be. Points
-not settled this way move to a grid four times coarser. What is left after the coarsest block
-(no point within thousands of km, or close to a pole) is settled exactly against a fixed grid
-of 648 cells: each query takes a lower bound on its distance to every non-empty cell's
-bounding box, and compares itself only with the points of cells that can still beat the best
-cell's nearest point. No step pairs every point with every other.
+"""Nearest neighbours and neighbours within a radius, between two sets of places on the globe.
+
+Points are keyed by latitude/longitude grid cells, so that no step pairs every point with every
+other. The nearest-neighbour search goes from coarse to fine cells: at each level a query keeps
+only the cells that can hold a point closer than the closest one known so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.geo import EARTH_RADIUS_KM, haversine_km
 from sparkmart.session import cut_lineage
 
-# Cell sizes in degrees of the neighbourhood search, finest first.
-CELL_SIZES = (0.01, 0.04, 0.16, 0.64, 2.56, 10.24, 40.96)
-# Cell size of the fixed grid that settles the rest: 18 x 36 = 648 cells cover the globe.
-FAR_CELL = 10.24
-FAR_LAT_CELLS = range(-9, 9)
-FAR_LON_CELLS = range(-18, 18)
-
-
-def _cells(lat, lon, size: float):
-    return F.floor(lat / F.lit(size)).cast("bigint"), F.floor(lon / F.lit(size)).cast("bigint")
-
-
-def _outside_bound(lat, lon, size: float):
-    """Least distance (km) from (lat, lon) to any point outside its 3 x 3 block of cells."""
-    ci = F.floor(lat / F.lit(size))
-    cj = F.floor(lon / F.lit(size))
-    lo_lat, hi_lat = (ci - 1) * size, (ci + 2) * size
-    lo_lon, hi_lon = (cj - 1) * size, (cj + 2) * size
-    m_lat = F.least(lat - lo_lat, hi_lat - lat)
-    # A point across the antimeridian is never farther in longitude than 180 - |lon|.
-    m_lon = F.least(lon - lo_lon, hi_lon - lon, F.lit(180.0) - F.abs(lon))
-    by_lat = F.radians(m_lat) * F.lit(EARTH_RADIUS_KM)
-    cos_min = F.greatest(F.lit(0.0), F.least(F.cos(F.radians(F.greatest(F.lit(-90.0), lo_lat))),
-                                             F.cos(F.radians(F.least(F.lit(90.0), hi_lat)))))
-    h = F.cos(F.radians(lat)) * cos_min * F.pow(F.sin(F.radians(F.least(m_lon, F.lit(180.0))) / 2), 2)
-    by_lon = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-    return F.least(by_lat, by_lon)
+#: Finest cell in degrees; each coarser level has cells four times as wide.
+FINEST = 0.01
+#: Number of levels. Cells of the coarsest, 10.24 degrees wide, number 700 at most.
+LEVELS = 6
+
+
+def _cell(degrees: Column, level: int) -> Column:
+    """Index of the cell of ``level`` (0 is the finest) that holds a coordinate."""
+    return F.shiftright(F.floor(degrees / F.lit(FINEST)).cast("bigint"), 2 * level)
+
+
+def _least_distance(box: str) -> Column:
+    """A distance in km that no point of the bounding box in column ``box`` is nearer than."""
+    lat, lon = F.col("qlat"), F.col("qlon")
+    south, north, west, east = (F.col(f"{box}.{c}") for c in ("south", "north", "west", "east"))
+    off_lat = F.greatest(F.lit(0.0), south - lat, lat - north)
+    to_west, to_east = F.abs(lon - west), F.abs(lon - east)
+    off_lon = F.when((lon >= west) & (lon <= east), F.lit(0.0)).otherwise(
+        F.greatest(F.lit(0.0), F.least(to_west, to_east, F.lit(360.0) - to_west, F.lit(360.0) - to_east)))
+    narrow = F.least(F.cos(F.radians(south)), F.cos(F.radians(north)))
+    h = F.pow(F.sin(F.radians(off_lat) / 2), 2) + F.cos(F.radians(lat)) * F.greatest(
+        F.lit(0.0), narrow) * F.pow(F.sin(F.radians(off_lon) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
+def _boxes(points: DataFrame, level: int) -> DataFrame:
+    """The cells of a level that hold points: their bounding box and one of their points."""
+    return points.groupBy(_cell(F.col("plat"), level).alias("i"), _cell(F.col("plon"), level).alias("j")).agg(
+        F.struct(F.min("plat").alias("south"), F.max("plat").alias("north"),
+                 F.min("plon").alias("west"), F.max("plon").alias("east"),
+                 F.min(F.struct("plat", "plon")).alias("one")).alias("box"))
+
+
+def _promising(met: DataFrame) -> DataFrame:
+    """The cells that can still hold a query's nearest point, from its cells with ``box``."""
+    known = F.min(haversine_km("qlat", "qlon", "box.one.plat", "box.one.plon")).over(
+        Window.partitionBy("qid", "qlat", "qlon"))
+    # the margin covers rounding of equal distances
+    return met.withColumn("known", known).where(_least_distance("box") <= F.col("known") + 1e-6).select(
+        "qid", "qlat", "qlon", "i", "j")
+
+
+def cells_to_search(q: DataFrame, p: DataFrame) -> DataFrame:
+    """The finest cells ``(i, j)`` that may hold the nearest of ``p`` (pid, plat, plon) to each
+    of ``q`` (qid, qlat, qlon)."""
+    top = _boxes(p, LEVELS - 1)
+    cells = F.array(*[F.struct(*[F.lit(int(r[c])).cast("bigint").alias(c) for c in "ij"])
+                      for r in top.select("i", "j").collect()]).cast("array<struct<i:bigint,j:bigint>>")
+    found = _promising(q.select("*", F.inline(cells)).join(top, ["i", "j"]))
+    for level in reversed(range(LEVELS - 1)):
+        inner = _boxes(p, level).select(F.col("i").alias("ci"), F.col("j").alias("cj"), "box",
+                                        F.shiftright("i", 2).alias("i"), F.shiftright("j", 2).alias("j"))
+        found = _promising(found.join(inner, ["i", "j"]).select(
+            "qid", "qlat", "qlon", F.col("ci").alias("i"), F.col("cj").alias("j"), "box"))
+    return found
 
 
 def nearest(queries: DataFrame, points: DataFrame, qid: str = "qid", pid: str = "pid",
@@ -52,81 +77,41 @@ def nearest(queries: DataFrame, points: DataFrame, qid: str = "qid", pid: str =
     """For each query row, the nearest point by haversine distance; ties to the least id.
 
     ``queries`` has (qid, lat, lon), ``points`` (pid, lat, lon). Returns (qid, pid,
-    distance_km); a query gets no row only when ``points`` is empty.
+    distance_km). Queries without a position get no row, and none does if no point has one.
+    """
+    q = queries.select(F.col(qid).alias("qid"), F.col(lat).cast("double").alias("qlat"),
+                       F.col(lon).cast("double").alias("qlon")).where("qlat is not null and qlon is not null")
+    p = cut_lineage(points.select(F.col(pid).alias("pid"), F.col(lat).cast("double").alias("plat"),
+                                  F.col(lon).cast("double").alias("plon"))
+                    .where("plat is not null and plon is not null"))
+    keyed = p.select("*", _cell(F.col("plat"), 0).alias("i"), _cell(F.col("plon"), 0).alias("j"))
+    best = F.min(F.struct(haversine_km("qlat", "qlon", "plat", "plon").alias("d"), "pid"))
+    return cells_to_search(q, p).join(keyed, ["i", "j"]).groupBy("qid", "qlat", "qlon").agg(best.alias("b")).select(
+        "qid", F.col("b.pid").alias("pid"), F.col("b.d").alias("distance_km"))
+
+
+def within(queries: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """Pairs ``(qid, pid)`` at most ``radius_km`` apart, from (qid, lat, lon) and (pid, lat, lon).
+
+    Each query looks up the cells that its circle touches. Cells are as high as the radius and
+    divide the parallels evenly, so circles across the 180th meridian wrap around.
     """
-    q = queries.select(F.col(qid).alias("qid"), F.col(lat).alias("qlat"),
-                       F.col(lon).alias("qlon"))
-    p = cut_lineage(points.select(F.col(pid).alias("pid"), F.col(lat).alias("plat"),
-                                  F.col(lon).alias("plon"))
-                    .where(F.col("plat").isNotNull() & F.col("plon").isNotNull()))
-    pending = cut_lineage(q)
-    settled = []
-    for size in CELL_SIZES:
-        pi, pj = _cells(F.col("plat"), F.col("plon"), size)
-        pc = p.select("pid", "plat", "plon", pi.alias("ci"), pj.alias("cj"))
-        qi, qj = _cells(F.col("qlat"), F.col("qlon"), size)
-        offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"))
-                            for a in (-1, 0, 1) for b in (-1, 0, 1)])
-        qc = (pending.select("*", F.explode(offsets).alias("o"))
-              .select("qid", "qlat", "qlon", (qi + F.col("o.a")).alias("ci"),
-                      (qj + F.col("o.b")).alias("cj")))
-        cand = qc.join(pc, ["ci", "cj"]).select(
-            "qid", "qlat", "qlon", "pid",
-            haversine_km("qlat", "qlon", "plat", "plon").alias("d"))
-        best = (cand.groupBy("qid", "qlat", "qlon")
-                .agg(F.min(F.struct("d", "pid")).alias("b")))
-        best = cut_lineage(best.withColumn("bound", _outside_bound(F.col("qlat"), F.col("qlon"),
-                                                                   size)))
-        ok = best.where(F.col("b.d") < F.col("bound"))
-        settled.append(ok.select("qid", F.col("b.pid").alias("pid"),
-                                 F.col("b.d").alias("distance_km")))
-        pending = cut_lineage(pending.join(ok.select("qid"), "qid", "left_anti"))
-        if pending.isEmpty():
-            break
-    else:
-        settled.append(_settle_far(pending, p))
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def _box_bound(qlat, qlon):
-    """Least distance (km) from (qlat, qlon) to any point of a cell's bounding box."""
-    c = F.col
-    dlat = F.greatest(F.lit(0.0), c("lat_lo") - qlat, qlat - c("lat_hi"))
-    by_lat = F.radians(dlat) * F.lit(EARTH_RADIUS_KM)
-    inside = (qlon >= c("lon_lo")) & (qlon <= c("lon_hi"))
-    gap = F.least(F.abs(qlon - c("lon_lo")), F.abs(qlon - c("lon_hi")))
-    gap = F.when(inside, F.lit(0.0)).otherwise(F.least(gap, F.lit(360.0) - gap))
-    cos_min = F.greatest(F.lit(0.0), F.least(F.cos(F.radians(c("lat_lo"))),
-                                             F.cos(F.radians(c("lat_hi")))))
-    h = F.cos(F.radians(qlat)) * cos_min * F.pow(F.sin(F.radians(F.least(gap, F.lit(180.0))) / 2), 2)
-    by_lon = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), F.greatest(F.lit(0.0), h))))
-    return F.greatest(by_lat, by_lon)
-
-
-def _settle_far(pending: DataFrame, p: DataFrame) -> DataFrame:
-    """Exact nearest points for queries the neighbourhood search left, by cell bounds."""
-    pi, pj = _cells(F.col("plat"), F.col("plon"), FAR_CELL)
-    pc = cut_lineage(p.select("pid", "plat", "plon", pi.alias("ci"), pj.alias("cj")))
-    boxes = pc.groupBy("ci", "cj").agg(F.min("plat").alias("lat_lo"), F.max("plat").alias("lat_hi"),
-                                       F.min("plon").alias("lon_lo"), F.max("plon").alias("lon_hi"))
-    grid = F.array(*[F.struct(F.lit(i).cast("bigint").alias("ci"), F.lit(j).cast("bigint").alias("cj"))
-                     for i in FAR_LAT_CELLS for j in FAR_LON_CELLS])
-    per_cell = (pending.select("qid", "qlat", "qlon", F.explode(grid).alias("g"))
-                .select("qid", "qlat", "qlon", "g.ci", "g.cj")
-                .join(boxes, ["ci", "cj"])
-                .withColumn("lb", _box_bound(F.col("qlat"), F.col("qlon"))))
-    per_cell = cut_lineage(per_cell.select("qid", "qlat", "qlon", "ci", "cj", "lb"))
-    first = (per_cell.groupBy("qid").agg(F.min(F.struct("lb", "ci", "cj")).alias("f"))
-             .select("qid", F.col("f.ci").alias("ci"), F.col("f.cj").alias("cj")))
-    q = pending.select("qid", "qlat", "qlon")
-    upper = (q.join(first, "qid").join(pc, ["ci", "cj"])
-             .groupBy("qid").agg(F.min(haversine_km("qlat", "qlon", "plat", "plon")).alias("ub")))
-    near = (per_cell.join(upper, "qid").where(F.col("lb") <= F.col("ub"))
-            .select("qid", "qlat", "qlon", "ci", "cj"))
-    cand = near.join(pc, ["ci", "cj"]).select(
-        "qid", F.struct(haversine_km("qlat", "qlon", "plat", "plon").alias("d"), "pid").alias("c"))
-    best = cand.groupBy("qid").agg(F.min("c").alias("b"))
-    return best.select("qid", F.col("b.pid").alias("pid"), F.col("b.d").alias("distance_km"))
+    reach = math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-12
+    around = max(1, math.floor(360 / reach))
+    wide = 360 / around
+    row = lambda x: F.floor(x / F.lit(reach)).cast("bigint")
+    column = lambda x: F.floor((x + 180) / F.lit(wide)).cast("bigint")
+    lat, lon = F.col("qlat"), F.col("qlon")
+    q = queries.select("qid", F.col("lat").alias("qlat"), F.col("lon").alias("qlon")).where(
+        "qlat is not null and qlon is not null")
+    # half the circle's width in longitude; a circle that holds a pole spans all of them
+    ratio = F.lit(math.sin(math.radians(min(reach, 90.0)))) / F.cos(F.radians(lat))
+    half = F.when((F.abs(lat) + reach < 90) & (ratio < 1), F.degrees(F.asin(ratio)) + 1e-9).otherwise(180.0)
+    touched = q.select("*", F.explode(F.sequence(row(lat - reach), row(lat + reach))).alias("i"), half.alias("half"))
+    touched = touched.select("qid", "qlat", "qlon", "i", F.explode(F.array_distinct(F.transform(
+        F.sequence(column(lon - F.col("half")), column(lon + F.col("half"))),
+        lambda j: F.pmod(j, F.lit(around))))).alias("j"))
+    keyed = points.select("pid", F.col("lat").alias("plat"), F.col("lon").alias("plon"),
+                          row(F.col("lat")).alias("i"), F.pmod(column(F.col("lon")), F.lit(around)).alias("j"))
+    return touched.join(keyed, ["i", "j"]).where(
+        haversine_km("qlat", "qlon", "plat", "plon") <= radius_km).select("qid", "pid")

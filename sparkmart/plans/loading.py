@@ -220,10 +220,12 @@ def person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_stage_folder(spark: SparkSession, stage_path: str, target: str,
-                      glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+                      glob: str = "*.csv", style: staged_csv.CsvFormat = staged_csv.PLAIN,
+                      ) -> tuple[DataFrame, DataFrame]:
     """Bulk-load a folder of staged CSV trip files (not a table of lines) into ``target``:
-    the typed trips table partitioned by start month, and the per-file load report."""
+    the typed trips table partitioned by start month, and the per-file load report. ``style``
+    gives the files' delimiter, quote character and header lines."""
     lines = staged_csv.stage_lines(spark, stage_path, glob)
     month = F.date_format("starttime", "yyyy-MM")
     return staged_csv.load_staged(lines, TRIPS_SCHEMA, f"{target}/trips",
-                                  f"{target}/load_report", partition_by={"start_month": month})
+                                  f"{target}/load_report", partition_by={"start_month": month}, style=style)

@@ -12,8 +12,9 @@ from sparkmart.session import make_dirs, run_dir, table_path
 from sparkmart.sources.tables import append
 from sparkmart.streaming.csv_ingest import StagedCsvIngest
 from sparkmart.streaming.departures import DepartureWindows
-from sparkmart.streaming.facts import MonthlyFactRefresh, monthly_totals
+from sparkmart.streaming.facts import ONE_MINUTE, MonthlyFactRefresh, monthly_totals
 from sparkmart.streaming.facts import run_history as _history
+from sparkmart.streaming.replica import TripReplica
 
 
 def _refresh(spark: SparkSession, data_dir: str, job: str) -> tuple[MonthlyFactRefresh, str]:
@@ -22,8 +23,8 @@ def _refresh(spark: SparkSession, data_dir: str, job: str) -> tuple[MonthlyFactR
     make_dirs(spark, commits)
     sources = [table_path(data_dir, "trip_changes"), commits]
     pipeline = MonthlyFactRefresh(spark, sources, f"{root}/refresh")
-    pipeline.run_until_caught_up()
-    pipeline.run_until_caught_up()
+    pipeline.run_until_caught_up(ONE_MINUTE)
+    pipeline.run_until_caught_up(ONE_MINUTE)
     return pipeline, commits
 
 
@@ -73,6 +74,14 @@ def streaming_departures_windows(spark: SparkSession, data_dir: str) -> DataFram
     return windows.counts()
 
 
+def sync_trips_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the tracked trip table, kept in step by applying its changes as they arrive."""
+    replica = TripReplica(spark, table_path(data_dir, "trip_changes"), run_dir(spark, "trip_replica"))
+    replica.run_until_caught_up()
+    replica.run_until_caught_up()
+    return replica.rows()
+
+
 # Expected-result SQL (DuckDB) for the results the streams reach once the log is consumed.
 REFRESH_MONTHLY_FACTS_SQL = """
 SELECT date_trunc('month', starttime) AS month, count(*) AS number_of_rides,
@@ -85,6 +94,11 @@ SELECT TIMESTAMP '2018-06-01' AS month, count(*) AS number_of_rides,
        CAST(CAST((sum(tripduration)::HUGEINT * 200 + count(*)) // (2 * count(*))
                  AS DECIMAL(38,2)) * 0.01 AS DECIMAL(38,2)) AS avg_duration
 FROM trips WHERE starttime >= TIMESTAMP '2018-06-01' AND starttime < TIMESTAMP '2018-07-01'"""
+SYNC_TRIPS_REPLICA_SQL = """
+SELECT _row_id, * EXCLUDE (_row_id, _commit_id, _commit_ts, _action, _is_update)
+FROM (SELECT DISTINCT * FROM trip_changes)
+QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _commit_id DESC, _action DESC) = 1
+    AND _action = 'INSERT'"""
 STREAMING_DEPARTURES_WINDOWS_SQL = """
 SELECT start_station_id, time_bucket(INTERVAL 15 MINUTE, starttime) AS window_start,
        time_bucket(INTERVAL 15 MINUTE, starttime) + INTERVAL 15 MINUTE AS window_end,

@@ -228,6 +228,55 @@ def idle_warehouse_credits(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("credits_used").alias("total_credits")))
 
 
+def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most queries in progress at once per warehouse and day, at the times queries start.
+
+    A query takes part in each day that it runs on, so the running sum spans one warehouse and
+    day; starts and ends are added up per instant before it.
+    """
+    q = _unique_queries(spark, data_dir).where("warehouse_name is not null").select(
+        "warehouse_name", "start_time", F.greatest("start_time", "end_time").alias("end_time"))
+    days = q.select("*", F.explode(F.sequence(F.to_date("start_time"), F.to_date("end_time"))).alias("day"))
+    begins = F.to_date("start_time") == F.col("day")
+    steps = days.select("warehouse_name", "day", F.inline(F.array(
+        F.struct(F.greatest("start_time", F.col("day").cast("timestamp_ntz")).alias("at"),
+                 F.lit(1).alias("change"), begins.cast("int").alias("started")),
+        F.struct(F.when(F.to_date("end_time") == F.col("day"), F.col("end_time")).alias("at"),
+                 F.lit(-1).alias("change"), F.lit(0).alias("started")))))
+    instants = steps.where("at is not null").groupBy("warehouse_name", "day", "at").agg(
+        F.sum("change").alias("change"), F.sum("started").alias("started"))
+    running = instants.withColumn("running", F.sum("change").over(
+        Window.partitionBy("warehouse_name", "day").orderBy("at")))
+    top = F.min(F.struct(-F.col("running"), F.col("at")))
+    return running.where("started > 0").groupBy("warehouse_name", "day").agg(
+        F.sum("started").alias("queries"), top.alias("top")).select(
+        "warehouse_name", "day", "queries", (-F.col("top")["col1"]).alias("peak"), F.col("top.at").alias("peak_at"))
+
+
+def reconcile_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits per warehouse and day as the account's and the warehouses' own metering report
+    them, their difference, and the hours that only one of them has.
+
+    Copies of a metered hour collapse in the hourly aggregate.
+    """
+    own = read_table(spark, data_dir, "warehouse_metering").select(
+        "warehouse_id", "start_time", F.col("credits_used").alias("own"), F.lit(None).cast("decimal(38,9)").alias("account"))
+    account = read_table(spark, data_dir, "metering_history").where("service_type = 'WAREHOUSE_METERING'").select(
+        F.col("entity_id").alias("warehouse_id"), "start_time", F.lit(None).cast("decimal(38,9)").alias("own"),
+        F.col("credits_used").alias("account"))
+    hours = own.union(account).groupBy("warehouse_id", "start_time").agg(
+        F.max("own").alias("own"), F.max("account").alias("account"))
+    total = lambda c: F.coalesce(F.sum(c), zero_credits()).cast("decimal(38,9)")
+    room = lambda c: F.col(c).cast("decimal(37,9)")  # a difference of 38 digits would lose the last place
+    one_side = (F.col("own").isNull() | F.col("account").isNull()).cast("bigint")
+    return hours.groupBy("warehouse_id", F.to_date("start_time").alias("usage_date")).agg(
+        total("own").alias("warehouse_credits"), total("account").alias("account_credits"),
+        F.sum(one_side).alias("unmatched_hours")).select(
+        "warehouse_id", "usage_date", "warehouse_credits", "account_credits",
+        (room("account_credits") - room("warehouse_credits")).cast("decimal(38,9)").alias("difference"),
+        "unmatched_hours")
+
+
 # Expected-result SQL (DuckDB) for the usage reports with their default parameters.
 JUNE = "start_time >= TIMESTAMP '2018-06-01' AND start_time < TIMESTAMP '2018-07-01'"
 CREDITS_TOTAL_SQL = f"SELECT sum(credits_used) AS total_credits FROM metering_history WHERE {JUNE}"
@@ -273,6 +322,25 @@ SELECT warehouse_name, CAST(start_time AS DATE) AS day, count(*) AS queries,
 FROM query_history GROUP BY 1, 2"""
 UNIQUE_QUERIES_SQL = "(SELECT DISTINCT * FROM query_history)"
 UNIQUE_METERING_SQL = "(SELECT DISTINCT * FROM warehouse_metering)"
+WAREHOUSE_PEAK_CONCURRENCY_SQL = f"""
+WITH q AS (SELECT *, start_time::DATE AS day FROM {UNIQUE_QUERIES_SQL} WHERE warehouse_name IS NOT NULL),
+     t AS (SELECT warehouse_name, day, start_time, count(*) AS started FROM q GROUP BY 1, 2, 3),
+     n AS (SELECT t.warehouse_name, t.day, t.start_time, t.started, count(q.query_id) AS running
+           FROM t LEFT JOIN q ON q.warehouse_name = t.warehouse_name
+             AND q.start_time <= t.start_time AND t.start_time < q.end_time GROUP BY 1, 2, 3, 4)
+SELECT warehouse_name, day, sum(started)::BIGINT AS queries, max(running) AS peak,
+       arg_min(start_time, (-running, start_time)) AS peak_at FROM n GROUP BY 1, 2"""
+RECONCILE_CREDITS_SQL = f"""
+WITH w AS (SELECT warehouse_id, start_time, credits_used FROM {UNIQUE_METERING_SQL}),
+     a AS (SELECT entity_id AS warehouse_id, start_time, credits_used FROM (
+             SELECT DISTINCT * FROM metering_history WHERE service_type = 'WAREHOUSE_METERING'))
+SELECT coalesce(w.warehouse_id, a.warehouse_id) AS warehouse_id,
+       coalesce(w.start_time, a.start_time)::DATE AS usage_date,
+       coalesce(sum(w.credits_used), 0) AS warehouse_credits,
+       coalesce(sum(a.credits_used), 0) AS account_credits,
+       coalesce(sum(a.credits_used), 0) - coalesce(sum(w.credits_used), 0) AS difference,
+       count(*) FILTER (WHERE w.warehouse_id IS NULL OR a.warehouse_id IS NULL) AS unmatched_hours
+FROM w FULL JOIN a ON a.warehouse_id = w.warehouse_id AND a.start_time = w.start_time GROUP BY 1, 2"""
 WAREHOUSE_HOUR_USAGE_SQL = f"""
 WITH q AS (SELECT warehouse_name, date_trunc('hour', start_time) AS hour, count(*) AS queries,
                   sum(execution_time) / 1000.0 AS exec_seconds,

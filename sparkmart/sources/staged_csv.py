@@ -13,31 +13,48 @@ row. Files are told apart by full path.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field after its leading comma (the line is read with a comma put in front): a quoted run
-# with doubled quotes allowed inside, or a run without commas or quotes.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+
+
+class CsvFormat(NamedTuple):
+    """How staged files write records: one character each for delimiter and quote, and the
+    number of header lines that begin each file."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    header_lines: int = 0
+
+    def field_pattern(self) -> str:
+        """One field after its leading delimiter (a line is read with one put in front): a
+        quoted run with doubled quotes allowed inside, or a run without delimiters or quotes."""
+        d, q = (f"\\x{{{ord(c):x}}}" for c in (self.delimiter, self.quote))
+        return f"{d}({q}(?:[^{q}]++|{q}{q})*+{q}|[^{d}{q}]*+)"
+
+
+PLAIN = CsvFormat()
 # Zone-less timestamps as staged: date, time and up to three fraction digits.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def split_fields(line: Column) -> tuple[Column, Column]:
+def split_fields(line: Column, style: CsvFormat = PLAIN) -> tuple[Column, Column]:
     """Raw fields of a CSV line, and whether the split accounts for every character."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(style.delimiter), line), F.lit(style.field_pattern()), 1)
     covered = F.aggregate(raw, F.lit(0), lambda acc, f: acc + F.length(f)) + F.size(raw)
     return raw, covered == F.length(line) + 1
 
 
-def field_value(raw: Column) -> Column:
+def field_value(raw: Column, style: CsvFormat = PLAIN) -> Column:
     """The text of a raw field: unquoted and un-doubled, or NULL for an empty bare field."""
-    quoted = raw.startswith('"')
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
+    quoted = raw.startswith(style.quote)
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit(style.quote * 2), F.lit(style.quote))
     return F.when(quoted, inner).when(raw == "", F.lit(None)).otherwise(raw)
 
 
@@ -59,14 +76,15 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, file_col: str = "file_path",
-                line_no_col: str = "line_number", line_col: str = "line") -> DataFrame:
+                line_no_col: str = "line_number", line_col: str = "line",
+                style: CsvFormat = PLAIN) -> DataFrame:
     """Typed columns of ``schema`` plus ``file_col``, ``line_no_col`` and ``bad`` per non-empty
-    line. Empty lines are dropped, not bad."""
+    line. Empty lines and header lines are dropped, not bad."""
     n = len(schema.fields)
-    raw, covered = split_fields(F.col(line_col))
-    staged = (lines.where(F.col(line_col) != "")
+    raw, covered = split_fields(F.col(line_col), style)
+    staged = (lines.where((F.col(line_col) != "") & (F.col(line_no_col) > style.header_lines))
               .select(file_col, line_no_col, raw.alias("__raw"), covered.alias("__covered")))
-    texts = [field_value(F.get(F.col("__raw"), i)) for i in range(n)]
+    texts = [field_value(F.get(F.col("__raw"), i), style) for i in range(n)]
     typed = [typed_value(t, f.dataType) for t, f in zip(texts, schema.fields)]
     ok = F.col("__covered") & (F.size("__raw") == n)
     for _, good in typed:
@@ -108,7 +126,7 @@ def good_rows(parsed: DataFrame, report: DataFrame, schema: T.StructType,
 def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_target: str,
                 file_col: str = "file_path", line_no_col: str = "line_number",
                 line_col: str = "line",
-                partition_by: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
+                partition_by: dict[str, Column] | None = None, style: CsvFormat = PLAIN) -> tuple[DataFrame, DataFrame]:
     """Parse staged lines once, write the load report and the typed table of good files.
 
     The parsed lines are persisted (memory, spilling to disk) between the two writes so the
@@ -118,7 +136,7 @@ def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_targ
     columns only.
     """
     spark = lines.sparkSession
-    parsed = parse_lines(lines, schema, file_col, line_no_col, line_col).persist(
+    parsed = parse_lines(lines, schema, file_col, line_no_col, line_col, style).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         report = file_report(lines, parsed, file_col, line_no_col)

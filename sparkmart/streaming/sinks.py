@@ -10,6 +10,7 @@ is ever removed: an abandoned attempt is simply never committed.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +99,9 @@ def run_to_completion(start, trigger: dict | None = None) -> None:
     """Run a stream until it has consumed everything available, then stop.
 
     ``start(trigger)`` starts the query. With the default ``availableNow`` trigger the query
-    processes the backlog and ends by itself; with a processing-time trigger it is stopped
-    once caught up. Either way the checkpoint keeps the offset for the next run.
+    processes the backlog and ends by itself. A processing-time trigger fires at once and its
+    first batch takes all files there are (unless their number is limited); the query is
+    stopped when it then waits for the next one. Either way the checkpoint keeps the offset for the next run.
     """
     trigger = trigger or AVAILABLE_NOW
     q = start(trigger)
@@ -107,7 +109,8 @@ def run_to_completion(start, trigger: dict | None = None) -> None:
         if trigger.get("availableNow"):
             q.awaitTermination()
         else:
-            q.processAllAvailable()
+            while q.isActive and q.status["message"] != "Waiting for next trigger":
+                time.sleep(0.1)
     finally:
         q.stop()
     if q.exception() is not None:

@@ -9,7 +9,7 @@ from pathlib import Path
 
 TABLES = ["trips", "trip_files", "trip_changes", "person_json", "query_history",
           "warehouse_metering", "metering_history", "storage_usage", "role_grants", "places",
-          "weather_daily"]
+          "weather_daily", "station_stock"]
 
 
 def duck(data_dir: str, sql: str):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions.geo import EARTH_RADIUS_KM
 from sparkmart.operators.graph import pagerank
-from sparkmart.operators.nearest import nearest
+from sparkmart.operators.nearest import cells_to_search, nearest, within
 from sparkmart.plans import analytics, trips
 
 
@@ -180,3 +180,26 @@ def test_nearest_far_and_polar_queries_match_brute_force(spark):
         best = min((_hav(qa, qo, pa, po), pid) for pid, pa, po in pts)
         assert got[qid][0] == best[1], qid
         assert abs(got[qid][1] - best[0]) < 1e-6
+
+
+def test_distant_places_search_few_cells(spark):
+    rnd = random.Random(3)
+    pts = spark.createDataFrame([(i, rnd.uniform(40.6, 40.9), rnd.uniform(-74.1, -73.8)) for i in range(800)],
+                                "pid long, plat double, plon double")
+    far = spark.createDataFrame([(i, 42.0 + i / 1000, -73.9) for i in range(50)],
+                                "qid long, qlat double, qlon double")
+    inside = [F.floor(pts[c] / 0.01).alias(k) for c, k in (("plat", "i"), ("plon", "j"))]
+    met = cells_to_search(far, pts).join(pts.select(*inside), ["i", "j"]).count()
+    assert 50 <= met < 50 * 800 * 0.1
+
+
+def test_places_within_a_radius_match_brute_force(spark):
+    rnd = random.Random(5)
+    pts = [(i, rnd.uniform(40, 41), rnd.uniform(-75, -74)) for i in range(200)]
+    pts += [(900, 0.0, 179.95), (901, 89.95, 120.0), (902, -89.99, 0.0)]
+    qs = [(i, rnd.uniform(40, 41), rnd.uniform(-75, -74)) for i in range(60)]
+    qs += [(500, 0.0, -179.95), (501, 89.95, -60.0), (502, -89.9, 180.0), (503, 10.0, 10.0)]
+    got = within(spark.createDataFrame(qs, "qid long, lat double, lon double"),
+                 spark.createDataFrame(pts, "pid long, lat double, lon double"), 15.0)
+    want = sorted((q, p) for q, a, b in qs for p, c, d in pts if _hav(a, b, c, d) <= 15.0)
+    assert sorted(map(tuple, got.collect())) == want

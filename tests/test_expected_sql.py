@@ -5,10 +5,17 @@ from __future__ import annotations
 import pytest
 
 from sparkmart.plans import (analytics, changes, documents, governance, history, loading,
-                             streams, trips, usage)
+                             stations, streams, trips, usage)
 from tests.compare import assert_same_rows
 
 CASES = [
+    (stations.station_day_rebalancing, stations.STATION_DAY_REBALANCING_SQL),
+    (stations.station_stockouts, stations.STATION_STOCKOUTS_SQL),
+    (stations.station_utilisation_by_weather, stations.STATION_UTILISATION_BY_WEATHER_SQL),
+    (stations.arrivals_near_places, stations.ARRIVALS_NEAR_PLACES_SQL),
+    (usage.warehouse_peak_concurrency, usage.WAREHOUSE_PEAK_CONCURRENCY_SQL),
+    (usage.reconcile_credits, usage.RECONCILE_CREDITS_SQL),
+    (streams.sync_trips_replica, streams.SYNC_TRIPS_REPLICA_SQL),
     (documents.flatten_trip_documents, documents.FLATTEN_TRIP_DOCUMENTS_SQL),
     (history.trips_as_of, history.TRIPS_AS_OF_SQL),
     (history.trips_as_of_offset, history.TRIPS_AS_OF_SQL),

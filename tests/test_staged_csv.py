@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sparkmart.schemas import TRIPS_SCHEMA
-from sparkmart.sources.staged_csv import (file_report, load_staged, parse_lines,
+from sparkmart.sources.staged_csv import (CsvFormat, file_report, load_staged, parse_lines,
                                           staged_file_listing)
 
 # Made-up staged CSV lines for the tests (invented stations, bikes and riders).
@@ -114,3 +114,13 @@ def test_stage_folder_job_writes_table_and_report(spark, scratch):
     assert table.count() == 2 and table.columns == TRIPS_SCHEMA.names
     assert [r["status"] for r in report.collect()] == ["LOADED"]
     assert os.path.isdir(f"{scratch}/out/trips/start_month=2018-01")
+
+
+def test_other_delimiter_quote_and_header_lines(spark):
+    row = ("5|2018-01-02 10:00:00.000||7|'O''Hara | \"Sons\", Pier'|40.7|-74.0||''||||||1990|2")
+    style = CsvFormat(delimiter="|", quote="'", header_lines=2)
+    lines = _lines(spark, [("f", 1, "tripduration|..."), ("f", 2, "made up"), ("f", 3, row.replace("||||||", "|||9|||"))])
+    got = parse_lines(lines, TRIPS_SCHEMA, style=style).collect()
+    assert len(got) == 1 and not got[0]["bad"]
+    assert got[0]["start_station_name"] == "O'Hara | \"Sons\", Pier"
+    assert (got[0]["end_station_name"], got[0]["bikeid"], got[0]["gender"]) == ("", 9, 2)
