@@ -2,8 +2,9 @@
 
 Pairs of consecutive rows per key are found in two passes: within (key, day) by a window,
 which bounds each sort to one key-day; and across day boundaries by pairing each key-day's
-last row with the next key-day's first row, over a table of one row per key-day. A key with a
-third of all rows is thus split into days instead of landing in a single task.
+last row with the next key-day's first row, which the same window tells. Both passes share one
+scan and shuffle. A key with a third of all rows is thus split into days instead of landing in
+a single task.
 """
 
 from __future__ import annotations
@@ -27,16 +28,16 @@ def consecutive_pairs(df: DataFrame, key: str, order: Column, day: Column,
     rows = df.select(F.col(key), order.alias("__o"), day.alias("__d"),
                      F.struct(*carry).alias("__v"))
     w = Window.partitionBy(key, "__d").orderBy("__o")
-    inner = rows.select(key, F.lag("__o").over(w).alias("__po"), F.col("__o"),
-                        F.lag("__v").over(w).alias("prev"), F.col("__v").alias("cur"))
-    inner = inner.where(F.col("__po").isNotNull())
+    placed = rows.select(key, "__o", "__d", "__v", F.lag("__o").over(w).alias("__po"),
+                         F.lag("__v").over(w).alias("__pv"), F.lead("__o").over(w).alias("__no"))
+    inner = placed.where(F.col("__po").isNotNull())
     if collapse_copies:
         inner = inner.where(F.col("__po") != F.col("__o"))
-    inner = inner.select(key, "prev", "cur")
-    ends = rows.groupBy(key, "__d").agg(
-        F.min(F.struct("__o", "__v")).alias("first"), F.max(F.struct("__o", "__v")).alias("last"))
-    dw = Window.partitionBy(key).orderBy("__d")
-    across = (ends.select(key, F.lag("last").over(dw).alias("p"), F.col("first").alias("c"))
-              .where(F.col("p").isNotNull())
-              .select(key, F.col("p.__v").alias("prev"), F.col("c.__v").alias("cur")))
-    return inner.unionByName(across)
+    # the first and last row of each day, the first one ahead where both are copies
+    starts = F.col("__po").isNull()
+    dw = Window.partitionBy(key).orderBy("__d", "__o", ~starts)
+    across = (placed.where(starts | F.col("__no").isNull())
+              .select(key, "__v", starts.alias("__s"), F.lag("__v").over(dw).alias("__pv"))
+              .where(F.col("__s") & F.col("__pv").isNotNull()))
+    return inner.select(key, F.col("__pv").alias("prev"), F.col("__v").alias("cur")).unionByName(
+        across.select(key, F.col("__pv").alias("prev"), F.col("__v").alias("cur")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.plans.common import trips
@@ -11,6 +11,7 @@ from sparkmart.plans.trips import unload_window
 from sparkmart.schemas import TRIPS_SCHEMA
 from sparkmart.session import read_table, run_dir
 from sparkmart.sources import json_docs, parquet, staged_csv
+from sparkmart.sources.text_exchange import export_text, load_text
 from sparkmart.sources.tables import latest_version, read_saved, save
 
 
@@ -32,8 +33,7 @@ def load_trips_csv(spark: SparkSession, data_dir: str, target: str | None = None
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged file: LOADED or LOAD_FAILED, line counts and the first bad line."""
-    lines = _staged(spark, data_dir)
-    return staged_csv.file_report(lines, staged_csv.parse_lines(lines, TRIPS_SCHEMA))
+    return staged_csv.file_report(staged_csv.staged_records(_staged(spark, data_dir), TRIPS_SCHEMA))
 
 
 def list_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,16 @@ def infer_trip_schema(spark: SparkSession, data_dir: str, lo="2018-05-01",
     return parquet.infer_schema(spark, _unload(spark, data_dir, lo, hi))
 
 
+def trips_text_exchange(spark: SparkSession, data_dir: str, delimiter: str = ";", header_lines: int = 1,
+                        quote: str = "'") -> DataFrame:
+    """Export all trips as text files in a partner's format and load them again, so that both
+    directions are known to lose nothing."""
+    style = staged_csv.CsvFormat(delimiter, quote, header_lines)
+    path = f"{run_dir(spark, 'trips_text')}/trips"
+    export_text(trips(spark, data_dir).select(*TRIPS_SCHEMA.names), path, style)
+    return load_text(spark, path, TRIPS_SCHEMA, style)
+
+
 def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_json")
 
@@ -169,6 +179,7 @@ SELECT file_path, CAST(sum(strlen(line) + 1) AS BIGINT) AS size_bytes, count(*)
        max(file_modified) AS last_modified FROM trip_files GROUP BY 1"""
 MAY_WINDOW = ("starttime >= TIMESTAMP '2018-05-01 00:00:00' "
               "AND starttime <= TIMESTAMP '2018-05-30 00:00:00'")
+ALL_TRIPS_SQL = "SELECT * FROM trips"
 RELOAD_TRIPS_PARQUET_SQL = f"SELECT * FROM trips WHERE {MAY_WINDOW}"
 UNLOAD_TRIPS_PARQUET_SQL = f"""
 SELECT tripduration AS TRIPDURATION, starttime AS STARTTIME, stoptime AS STOPTIME,
@@ -185,33 +196,28 @@ FROM trips WHERE {MAY_WINDOW}"""
 def person_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each person record in load order, with the fields that changed.
 
-    Versions of one id are ordered by (loaded_at, load_id). Neither the numbering nor the
-    comparison with the previous version sorts a whole id in one task: both work per id and
-    load day, with a small per-day table carrying counts and boundaries across days.
+    Versions of one id are ordered by (loaded_at, load_id). One window per id and load day
+    gives the number and the previous version, so no whole id is sorted in one task; the last
+    version of each day carries both on to the next day.
     ``changed_fields`` lists the typed fields whose value differs (NULL-safely) from the
     previous version, empty for the first.
     """
-    from pyspark.sql import Window
-
-    from sparkmart.operators.sequences import consecutive_pairs
-
     docs = json_docs.valid_documents(_persons(spark, data_dir))
     rows = (person_columns(docs, ["load_id", "loaded_at"])
             .where(F.col("id").isNotNull()).select(*PERSON_CURRENT_COLUMNS)
             .withColumn("__d", F.to_date("loaded_at")))
     fields = [c for c in PERSON_FIELDS if c != "id"]
-    order = F.struct("loaded_at", "load_id")
-    pairs = consecutive_pairs(rows, "id", order, F.col("__d"), ["load_id", *fields])
-    prev = pairs.select(F.col("cur.load_id").alias("load_id"), F.col("prev").alias("__prev"))
-    per_day = rows.groupBy("id", "__d").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.partitionBy("id").orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select("id", "__d", F.coalesce(F.sum("__n").over(earlier), F.lit(0))
-                             .alias("__before"))
-    within = Window.partitionBy("id", "__d").orderBy("loaded_at", "load_id")
-    numbered = (rows.withColumn("__pos", F.row_number().over(within))
-                .join(offsets, ["id", "__d"])
-                .withColumn("version", (F.col("__before") + F.col("__pos")).cast("bigint")))
-    staged = numbered.join(prev, "load_id", "left")
+    day = Window.partitionBy("id", "__d")
+    within = day.orderBy("loaded_at", "load_id")
+    placed = rows.withColumn("__v", F.struct(*fields)).select(
+        "*", F.row_number().over(within).alias("__pos"), F.lag("__v").over(within).alias("__before"),
+        F.count("*").over(day).alias("__n"))
+    days = Window.partitionBy("id").orderBy("__d")
+    carried = placed.where("__pos = __n").select(
+        "id", "__d", (F.sum("__n").over(days) - F.col("__n")).alias("__earlier"),
+        F.lag("__v").over(days).alias("__last"))
+    staged = placed.join(carried, ["id", "__d"]).withColumn("version", F.col("__earlier") + F.col("__pos")).withColumn(
+        "__prev", F.coalesce("__before", "__last"))
     changed = F.filter(F.array(*[
         F.when(F.col("__prev").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"__prev.{c}")),
                F.lit(c)) for c in fields]), lambda x: x.isNotNull())

@@ -540,15 +540,19 @@ def route_duration_outliers(spark: SparkSession, data_dir: str, factor: float =
     """Trips lasting more than ``factor`` times their route's median duration, on routes with
     at least ``min_trips`` trips: bikes kept out, lost or docked late.
 
-    Route medians are mergeable approximate quantiles built map-side (one row per route), then
-    joined back on the route; a busy route's partition is split by adaptive skew handling.
+    Route medians are mergeable approximate quantiles built map-side (one row per route). Only
+    trips longer than ``factor`` times the least median can be outliers of any route, so only
+    those few meet the medians in a join.
     """
     t = trips(spark, data_dir).where(F.col("end_station_id").isNotNull())
     routes = (t.groupBy("start_station_id", "end_station_id")
               .agg(F.count(F.lit(1)).alias("route_trips"),
                    F.percentile_approx("tripduration", 0.5, accuracy).alias("route_median"))
               .where(F.col("route_trips") >= min_trips))
-    j = t.join(routes, ["start_station_id", "end_station_id"])
+    routes = cut_lineage(routes)
+    least = routes.agg(F.min("route_median")).first()[0]
+    long = t.where(F.col("tripduration") > F.lit(least).cast("double") * F.lit(factor))
+    j = long.join(routes, ["start_station_id", "end_station_id"])
     return (j.where(F.col("tripduration") > F.col("route_median") * F.lit(factor))
             .select("starttime", "bikeid", "start_station_id", "end_station_id", "tripduration",
                     F.col("route_median").cast("bigint").alias("route_median"),

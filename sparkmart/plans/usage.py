@@ -213,7 +213,7 @@ def idle_warehouse_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = m.select(*key, "warehouse_name", F.explode(F.sequence(
         "start_time", F.timestamp_add("HOUR", F.lit(-1), "end_time"),
         F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    busy = (_unique_queries(spark, data_dir).where(F.col("warehouse_name").isNotNull())
+    busy = (_queries(spark, data_dir).where(F.col("warehouse_name").isNotNull())
             .select("warehouse_name", trunc_ntz("hour", "start_time").alias("hour"),
                     F.lit(True).alias("busy")).distinct())
     flagged = (hours.join(busy, ["warehouse_name", "hour"], "left")

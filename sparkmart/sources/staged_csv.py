@@ -13,6 +13,7 @@ row. Files are told apart by full path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -75,15 +76,16 @@ def typed_value(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value, empty | value.isNotNull()
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, file_col: str = "file_path",
-                line_no_col: str = "line_number", line_col: str = "line",
-                style: CsvFormat = PLAIN) -> DataFrame:
-    """Typed columns of ``schema`` plus ``file_col``, ``line_no_col`` and ``bad`` per non-empty
-    line. Empty lines and header lines are dropped, not bad."""
+def staged_records(lines: DataFrame, schema: T.StructType, file_col: str = "file_path",
+                   line_no_col: str = "line_number", line_col: str = "line",
+                   style: CsvFormat = PLAIN) -> DataFrame:
+    """Typed columns of ``schema`` plus ``file_col``, ``line_no_col`` and ``bad`` per line.
+    ``bad`` is NULL for empty lines and header lines, which are no records."""
     n = len(schema.fields)
     raw, covered = split_fields(F.col(line_col), style)
-    staged = (lines.where((F.col(line_col) != "") & (F.col(line_no_col) > style.header_lines))
-              .select(file_col, line_no_col, raw.alias("__raw"), covered.alias("__covered")))
+    is_record = (F.col(line_col) != "") & (F.col(line_no_col) > style.header_lines)
+    staged = lines.select(file_col, line_no_col, is_record.alias("__record"), raw.alias("__raw"),
+                          covered.alias("__covered"))
     texts = [field_value(F.get(F.col("__raw"), i), style) for i in range(n)]
     typed = [typed_value(t, f.dataType) for t, f in zip(texts, schema.fields)]
     ok = F.col("__covered") & (F.size("__raw") == n)
@@ -91,23 +93,21 @@ def parse_lines(lines: DataFrame, schema: T.StructType, file_col: str = "file_pa
         ok = ok & good
     return staged.select(file_col, line_no_col,
                          *[v.alias(f.name) for (v, _), f in zip(typed, schema.fields)],
-                         (~ok).alias("bad"))
+                         F.when(F.col("__record"), ~ok).alias("bad"))
 
 
-def file_report(lines: DataFrame, parsed: DataFrame, file_col: str = "file_path",
+def parse_lines(lines: DataFrame, schema: T.StructType, **columns) -> DataFrame:
+    """The records among ``staged_records``: empty lines and header lines are dropped."""
+    return staged_records(lines, schema, **columns).where(F.col("bad").isNotNull())
+
+
+def file_report(records: DataFrame, file_col: str = "file_path",
                 line_no_col: str = "line_number") -> DataFrame:
     """Load status per file: LOADED or LOAD_FAILED, lines parsed and loaded, bad lines and
     the first bad line number. Files of empty lines only are LOADED with 0 rows."""
-    per_file = (parsed.groupBy(file_col)
-                .agg(F.count(F.lit(1)).alias("rows_parsed"),
-                     F.sum(F.col("bad").cast("bigint")).alias("errors_seen"),
-                     F.min(F.when(F.col("bad"), F.col(line_no_col))).alias("first_error_line")))
-    files = lines.select(file_col).distinct()
-    r = files.join(per_file, file_col, "left").select(
-        file_col,
-        F.coalesce("rows_parsed", F.lit(0)).cast("bigint").alias("rows_parsed"),
-        F.coalesce("errors_seen", F.lit(0)).cast("bigint").alias("errors_seen"),
-        F.col("first_error_line").cast("bigint"))
+    r = records.groupBy(file_col).agg(
+        F.count("bad").alias("rows_parsed"), F.count_if("bad").alias("errors_seen"),
+        F.min(F.when(F.col("bad"), F.col(line_no_col))).cast("bigint").alias("first_error_line"))
     loaded = F.col("errors_seen") == 0
     return r.select(file_col, F.when(loaded, "LOADED").otherwise("LOAD_FAILED").alias("status"),
                     "rows_parsed",
@@ -116,11 +116,12 @@ def file_report(lines: DataFrame, parsed: DataFrame, file_col: str = "file_path"
                     "errors_seen", "first_error_line")
 
 
-def good_rows(parsed: DataFrame, report: DataFrame, schema: T.StructType,
-              file_col: str = "file_path") -> DataFrame:
-    """Typed rows of files that hold no bad line (a semi-join on the file path)."""
+def good_rows(records: DataFrame, report: DataFrame, schema: T.StructType,
+              file_col: str = "file_path", keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of files that hold no bad line (a semi-join on the file path), with the
+    ``keep`` columns behind them."""
     ok = report.where(F.col("status") == "LOADED").select(file_col)
-    return parsed.join(ok, file_col, "left_semi").select(*schema.names)
+    return records.where(~F.col("bad")).join(ok, file_col, "left_semi").select(*schema.names, *keep)
 
 
 def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_target: str,
@@ -136,10 +137,10 @@ def load_staged(lines: DataFrame, schema: T.StructType, target: str, report_targ
     columns only.
     """
     spark = lines.sparkSession
-    parsed = parse_lines(lines, schema, file_col, line_no_col, line_col, style).persist(
+    parsed = staged_records(lines, schema, file_col, line_no_col, line_col, style).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        report = file_report(lines, parsed, file_col, line_no_col)
+        report = file_report(parsed, file_col, line_no_col)
         report.write.mode("errorifexists").parquet(report_target)
         stored = spark.read.parquet(report_target)
         good = good_rows(parsed, stored, schema, file_col)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmart.schemas import TRIPS_SCHEMA, schema_of
-from sparkmart.sources.staged_csv import file_report, good_rows, parse_lines
+from sparkmart.sources.staged_csv import file_report, good_rows, staged_records
 from sparkmart.streaming.sinks import BatchTables, read_stream, run_to_completion
 
 STAGED_SCHEMA = schema_of(
@@ -39,9 +39,9 @@ class StagedCsvIngest:
         if self.batches.is_committed(batch_id):
             return
         attempt = self.batches.new_attempt()
-        parsed = parse_lines(lines, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = staged_records(lines, self.schema).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            path = self.batches.write(file_report(lines, parsed), self.report, batch_id, attempt)
+            path = self.batches.write(file_report(parsed), self.report, batch_id, attempt)
             stored = self.spark.read.schema(REPORT_SCHEMA).parquet(path)
             self.batches.write(good_rows(parsed, stored, self.schema), self.table, batch_id,
                                attempt)

@@ -36,6 +36,7 @@ CASES = [
     (streams.reset_and_continue, streams.RESET_AND_CONTINUE_SQL),
     (changes.late_month_arrivals, changes.LATE_MONTH_ARRIVALS_SQL),
     (loading.list_staged_files, loading.LIST_STAGED_FILES_SQL),
+    (loading.trips_text_exchange, loading.ALL_TRIPS_SQL),
     (loading.unload_trips_parquet, loading.UNLOAD_TRIPS_PARQUET_SQL),
     (loading.reload_trips_parquet, loading.RELOAD_TRIPS_PARQUET_SQL),
     (trips.station_daily_flow, trips.STATION_DAILY_FLOW_SQL),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from sparkmart.schemas import TRIPS_SCHEMA
 from sparkmart.sources.staged_csv import (CsvFormat, file_report, load_staged, parse_lines,
-                                          staged_file_listing)
+                                          staged_file_listing, staged_records)
 
 # Made-up staged CSV lines for the tests (invented stations, bikes and riders).
 GOOD = ('531,2018-01-01 08:58:03.060,2018-01-01 09:06:54.322,3332,"Moryar Rd, ""North""",'
@@ -65,7 +65,7 @@ def test_one_bad_line_rejects_exactly_its_file(spark, scratch):
 
 def test_report_without_writes_matches(spark):
     lines = _lines(spark, [("x", 1, PLAIN), ("x", 2, SHORT), ("x", 3, SHORT)])
-    r = file_report(lines, parse_lines(lines, TRIPS_SCHEMA)).first()
+    r = file_report(staged_records(lines, TRIPS_SCHEMA)).first()
     assert (r["status"], r["errors_seen"], r["first_error_line"]) == ("LOAD_FAILED", 2, 2)
 
 
