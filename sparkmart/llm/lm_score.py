@@ -4,7 +4,8 @@ The pieces of an existing vocabulary, weighted by its scores, span a lattice ove
 path is one way to put the word together. A forward recursion in log space adds up all paths,
 so a word has a probability whatever its spelling. Expected counts over the words of the
 training documents first fit the weights to the corpus. A word seen in training is also one arc
-of its own, with its discounted frequency; the discounted mass goes to the lattice.
+of its own, with its discounted frequency; the discounted mass goes to the lattice. So is a word
+that the text itself has used before, since texts keep to their language and subject.
 
 Counts, weights and word probabilities come from tables over the whole corpus. Words above a
 share of all words, hence few, go to every task; the others meet the documents in a join.
@@ -31,6 +32,8 @@ from sparkmart.session import read_table
 FREQUENT = 1 / 50_000
 LONGEST_PIECE = 12
 FIT_ROUNDS = 3
+#: How many words of a text weigh as much as all that is known from the corpus.
+OWN_WORDS = 1000.0
 
 
 class Pieces(NamedTuple):
@@ -183,12 +186,25 @@ def word_scores(words: DataFrame, pieces: Pieces, tokens: int, kinds: int,
     return words.mapInArrow(judge, "hash long, all long, trained long, logp double")
 
 
-def score_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
+def used_before(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How often each word occurs in its row before."""
+    order = np.lexsort((hashes, rows))
+    new = np.append(True, (np.diff(rows[order]) != 0) | (hashes[order][1:] != hashes[order][:-1]))[:len(order)]
+    at = np.arange(len(order))
+    count = np.empty(len(order), np.int32)
+    count[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return count
+
+
+def score_documents(docs: DataFrame, pieces: Pieces, own_words: float = OWN_WORDS) -> DataFrame:
     """Scores of ``(doc_id, text, train)`` rows: ``doc_id, train, n_tokens, n_known,
     train_tokens, base_score, score``, the scores as log10 probabilities of a whole text.
 
     Each text ends with an end token. The base score is that of single words with half a count
     added; null texts count as empty. Rows are kept apart even where they repeat.
+
+    After ``t`` words of a text, ``c`` of them the next one, that has the probability
+    ``(c * (1 - end) + own_words * p) / (t + own_words)``, with ``p`` and ``end`` from the corpus.
     """
     spark = docs.sparkSession
     words = stored(count_words(docs), "lm-words")
@@ -200,7 +216,7 @@ def score_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
     discount = once / (once + 2 * twice) if once and twice else 0.5  # the usual estimate
     scored = stored(word_scores(words, fit_pieces(words, pieces), tokens, kinds, discount), "lm-scores")
     frequent = scored.where(F.col("all") > FREQUENT * (size[2] or 0)).orderBy("hash").toPandas()
-    near = np.log10(max(ends - discount, discount) / max(tokens, 1))
+    end = min(max(ends - discount, discount) / max(tokens, 1), 0.5)
     table = spark.sparkContext.broadcast([
         frequent["hash"].to_numpy(np.int64), (frequent["trained"] > 0).to_numpy(),
         np.log10(frequent["trained"].to_numpy(float) + 0.5), frequent["logp"].to_numpy(float)])
@@ -214,25 +230,36 @@ def score_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
             at = np.minimum(np.searchsorted(hashes, h), max(len(hashes) - 1, 0))
             met = hashes[at] == h if len(hashes) else np.zeros(len(h), bool)
 
-            def total(values: np.ndarray) -> np.ndarray:
-                each = np.where(met, values[at], 0) if len(hashes) else np.zeros(len(h))
+            def total(each: np.ndarray) -> np.ndarray:
                 return np.diff(np.concatenate([[0], np.cumsum(each)])[first])
 
+            def of(values: np.ndarray) -> np.ndarray:
+                return np.where(met, values[at], 0) if len(hashes) else np.zeros(len(h))
+
+            again = used_before(found.rows, h)
+            p = of(logp)
+            p = np.where(again > 0, np.log10(again * (1 - end) + own_words * 10 ** np.maximum(p, -300)),
+                         p + np.log10(own_words))
+            place = np.arange(len(h)) - np.repeat(first[:-1], found.counts)
+            p = np.where(met, p, 0) - np.log10(place + own_words)
             rare = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(~met)])[first].astype(np.int32)), pa.array(h[~met]))
+                pa.array(np.concatenate([[0], np.cumsum(~met)])[first].astype(np.int32)),
+                pa.StructArray.from_arrays([pa.array(h[~met]), pa.array(again[~met])], ["hash", "again"]))
             yield pa.record_batch([
                 pa.array(np.arange(row, row + len(part))), part["doc_id"], part["train"], pa.array(found.counts + 1),
-                pa.array(total(known).astype(np.int64)), pa.array(total(base)), pa.array(total(logp)), rare],
+                pa.array(total(of(known)).astype(np.int64)), pa.array(total(of(base))), pa.array(total(p)), rare],
                 names=["row", "doc_id", "train", "n_tokens", "known", "base", "logp", "rare"])
             row += len(part)
 
     parts = stored(docs.select("doc_id", "text", "train").mapInArrow(
         add, "row long, doc_id long, train boolean, n_tokens long, known long, base double, logp double, "
-             "rare array<long>"), "lm-parts")
-    rest = parts.select("row", F.explode("rare").alias("hash")).join(
+             "rare array<struct<hash: long, again: int>>"), "lm-parts")
+    in_text = F.when(F.col("again") > 0, F.log10(F.col("again") * (1 - end) + own_words * F.pow(F.lit(10.0), "p"))
+                     ).otherwise(F.col("p") + float(np.log10(own_words)))
+    rest = parts.select("row", F.inline("rare")).join(
         scored.select("hash", "trained", F.col("logp").alias("p")), "hash").groupBy("row").agg(
         F.count(F.when(F.col("trained") > 0, 1)).alias("k"), F.sum(F.log10(F.col("trained") + 0.5)).alias("b"),
-        F.sum("p").alias("p"))
+        F.sum(in_text).alias("p"))
     zero = F.lit(0)
     per_token = float(np.log10(tokens + 0.5 * (kinds + 1)))
     return parts.drop("rare").join(rest, "row", "left").select(
@@ -241,7 +268,7 @@ def score_documents(docs: DataFrame, pieces: Pieces) -> DataFrame:
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("b", zero) + F.lit(float(np.log10(ends + 0.5)))
          - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("logp") + F.coalesce("p", zero) + F.lit(float(near))).alias("score"))
+        (F.col("logp") + F.coalesce("p", zero) + F.lit(float(np.log10(end)))).alias("score"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

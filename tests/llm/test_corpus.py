@@ -201,6 +201,21 @@ def test_scores_cover_odd_rows(docs, empty):
     assert len(found) == docs.count() and all(np.isfinite(r["score"]) and r["score"] < 0 for r in found)
 
 
+def test_words_used_before_are_likelier(spark):
+    assert lm_score.used_before(np.array([0, 0, 0, 1, 1]), np.array([7, 8, 7, 7, 7])).tolist() == [0, 0, 1, 0, 1]
+    assert len(lm_score.used_before(np.zeros(0, int), np.zeros(0, int))) == 0
+    known = [(i, made_up(i, 100), True) for i in range(50)]
+    new = [(100, "alpha beta", False), (101, "alpha alpha", False), (102, "alpha", False), (103, "beta", False),
+           (104, "qzxv qzxv", False), (105, "qzxv", False)]
+    s = {r["doc_id"]: r["score"] for r in lm_score.score_documents(
+        spark.createDataFrame([*known, *new], "doc_id long, text string, train boolean"),
+        lm_score.read_pieces(), 10.0).collect()}
+    end = 10 ** (s[102] + s[103] - s[100]) * 10 / 11
+    p = 10 ** s[102] / end
+    assert s[101] == pytest.approx(np.log10(p * (1 - end + 10 * p) / 11 * end))
+    assert s[104] > 2 * s[105]
+
+
 def test_chat_turns_are_recovered(spark):
     # made-up chats
     chats = [(f"User: {made_up(i, 9)}?\nAssistant: {made_up(i + 50, 30)}.\nand {made_up(i, 5)}.", [2, 4, 5]) for i in range(40)]
