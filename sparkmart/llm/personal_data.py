@@ -3,9 +3,11 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their formats and
 checks. They are the seeds of a bootstrap: the shape of a value, alone or with the word before
 or after it, is a pattern. Patterns and the values found in them form a graph on which
-confidence passes back and forth: a pattern is as good as the known values in it, a value as
-good as its best pattern. Patterns of high confidence then mark values that fail the checks,
-such as a card number with a wrong digit.
+confidence passes back and forth: a value is as good as its best pattern. Patterns of high
+confidence then mark values that fail the checks, such as a card number with a wrong digit.
+
+A value is one word or several neighbouring ones, such as a phone number in groups. Each pattern
+holds the shape of a seed, so only runs of as many words as seeds have are looked at.
 
 All of it is DataFrame operations. Positions count code points, ends are exclusive.
 """
@@ -29,8 +31,13 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-#: A word with a digit in it: what a pattern may mark.
-VALUE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: Neighbouring words that each hold a digit or an @, as every seed does; between them may stand
+#: single brackets, dots and hyphens, as in phone numbers.
+RUN = (r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+       r"(?:[\x20\x09-\x0D]++(?:[().-]++[\x20\x09-\x0D]++)*+[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)*+")
+
+#: A word of a run: characters that a format may hold, without a label such as ``card:`` before it.
+WORD = r"(?<![\p{L}0-9._%+()@-])[._%+()@-]*+[\p{L}0-9][\p{L}0-9._%+()@-]*+"
 
 ROUNDS = 2
 LEAST_SEEDS = 3
@@ -57,55 +64,113 @@ def passes(kind: str, match: Column) -> Column:
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as ``(start, end, value, before, after)``, left to right.
+    """Matches of a pattern as ``(start, end, value, last, before, after, next)``, left to right.
 
-    ``before`` and ``after`` are the stretches of text up to the neighbouring matches.
+    ``before`` and ``after`` are the stretches of text up to the neighbouring matches, ``last``
+    and ``next``.
     """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+    parts = ("value", "last", "before", "after", "next")
+    empty = F.array().cast(f"array<struct<start:int,end:int,{','.join(f'{p}:string' for p in parts)}>>")
 
     def step(acc: Column, pair: Column) -> Column:
         start = F.coalesce(F.try_element_at(acc, F.lit(-1))["end"], F.lit(0)) + F.length(pair["before"])
         return F.concat(acc, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["value"])).alias("end"),
-            pair["value"].alias("value"), pair["before"].alias("before"), pair["after"].alias("after"))))
+            start.alias("start"), (start + F.length(pair["value"])).alias("end"), *[pair[p].alias(p) for p in parts])))
 
     pairs = F.transform(found, lambda m, i: F.struct(
-        m.alias("value"), F.get(between, i).alias("before"), F.get(between, i + 1).alias("after")))
+        m.alias("value"), F.get(found, i - 1).alias("last"), F.get(between, i).alias("before"),
+        F.get(between, i + 1).alias("after"), F.get(found, i + 1).alias("next")))
     return F.when(F.size(found) > 0, F.aggregate(pairs, empty, step)).otherwise(empty)
 
 
+def word_before(m: Column) -> Column:
+    """The last word before a match, in lower case and without punctuation."""
+    return F.lower(F.regexp_extract(F.concat_ws("", m["last"], m["before"]),
+                                    r"(?<![\p{L}0-9])([\p{L}0-9]++)[^\p{L}0-9]*+$", 1))
+
+
+def word_after(m: Column) -> Column:
+    """The first word after a match, in lower case and without punctuation."""
+    return F.lower(F.regexp_extract(F.concat_ws("", m["after"], m["next"]), r"^[^\p{L}0-9]*+([\p{L}0-9]++)", 1))
+
+
 def fixed_spans(text: Column) -> Column:
-    """Spans of all formats as ``(start, kind, end)``, by start, then in the order of kinds."""
+    """Spans of all formats as ``(start, kind, end, value, left, right)``, by start, then in the
+    order of kinds; ``left`` and ``right`` are the words around them."""
     def of(number: int, kind: str) -> Column:
         good = F.filter(located(text, FORMATS[kind]), lambda m: passes(kind, m["value"]))
         return F.transform(good, lambda m: F.struct(
-            m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end")))
+            m["start"].alias("start"), F.lit(number).alias("kind"), m["end"].alias("end"),
+            m["value"].alias("value"), word_before(m).alias("left"), word_after(m).alias("right")))
 
     return F.array_sort(F.concat(*[of(n, k) for n, k in enumerate(KINDS)]))
 
 
 def shape(value: Column) -> Column:
     """A value with letters as ``a``, up to three digits as ``d`` and each of more as ``9``."""
-    short = F.regexp_replace(value, r"(?<![0-9])[0-9]{1,3}(?![0-9])", "d")
-    letters = F.regexp_replace(short, r"[\p{L}&&[^d]]+d*|d+(?=[\p{L}&&[^d]])", "a")
-    return F.regexp_replace(letters, "[0-9]", "9")
+    letters = F.regexp_replace(F.regexp_replace(value, r"\x20+", " "), r"\p{L}+", "a")
+    short = F.regexp_replace(letters, r"(?<![0-9])[0-9]{1,3}(?![0-9])", "d")
+    return F.regexp_replace(F.regexp_replace(short, r"d*+a[ad]*+", "a"), "[0-9]", "9")
+
+
+def runs(text: Column) -> Column:
+    """Runs of words that may hold values, as ``(start, end, value, left, right)``."""
+    return F.transform(located(text, RUN), lambda m: F.struct(
+        m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+        word_before(m).alias("left"), word_after(m).alias("right")))
+
 
+def values(run: Column, sizes: list[int]) -> Column:
+    """All values of a run that have one of the ``sizes`` in words, as ``(start, end, value, left,
+    right)``."""
+    def of(words: Column) -> Column:
+        def value(i: Column, k: Column) -> Column:
+            first, last = F.get(words, i), F.get(words, i + k - 1)
+            inner = F.transform(F.slice(words, i + 1, k - 1), lambda w: F.concat(w["value"], w["after"]))
+            left, right = word_before(first), word_after(last)
+            return F.struct(
+                (run["start"] + first["start"]).alias("start"), (run["start"] + last["end"]).alias("end"),
+                F.concat(F.array_join(inner, ""), last["value"]).alias("value"),
+                F.when(left == "", run["left"]).otherwise(left).alias("left"),
+                F.when(right == "", run["right"]).otherwise(right).alias("right"))
 
-def values(text: Column) -> Column:
-    """Words with digits, without the punctuation around them, and the patterns they stand in."""
-    def trimmed(m: Column) -> Column:
-        head = F.length(F.regexp_extract(m["value"], r"^[^\p{L}0-9+]*", 0))
-        core = F.regexp_extract(m["value"], r"^[^\p{L}0-9+]*(.*?)[^\p{L}0-9]*$", 1)
-        left = F.lower(F.regexp_extract(m["before"], r"([^\x20\x09-\x0D]+)[\x20\x09-\x0D]*$", 1))
-        right = F.lower(F.regexp_extract(m["after"], r"^[\x20\x09-\x0D]*([^\x20\x09-\x0D]+)", 1))
-        form = shape(core)
-        return F.struct(
-            (m["start"] + head).alias("start"), (m["start"] + head + F.length(core)).alias("end"),
-            core.alias("value"), F.array(form, F.concat(left, F.lit(" _ "), form),
-                                         F.concat(form, F.lit(" _ "), right)).alias("patterns"))
+        places = F.sequence(F.lit(0), F.size(words))
+        return F.flatten(F.transform(F.array(*map(F.lit, sizes)), lambda k: F.transform(
+            F.filter(places, lambda i: i + k <= F.size(words)), lambda i: value(i, k))))
 
-    return F.transform(located(text, VALUE), trimmed)
+    return F.flatten(F.transform(F.array(located(run["value"], WORD)), of))
+
+
+def instances(rows: DataFrame) -> DataFrame:
+    """``row, start, end, value, kind, patterns``: seeds, and other values of a seed's shape.
+
+    ``rows`` have ``row``, ``fixed`` and ``runs``. The kind of values that are no seeds is null.
+    Shapes of fewer than ``LEAST_SEEDS`` seeds are left out, as no pattern can grow from them.
+    """
+    seeds = rows.select("row", F.inline("fixed")).withColumn("shape", shape(F.col("value")))
+    words = F.size(F.regexp_extract_all("value", F.lit(WORD), F.lit(0)))
+    shapes = stored(seeds.groupBy("shape", words.alias("words")).agg(F.countDistinct("value").alias("n")).where(
+        F.col("n") >= LEAST_SEEDS), "pii-shapes")
+    sizes = sorted(r["words"] for r in shapes.select("words").distinct().collect())
+    columns = ["row", "start", "end", "value", "kind", "left", "right", "shape"]
+    found = seeds.select(columns)
+    if sizes:
+        each = rows.select("row", "fixed", F.explode("runs").alias("run")).select("row", F.filter(
+            "fixed", lambda s: (s["start"] < F.col("run.end")) & (s["end"] > F.col("run.start"))).alias("fixed"),
+            F.explode(values(F.col("run"), sizes)).alias("v")).select("row", "fixed", "v.*")
+        head = F.length(F.regexp_extract("value", r"^[^\p{L}0-9+]*+", 0))
+        core = F.regexp_replace("value", r"^[^\p{L}0-9+]++|(?<=[\p{L}0-9])[^\p{L}0-9]++$", "")
+        others = each.withColumns({
+            "start": F.col("start") + head, "end": F.col("start") + head + F.length(core), "value": core}).where(
+            ~F.exists("fixed", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
+        found = found.unionByName(others.withColumns({
+            "kind": F.lit(None).cast("int"), "shape": shape(F.col("value"))}).select(columns))
+    form = F.col("shape")
+    return stored(found.join(F.broadcast(shapes.select("shape")), "shape", "left_semi").select(
+        "row", "start", "end", F.regexp_replace("value", r"\x20+", " ").alias("value"), "kind",
+        F.array(form, F.concat("left", F.lit(" _ "), form), F.concat(form, F.lit(" _ "), "right")).alias("patterns")),
+        "pii-instances")
 
 
 def learn_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -131,27 +196,37 @@ def learn_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return good.select("pattern", "kind")
 
 
+def apart(spans: Column) -> Column:
+    """Spans ``(start, back, kind)`` that do not overlap, as ``(start, kind, end)``: from the left,
+    and of those with one start the longest. ``back`` is the negative end."""
+    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+
+    def step(acc: Column, s: Column) -> Column:
+        end = F.coalesce(F.try_element_at(acc, F.lit(-1))["end"], F.lit(0))
+        return F.when(s["start"] >= end, F.concat(acc, F.array(F.struct(
+            s["start"].alias("start"), s["kind"].alias("kind"), (-s["back"]).alias("end"))))).otherwise(acc)
+
+    return F.aggregate(F.array_sort(spans), empty, step)
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``fixed`` and ``learned``: arrays of ``(start, kind, end)`` for each document.
 
-    Learned spans never overlap fixed ones. Null texts have none.
+    Learned spans never overlap fixed ones or each other. Null texts have none.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = stored(docs.select(F.col("doc_id").cast("long"), text.alias("text")).select(
         "doc_id", F.monotonically_increasing_id().alias("row"), fixed_spans(F.col("text")).alias("fixed"),
-        values(F.col("text")).alias("values")), "pii-spans")
-    each = rows.where(F.size("values") > 0).select("row", "fixed", F.explode("values").alias("v")).select(
-        "row", "fixed", "v.*").withColumn("same", F.filter("fixed", lambda s: (
-            s["start"] == F.col("start")) & (s["end"] == F.col("end")))).withColumn(
-        "free", ~F.exists("fixed", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-    found = each.where(F.col("free") | (F.size("same") > 0)).select(
-        "row", "start", "end", "value", "patterns", F.get("same", F.lit(0))["kind"].alias("kind"))
+        runs(F.col("text")).alias("runs")), "pii-spans")
+    found = instances(rows)
     good = learn_patterns(found)
     learned = found.where("kind is null").select("row", "start", "end", F.explode("patterns").alias("pattern")).join(
         good, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind")).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("learned"))
-    return rows.select("doc_id", "row", "fixed").join(learned, "row", "left").select(
-        "doc_id", "fixed", F.coalesce("learned", F.array().cast(rows.schema["fixed"].dataType)).alias("learned"))
+        apart(F.collect_list(F.struct("start", (-F.col("end")).alias("back"), "kind"))).alias("learned"))
+    fixed = F.transform("fixed", lambda s: F.struct(
+        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))).alias("fixed")
+    return rows.select("doc_id", "row", fixed).join(learned, "row", "left").select(
+        "doc_id", "fixed", F.coalesce("learned", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("learned"))
 
 
 def written(spans: Column) -> Column:

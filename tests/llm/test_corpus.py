@@ -173,6 +173,17 @@ def test_personal_data_positions(spark, empty):
     assert personal_data.personal_spans(empty).isEmpty()
 
 
+def test_personal_data_of_several_words_is_learned(spark):
+    # made-up numbers and addresses; the last of each kind fails its check
+    cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "4012 8888 8888 1881", "6011 1111 1111 1117",
+             "4111 1111 1111 1112"]
+    mails = ["ann@mail.test", "bob@post.test", "cy@home.test", "di@work.test", "jörg@büro.test"]
+    texts = [f"card: {c} or {m} end" for c, m in zip(cards, mails)]
+    found = {r["doc_id"]: r for r in personal_data.personal_spans(spark.createDataFrame(
+        [(i, t, "", "", 0, "") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [texts[4][s["start"]:s["end"]] for s in found[4]["learned"]] == ["4111 1111 1111 1112", "jörg@büro.test"]
+
+
 def test_toxic_words_are_learned(spark, docs):
     toxic = [(i, f"{made_up(i, 60)} vile{i % 3} {made_up(i + 999, 60)}", 1) for i in range(60)]
     plain = [(100 + i, made_up(i + 500, 120), 0) for i in range(200)]
