@@ -3,8 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their formats and
 checks. They are the seeds of a bootstrap: the shape of a value, alone or with the word before
 or after it, is a pattern. Patterns and the values found in them form a graph on which
-confidence passes back and forth: a value is as good as its best pattern. Patterns of high
-confidence then mark values that fail the checks, such as a card number with a wrong digit.
+confidence passes back and forth: a pattern is as good as the share of known values among all
+its values, a value as good as its best pattern. Patterns of high confidence then mark values
+that fail the checks, such as a card number with a wrong digit. Where a shape alone is too
+common, the words around a value decide.
 
 A value is one word or several neighbouring ones, such as a phone number in groups. Each pattern
 holds the shape of a seed, so only runs of as many words as seeds have are looked at.
@@ -176,23 +178,32 @@ def instances(rows: DataFrame) -> DataFrame:
 def learn_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Patterns of high confidence and their kinds: ``pattern, kind``.
 
-    ``found`` has a row for each value with its ``patterns`` and, for seeds, a ``kind``.
+    ``found`` has a row for each value with its ``patterns``, the bare shape first, and, for seeds,
+    a ``kind``. Few values in a context say little, so a context counts as if it held
+    ``LEAST_SEEDS`` more values, as many of them known as in the bare shape.
     """
-    graph = stored(found.select("value", "kind", F.explode("patterns").alias("pattern")).groupBy(
-        "value", "pattern").agg(F.max("kind").alias("kind")), "pii-graph")
+    graph = stored(found.select("value", "kind", F.get("patterns", F.lit(0)).alias("shape"), F.explode(
+        "patterns").alias("pattern")).groupBy("value", "shape", "pattern").agg(F.max("kind").alias("kind")), "pii-graph")
     known = graph.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind")).withColumn(
         "trust", F.lit(1.0))
     for left in reversed(range(rounds)):
-        met = graph.select("value", "pattern").join(known, "value")
-        trust = met.groupBy("pattern", "kind").agg(F.sum("trust").alias("sum"), F.count("*").alias("n"))
-        total = trust.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.struct("sum", "kind")).alias("best"))
-        good = stored(total.where(F.col("best.sum") >= LEAST_SEEDS).select(
-            "pattern", F.col("best.kind").alias("kind"), (F.col("best.sum") / F.col("all")).alias("trust")).where(
+        met = graph.select("value", "shape", "pattern").join(known, "value", "left")
+        trust = met.groupBy("shape", "pattern", "kind").agg(F.sum("trust").alias("sum"), F.count("*").alias("n"))
+        total = stored(trust.groupBy("shape", "pattern").agg(
+            F.sum("n").alias("all"), F.max(F.struct("sum", "kind")).alias("best")), "pii-trust")
+        bare = total.where("pattern = shape").select(
+            "shape", F.col("best.kind").alias("main"), (F.col("best.sum") / F.col("all")).alias("share"))
+        usual = F.when(F.col("best.kind") == F.col("main"), F.col("share")).otherwise(0.0)
+        more = F.when(F.col("pattern") == F.col("shape"), 0).otherwise(LEAST_SEEDS)
+        good = stored(total.where(F.col("best.sum") >= LEAST_SEEDS).join(F.broadcast(bare), "shape").select(
+            "pattern", F.col("best.kind").alias("kind"),
+            ((F.col("best.sum") + more * usual) / (F.col("all") + more)).alias("trust")).where(
             F.col("trust") >= CONFIDENCE), "pii-patterns")
         if left:
             reached = graph.where("kind is null").drop("kind").join(good, "pattern")
             new = reached.groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("best"))
-            known = stored(known.unionByName(new.select("value", "best.kind", "best.trust")), "pii-values")
+            known = stored(known.unionByName(new.select("value", "best.kind", "best.trust")).groupBy("value").agg(
+                F.max(F.struct("trust", "kind")).alias("best")).select("value", "best.kind", "best.trust"), "pii-values")
     return good.select("pattern", "kind")
 
 

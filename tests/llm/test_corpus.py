@@ -184,6 +184,20 @@ def test_personal_data_of_several_words_is_learned(spark):
     assert [texts[4][s["start"]:s["end"]] for s in found[4]["learned"]] == ["4111 1111 1111 1112", "jörg@büro.test"]
 
 
+def test_words_around_a_number_decide(spark):
+    # made-up numbers: the first 15 pass the check of cards, the others have a wrong last digit
+    def number(i: int, wrong: int) -> str:
+        body = f"4{i * 7919:014d}"
+        twice = [int(d) * (2 - n % 2) for n, d in enumerate(body)]
+        return f"{body}{(wrong - sum(d // 10 + d % 10 for d in twice)) % 10}"
+
+    texts = [f"card {number(i, 0)} paid" for i in range(15)] + [f"card {number(20, 1)} paid"]
+    texts += [f"order {number(i, 1)} sent" for i in range(30, 42)]
+    found = personal_data.personal_spans(spark.createDataFrame(
+        [(i, t, "", "", 0, "") for i, t in enumerate(texts)], DOCS)).where("size(learned) > 0").collect()
+    assert [r["doc_id"] for r in found] == [15]
+
+
 def test_toxic_words_are_learned(spark, docs):
     toxic = [(i, f"{made_up(i, 60)} vile{i % 3} {made_up(i + 999, 60)}", 1) for i in range(60)]
     plain = [(100 + i, made_up(i + 500, 120), 0) for i in range(200)]
