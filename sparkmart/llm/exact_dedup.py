@@ -21,8 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from sparkmart.llm.common import slices, stored, with_ids
+from sparkmart.llm.common import slices, stored
 from sparkmart.llm.words import mix
 from sparkmart.session import read_table
 
@@ -31,17 +32,22 @@ SHARD_ROWS = 50_000
 INDEX = "shard int, levels array<int>, bits binary, digests binary, winners array<long>"
 
 
-def text_digest(docs: DataFrame) -> DataFrame:
-    """``(doc_id, digest)`` for each document: SHA-256 of the text with A-Z lower-cased."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            lower = pc.ascii_lower(part["text"]).cast(pa.binary())
-            made = [hashlib.sha256(x.as_buffer()).digest() for x in lower]
-            yield pa.record_batch([part["doc_id"], pa.array(made, pa.binary())],
-                                  names=["doc_id", "digest"])
+def with_digest(docs: DataFrame, name: str = "digest") -> DataFrame:
+    """Add to each document the SHA-256 of its text with A-Z lower-cased."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = []
+            for part in slices([pa.record_batch([batch["text"].cast(pa.string())], names=["text"])]):
+                lower = pc.ascii_lower(part["text"]).cast(pa.binary())
+                made += [hashlib.sha256(x.as_buffer()).digest() for x in lower]
+            yield pa.record_batch([*batch.columns, pa.array(made, pa.binary())], names=[*batch.schema.names, name])
+
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, StructField(name, BinaryType())]))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        digest, "doc_id long, digest binary")
+
+def text_digest(docs: DataFrame) -> DataFrame:
+    """``(doc_id, digest)`` for each document."""
+    return with_digest(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).drop("text")
 
 
 def places(digests: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -151,19 +157,24 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """The documents that stay, with all their columns: one for each text.
 
-    ``doc_id`` tells documents apart: a repeated row stays once.
+    ``doc_id`` and text tell documents apart, so different texts stay even if they share an id or
+    have none. A repeated row stays once.
     """
-    kept = stored(find_duplicates(docs).where("kept").groupBy("doc_id").agg(
-        F.count("*").alias("_rows")).withColumnRenamed("doc_id", "_kept_id"), "digest-kept")
+    kept = stored(find_duplicates(docs).where("kept").groupBy("doc_id", "digest").agg(
+        F.count("*").alias("_rows")).withColumnsRenamed({"doc_id": "_kept_id", "digest": "_kept"}), "digest-kept")
+    known = with_digest(docs, "_digest")
 
     def of(ids: DataFrame) -> DataFrame:
-        return with_ids(docs, ids, "_kept_id")
+        same = known["doc_id"].eqNullSafe(ids["_kept_id"]) & (known["_digest"] == ids["_kept"])
+        return known.join(ids.hint("merge"), same, "left_semi")
 
     again = kept.where("_rows > 1")
     once = of(kept.where("_rows = 1"))
-    return once if again.isEmpty() else once.unionByName(of(again).dropDuplicates(["doc_id"]))
+    if not again.isEmpty():
+        once = once.unionByName(of(again).dropDuplicates(["doc_id", "_digest"]))
+    return once.drop("_digest")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,13 @@ def test_exact_duplicates(docs, rows, empty):
     assert exact_dedup.find_duplicates(empty).isEmpty()
 
 
+def test_texts_that_share_an_id_or_have_none_stay(spark):
+    texts = [(None, "one"), (None, "two"), (None, "TWO"), (7, "three"), (7, "four"), (7, "four"), (7, "five"), (9, "five")]
+    kept = exact_dedup.drop_duplicates(spark.createDataFrame([(i, t, "", "", 0, "") for i, t in texts], DOCS)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [
+        (0, "one"), (0, "two"), (7, "four"), (7, "three"), (9, "five")]
+
+
 def test_every_digest_has_a_slot_of_its_own():
     digests = np.random.default_rng(1).integers(0, 2**63, (5000, 4)).astype(np.uint64)
     sizes, bits, slots = exact_dedup.build_shard(digests)
