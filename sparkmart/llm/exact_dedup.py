@@ -131,28 +131,31 @@ def look_up(digests: DataFrame, index: DataFrame, shards: int, salts: int) -> Da
         match, "doc_id long, digest binary, keep_id long")
 
 
+def index_texts(groups: DataFrame) -> tuple[DataFrame, int]:
+    """The index over all distinct texts, ``(digest, keep_id)`` rows, and its number of shards.
+
+    Later documents can be looked up in it. A text without any ``doc_id`` has no winner to hold.
+    """
+    winners = groups.where("keep_id is not null")
+    shards = winners.count() // SHARD_DIGESTS + 1
+    return build_index(winners.select("digest", "keep_id"), shards), shards
+
+
 def find_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each document: ``doc_id, keep_id, group_size, kept, digest``.
 
-    Digests that occur more than once form the index. Documents found in it belong to its
-    winner; the others are grouped by themselves. Rows that repeat a ``doc_id`` with the same
-    text count in ``group_size``, and ``kept`` is true for each of them. An empty table gives
-    an empty result.
+    Rows that repeat a ``doc_id`` with the same text count in ``group_size``, and ``kept`` is true
+    for each of them. An empty table gives an empty result.
     """
     digests = stored(text_digest(docs), "digests")
     groups = stored(digests.groupBy("digest").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")
-    repeated = groups.where("group_size > 1 and keep_id is not null")
-    rows, distinct = digests.count(), repeated.count()
-    shards = distinct // SHARD_DIGESTS + 1
-    salts = rows // (SHARD_ROWS * shards) + 1
-    found = stored(look_up(digests, build_index(repeated, shards), shards, salts), "digest-lookups")
-    members = found.where("keep_id is not null").join(
-        repeated.select("digest", "group_size"), "digest")
-    others = found.where("keep_id is null").drop("keep_id").join(
-        groups.where("group_size = 1 or keep_id is null"), "digest")
-    return members.unionByName(others).select(
-        "doc_id", "keep_id", "group_size",
+    index, shards = index_texts(groups)
+    salts = digests.count() // (SHARD_ROWS * shards) + 1
+    found = stored(look_up(digests, stored(index, "digest-index"), shards, salts), "digest-lookups")
+    repeated = groups.where("group_size > 1").select("digest", "group_size")
+    return found.join(repeated, "digest", "left").select(
+        "doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 

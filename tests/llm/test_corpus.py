@@ -72,6 +72,14 @@ def test_texts_that_share_an_id_or_have_none_stay(spark):
         (0, "one"), (0, "two"), (7, "four"), (7, "three"), (9, "five")]
 
 
+def test_later_documents_meet_texts_seen_once(spark):
+    first, later = (exact_dedup.text_digest(spark.createDataFrame(rows, "doc_id long, text string")) for rows in (
+        [(1, "once"), (2, "twice"), (3, "twice")], [(4, "Once"), (5, "twice"), (6, "new")]))
+    index, shards = exact_dedup.index_texts(first.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+    found = exact_dedup.look_up(later, index, shards, 1)
+    assert {r["doc_id"]: r["keep_id"] for r in found.collect()} == {4: 1, 5: 3, 6: None}
+
+
 def test_every_digest_has_a_slot_of_its_own():
     digests = np.random.default_rng(1).integers(0, 2**63, (5000, 4)).astype(np.uint64)
     sizes, bits, slots = exact_dedup.build_shard(digests)
