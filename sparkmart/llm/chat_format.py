@@ -26,6 +26,7 @@ LABEL = regex.compile(r"^\s*(?:[#*>\-]+\s*)?(?:[\[<(]\s*([\p{L}]{1,20}(?: [\p{L}
 
 #: Labels that open fewer than this share of the known lines are one class.
 LEAST_LABEL = 0.001
+OTHER_LABEL = "label=*"
 
 
 class RoleModel(NamedTuple):
@@ -64,9 +65,11 @@ def fit(known: DataFrame) -> RoleModel:
     sums = known.select("text", "states").mapInPandas(count, "what string, a int, b int, n long").groupBy(
         "what", "a", "b").agg(F.sum("n").alias("n"))
     lines = sums.where("what = 'step'").agg(F.sum("n")).first()[0] or 0
-    often = sums.groupBy("what").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_LABEL * lines)
+    rare = F.col("what").startswith("label=") & (F.col("what") != "label=") & (F.col("all") < LEAST_LABEL * lines)
+    counts = sums.join(sums.groupBy("what").agg(F.sum("n").alias("all")), "what").withColumn(
+        "what", F.when(rare, OTHER_LABEL).otherwise(F.col("what"))).groupBy("what", "a", "b").agg(F.sum("n").alias("n"))
     steps, emit = np.ones((len(STATES) + 1, len(STATES))), {}
-    for what, a, b, n in sums.join(often, "what").select("what", "a", "b", "n").toLocalIterator():
+    for what, a, b, n in counts.toLocalIterator():
         if what == "step":
             steps[a, b] += n  # a is -1, the last row, before the first line
         else:
@@ -75,6 +78,8 @@ def fit(known: DataFrame) -> RoleModel:
     steps = np.log(steps / steps.sum(axis=1, keepdims=True))
     features = {f: v / in_state for f, v in emit.items()}
     other = {f: np.full(len(STATES), np.log(0.1)) - np.log(in_state) for f in ("label", "before", "size", "end")}
+    if OTHER_LABEL in features:
+        other["label"] = np.log(features[OTHER_LABEL])
     return RoleModel(steps[-1], steps[:-1], {f: np.log(v) for f, v in features.items()}, other)
 
 

@@ -256,6 +256,15 @@ def test_words_used_before_are_likelier(spark):
     assert s[104] > 2 * s[105]
 
 
+def test_unseen_names_open_turns_like_rare_ones(spark):
+    # made-up chats: each name occurs once, and always opens a user's turn
+    user, more = chat_format.STATES.index(("user", True)), chat_format.STATES.index(("user", False))
+    names = ["".join(p) for p in itertools.product("abcdefghijk", repeat=3)]
+    model = chat_format.fit(spark.createDataFrame(
+        [(f"{n}: hello\nand more", [user, more]) for n in names], "text string, states array<int>"))
+    assert model.other["label"][user] > model.other["label"][more] + 5
+
+
 def test_chat_turns_are_recovered(spark):
     # made-up chats
     chats = [(f"User: {made_up(i, 9)}?\nAssistant: {made_up(i + 50, 30)}.\nand {made_up(i, 5)}.", [2, 4, 5]) for i in range(40)]
