@@ -1,11 +1,13 @@
-"""Toxicity by class-conditional Kneser-Ney bigram models.
-
-One model is learned from toxic documents and one from ordinary ones. Both back off from
-bigrams to the number of different words that precede a word, and from there to the same
-counts over both classes, so that an expression too rare to tell the classes apart weighs the
-same in each. A text is scored by the difference of its two log-likelihoods per word, over the
-whole text and in its most suspect stretch. A logistic curve, fitted on documents that the
-models were not learned from, turns the two into a score from 0 to 1.
+"""Toxicity by class-conditional Kneser-Ney models.
+
+One model is learned from toxic documents and one from ordinary ones. A word is as likely in a
+class as the number of different words that it follows there, so copied passages weigh no more
+than one. The discounts come from the counts of counts. What they take off goes to a back-off that
+both classes share, in which a word counts once for each class that has it: an expression too rare
+to tell the classes apart weighs nearly the same in both. A text is scored by the difference of its
+two log-likelihoods per word, over the whole text and in its most suspect stretch. A logistic
+curve, fitted on documents that the models were not learned from, turns the two into a score from
+0 to 1.
 """
 
 from __future__ import annotations
@@ -15,68 +17,52 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm.common import slices, stored
-from sparkmart.llm.words import Words, hash_words, mix
+from sparkmart.llm.words import Words, hash_words
 from sparkmart.session import read_table
 
 #: Labelled documents of each class that the models are learned from, at most.
-SAMPLE = 1000
-#: Taken off every count, so that what occurs no more often says nothing about a class.
-DISCOUNT = 3.0
-#: Words that back off after every context, so that a rare one weighs alike in both classes.
-PRIOR = 100.0
-STRETCH = 1
+SAMPLE = 2000
+#: Words of the stretch that is looked at by itself.
+STRETCH = 10
 RIDGE = 1e-4
 
 
 class Model(NamedTuple):
-    """Probabilities of the toxic (0) and ordinary (1) class, by sorted word and pair hashes."""
+    """By sorted word hash, how much likelier a word is in toxic texts, as a logarithm."""
 
     words: np.ndarray
-    single: np.ndarray  # of each word, by class
-    back: np.ndarray  # weight of backing off after each word, by class
-    unknown: np.ndarray
-    pairs: np.ndarray
-    double: np.ndarray  # what each pair has beyond backing off, by class
-
-
-def pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left + mix(right + np.uint64(1)))
-
-
-def learn(toxic: np.ndarray, left: np.ndarray, right: np.ndarray, count: np.ndarray) -> Model:
-    """Both models from the number of times each pair of words occurs in each class."""
-    words, place = np.unique(np.concatenate([left, right]), return_inverse=True)
-    v, w = place[:len(left)], place[len(left):]
-    pairs, pair = np.unique(pair_key(left, right), return_inverse=True)
-    size = len(words)
-    shared = np.bincount(w, minlength=size) + 0.5
-    floor = 0.5 / (shared.sum() + 0.5)
-    shared = shared / (shared.sum() + 0.5)
-    single, back = np.empty((2, size)), np.ones((2, size))
-    double, unknown = np.zeros((2, len(pairs))), np.empty(2)
-    for c in (0, 1):
-        own = toxic == 1 - c
-        before = np.bincount(w[own], minlength=size)  # different words before each word
-        kinds = max(before.sum(), 1)
-        left_over = max(np.minimum(before, DISCOUNT).sum(), 1) / kinds
-        single[c] = np.maximum(before - DISCOUNT, 0) / kinds + left_over * shared
-        unknown[c] = left_over * floor
-        total = np.bincount(v[own], count[own], size)
-        free = np.bincount(v[own], np.minimum(count[own], DISCOUNT), size)
-        back[c] = (free + PRIOR) / (total + PRIOR)
-        double[c][pair[own]] = np.maximum(count[own] - DISCOUNT, 0) / (total + PRIOR)[v[own]]
-    return Model(words, single, back, unknown, pairs, double)
-
-
-def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(table):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-    return at, table[at] == wanted
+    ratio: np.ndarray
+    unknown: float
+
+
+def discounts(counts: np.ndarray) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2, and 3 or more, from how many counts are 1, 2, 3 and 4."""
+    n = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+    if not all(n):
+        return np.array([0, 0.5, 0.5, 0.5])
+    y = n[0] / (n[0] + 2 * n[1])
+    return np.array([0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k) for k in (1, 2, 3))])
+
+
+def learn(words: np.ndarray, counts: np.ndarray) -> Model:
+    """Compare both models; ``counts`` has a row for toxic and one for ordinary texts, with the
+    number of different words that each word follows there."""
+    order = np.argsort(words)
+    words, counts = words[order], counts[:, order]
+    shared = (counts > 0).sum(axis=0)
+    total = shared.sum() + 1
+    each, unknown = [], []
+    for own in counts:
+        off = discounts(own)[np.minimum(own, 3)]
+        size = max(own.sum(), 1)
+        left = off.sum() / size if off.any() else 1.0
+        each.append(np.log((own - off) / size + left * np.maximum(shared, 0.5) / total))
+        unknown.append(np.log(left / total))
+    return Model(words, each[0] - each[1], float(unknown[0] - unknown[1]))
 
 
 def features(model: Model, words: Words) -> np.ndarray:
@@ -84,16 +70,11 @@ def features(model: Model, words: Words) -> np.ndarray:
     h, n = words.hashes, len(words.hashes)
     if not n:
         return np.zeros((2, len(words.counts)))
-    at, known = find(model.words, h)
-    single = np.where(known, model.single[:, at], model.unknown[:, None])
-    start = np.zeros(n, bool)
-    start[words.first[:-1][words.counts > 0]] = True
-    left = np.roll(h, 1)
-    left[start] = 0
-    back = np.where(np.roll(known, 1) & ~start, np.roll(model.back[:, at], 1, axis=1), 1.0)
-    pair, met = find(model.pairs, pair_key(left, h))
-    p = back * single + np.where(met & ~start, model.double[:, pair], 0.0)
-    total = np.concatenate([[0.0], np.cumsum(np.log(p[0]) - np.log(p[1]))])
+    ratio = np.full(n, model.unknown)
+    if len(model.words):
+        at = np.minimum(np.searchsorted(model.words, h), len(model.words) - 1)
+        ratio = np.where(model.words[at] == h, model.ratio[at], ratio)
+    total = np.concatenate([[0.0], np.cumsum(ratio)])
     count = np.maximum(words.counts, 1)
     whole = (total[words.first[1:]] - total[words.first[:-1]]) / count
     end = np.minimum(np.arange(n) + STRETCH, np.repeat(words.first[1:], words.counts))
@@ -121,17 +102,19 @@ def fit_curve(x: np.ndarray, y: np.ndarray, share: float, steps: int = 50) -> np
     return b
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.ndarray]:
-    """Models and curve from ``(doc_id, text, toxic)`` rows, ``sample`` of each class at most.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.ndarray]:
+    """Models and curve from the texts of ``docs`` and ``labels`` of ``(doc_id, toxic)``.
 
-    The sample is drawn by a hash of ``doc_id``; its word pairs come to the driver, whose
-    number the sample bounds. Each half is scored by models of the other to fit the curve.
+    At most ``sample`` documents of each class are drawn, by a hash of ``doc_id``; only their texts
+    are fetched, and only what is known of their words comes to the driver. Each half is scored by
+    models of the other to fit the curve.
     """
-    share = labelled.agg(F.avg("toxic")).first()[0]
-    toxic = labelled.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(sample)
-    plain = labelled.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(sample)
-    rows = stored(toxic.unionByName(plain).select(
-        "text", "toxic", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int").alias("half")), "toxic-sample")
+    share = labels.agg(F.avg("toxic")).first()[0]
+    drawn = [labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(sample) for toxic in (1, 0)]
+    half = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int")
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select(
+        "text", "toxic", half.alias("half")), "toxic-sample")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -142,18 +125,16 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.ndarray]:
             yield pa.record_batch([pa.array(x) for x in (*own, left.view(np.int64), words.hashes.view(np.int64))],
                                   names=["toxic", "half", "a", "b"])
 
-    counted = rows.mapInArrow(pairs, "toxic int, half int, a long, b long").groupBy(
-        "toxic", "half", "a", "b").count().toArrow()
-    label, half, a, b, n = (counted[c].to_numpy() for c in counted.column_names)
-    a, b = a.view(np.uint64), b.view(np.uint64)
+    def seen(toxic: int, halves: int) -> Column:
+        return F.count_if((F.col("toxic") == toxic) & (F.col("halves").bitwiseAND(halves) > 0))
 
-    def model(own: np.ndarray) -> Model:
-        order = np.lexsort((b[own], a[own], label[own]))
-        t, l, r, k = (x[own][order] for x in (label, a, b, n))
-        new = np.flatnonzero(np.append(True, (t[1:] != t[:-1]) | (l[1:] != l[:-1]) | (r[1:] != r[:-1]))) if len(t) else order
-        return learn(t[new], l[new], r[new], np.add.reduceat(k, new) if len(t) else k)
-
-    other = rows.sparkSession.sparkContext.broadcast([model(half == 1), model(half == 0)])
+    known = rows.mapInArrow(pairs, "toxic int, half int, a long, b long").groupBy("toxic", "a", "b").agg(
+        F.bit_or(F.col("half") + 1).alias("halves")).groupBy("b").agg(*[
+            seen(toxic, halves).cast("int").alias(f"n{toxic}{halves}") for halves in (1, 2, 3) for toxic in (1, 0)]).toArrow()
+    word = known["b"].to_numpy().view(np.uint64)
+    first, second, whole = (learn(word, np.stack([known[f"n{toxic}{halves}"].to_numpy() for toxic in (1, 0)]))
+                            for halves in (1, 2, 3))
+    other = rows.sparkSession.sparkContext.broadcast([second, first])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -162,8 +143,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> tuple[Model, np.ndarray]:
             yield pa.record_batch([pa.array(x[0]), pa.array(x[1]), part["toxic"]], names=["whole", "peak", "toxic"])
 
     x = rows.mapInArrow(measure, "whole double, peak double, toxic int").toPandas().sort_values(["whole", "peak", "toxic"])
-    return model(half >= 0), fit_curve(x[["whole", "peak"]].to_numpy().T, x["toxic"].to_numpy(),
-                                        0.5 if share is None else share)
+    return whole, fit_curve(x[["whole", "peak"]].to_numpy().T, x["toxic"].to_numpy(), 0.5 if share is None else share)
 
 
 def score(docs: DataFrame, model: Model, curve: np.ndarray) -> DataFrame:
@@ -189,7 +169,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
     labels = read_table(spark, data_dir, "labels").where("toxic is not null").select(
         "doc_id", F.col("toxic").cast("int"))
-    model, curve = fit(docs.where(fold != 0).join(labels, "doc_id"))
+    model, curve = fit(docs, labels.where(fold != 0))
     return score(docs, model, curve).select(
         "doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

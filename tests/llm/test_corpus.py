@@ -8,11 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmart.llm import (bpe, chat_format, exact_dedup, lm_score, mixing, ngram_join, personal_data, quality,
                            token_files, toxicity)
+from sparkmart.llm.words import hash_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 WORDS = "alpha beta gamma delta omega sigma kappa theta lambda zeta eta iota".split()
@@ -216,17 +218,46 @@ def test_words_around_a_number_decide(spark):
 def test_toxic_words_are_learned(spark, docs):
     toxic = [(i, f"{made_up(i, 60)} vile{i % 3} {made_up(i + 999, 60)}", 1) for i in range(60)]
     plain = [(100 + i, made_up(i + 500, 120), 0) for i in range(200)]
-    model, curve = toxicity.fit(spark.createDataFrame([*toxic, *plain], "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame([*toxic, *plain], "doc_id long, text string, toxic int")
+    model, curve = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
     held = [(900, f"{made_up(77, 300)} vile1 {made_up(78, 20)}", "", "", 0, ""), (901, made_up(79, 300), "", "", 0, "")]
     score = {r[0]: r[1] for r in toxicity.score(spark.createDataFrame(held, DOCS), model, curve).collect()}
     assert score[900] > 0.5 > score[901]
     assert toxicity.score(docs, model, curve).where("score between 0 and 1").count() == docs.count()
 
 
-def test_lattice_adds_up_all_segmentations():
-    from sparkmart.llm.words import hash_words
-    import pyarrow as pa
+def test_toxicity_model_equals_a_plain_count(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(WORDS[i % 2 * 3:i % 2 * 3 + 9], k=rng.randrange(1, 30))), i % 2) for i in range(40)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model, _ = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
+    before: dict = {1: {}, 0: {}}
+    for _, text, toxic in rows:
+        for a, b in itertools.pairwise([None, *text.split()]):
+            before[toxic].setdefault(b, set()).add(a)
+    follows = {c: {w: len(s) for w, s in before[c].items()} for c in before}
+    spread = {w: (w in follows[0]) + (w in follows[1]) for w in WORDS}
+
+    def likelihood(word: str, c: int) -> float:
+        own = follows[c]
+        off = toxicity.discounts(np.array(list(own.values())))
+        total = sum(own.values())
+        back = sum(off[min(n, 3)] for n in own.values()) / total * spread[word] / (sum(spread.values()) + 1)
+        return (own.get(word, 0) - off[min(own.get(word, 0), 3)]) / total + back
+
+    hashes = hash_words(pa.array([" ".join(WORDS)])).hashes
+    want = [np.log(likelihood(w, 1) / likelihood(w, 0)) for w in WORDS]
+    assert model.ratio[np.searchsorted(model.words, hashes)] == pytest.approx(want)
+
 
+def test_toxicity_without_labels_or_documents(spark, docs, empty):
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    model, curve = toxicity.fit(docs, none)
+    assert all(abs(r["score"] - 0.5) < 0.01 for r in toxicity.score(docs, model, curve).collect())
+    assert toxicity.score(empty, *toxicity.fit(empty, none)).isEmpty()
+
+
+def test_lattice_adds_up_all_segmentations():
     names = ["a", "b", "ab"]
     hashes = hash_words(pa.array(names)).hashes
     order = np.argsort(hashes)
