@@ -1,11 +1,11 @@
 """How far the sources of a language differ in the terms that they use.
 
 Term frequencies are counted by single-pass in-memory indexing. Each task builds postings of its
-documents in memory; when they fill it, they are spilled as a run sorted by term. The runs are
-dealt to shards by a hash of term and source and merged there with a heap. No task holds more
+documents in memory; when they fill it, they are spilled as runs sorted by term, one for each
+group (language and source). The runs are dealt to shards by a hash and merged there with a heap. No task holds more
 than its own block of postings or its shard of the runs.
 
-A group (language and source) gives each of the ``V`` terms of its language the share
+A group gives each of the ``V`` terms of its language the share
 ``1 + floor(SCALE * (count + 1) / (N + V))``, with ``N`` the group's count of all of them. The
 divergence of ``p`` from ``q`` is the sum of ``floor((p - q)**2 / q)`` over the terms. Most terms
 are missing in most groups, so for two groups the sum is put together from what each group's own
@@ -16,11 +16,10 @@ streamed from the postings of each term. Everything is integer arithmetic.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from heapq import merge
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.common import slices, stored
+from sparkmart.llm.words import hash_words, mix
 from sparkmart.session import read_table
 
 #: Letters and everything outside ASCII, in the bytes of a text after lower-casing.
@@ -46,7 +46,7 @@ TOP_TERMS = 200
 #: Pairs of sources whose corrections a task works out at once.
 PAIRS = 1_000_000
 
-KEYS = ["term", "lang", "source"]
+PARTS = ["lang", "source", "terms", "n", "docs"]
 
 
 def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
@@ -60,18 +60,16 @@ def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
 
 
 def spill_runs(docs: DataFrame, block: int = BLOCK_POSTINGS) -> DataFrame:
-    """Sorted runs of postings: how often a block's documents of one language and source use each
-    term (``n``), and in how many of them it occurs (``docs``). ``run`` numbers a task's runs."""
-    def spill(postings: dict, number: int) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches([pa.record_batch([
-            pa.array(list(total), pa.binary()).cast(pa.string()), pa.array([lang] * len(total), pa.string()),
-            pa.array([source] * len(total), pa.string()), pa.array(list(total.values()), pa.int64()),
-            pa.array([seen[term] for term in total], pa.int64()), pa.array([number] * len(total), pa.int32())],
-            names=[*KEYS, "n", "docs", "run"]) for (lang, source), (total, seen) in postings.items()])
-        yield from rows.sort_by([(k, "ascending") for k in KEYS]).combine_chunks().to_batches(50_000)
+    """Runs of postings, packed in ``PARTS``: the terms of a block's documents of one language and
+    source in order, how often each occurs (``n``), and in how many documents (``docs``)."""
+    def spill(postings: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (total, seen) in postings.items():
+            terms = sorted(total)
+            n, docs = (np.fromiter(map(c.__getitem__, terms), np.int64, len(terms)) for c in (total, seen))
+            yield pa.record_batch([[lang], [source], [b" ".join(terms)], [n.tobytes()], [docs.tobytes()]], names=PARTS)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings, held, number = {}, 0, 0
+        postings, held = {}, 0
         for part in slices(batches):
             for text, lang, source in zip(part["text"], part["lang"].to_pylist(), part["source"].to_pylist()):
                 total, seen = postings.setdefault((lang, source), (Counter(), Counter()))
@@ -83,56 +81,54 @@ def spill_runs(docs: DataFrame, block: int = BLOCK_POSTINGS) -> DataFrame:
                 seen.update(once)
                 held += len(total) - before
                 if held >= block:
-                    yield from spill(postings, number)
-                    postings, held, number = {}, 0, number + 1
-        if postings:
-            yield from spill(postings, number)
+                    yield from spill(postings)
+                    postings, held = {}, 0
+        yield from spill(postings)
 
     return docs.select("lang", "source", "text").mapInArrow(
-        index, "term string, lang string, source string, n long, docs long, run int")
+        index, "lang string, source string, terms binary, n binary, docs binary").where(F.length("terms") > 0)
 
 
 def merge_runs(runs: DataFrame, shard: int = SHARD_POSTINGS) -> DataFrame:
-    """The postings of all runs, added up: one row for each term, language and source."""
-    columns = [*KEYS, "n", "docs"]
-    shards = F.lit(runs.count() // shard + 1)
+    """The postings of all runs, added up: one row for each language, source and term."""
+    shards = (runs.agg(F.sum(F.length("n"))).first()[0] or 0) // (8 * shard) + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            run, home = (rows[c].to_numpy() for c in ("run", "shard"))
-            order = np.lexsort((run, home))  # each part keeps the order of its run
-            rows, run, home = rows.take(pa.array(order)).combine_chunks(), run[order], home[order]
-            new = np.flatnonzero((np.diff(home, prepend=-1) != 0) | (np.diff(run, prepend=-1) != 0))
-            edge = pa.array(np.append(new, len(run)), pa.int32())
-            return pa.record_batch([pa.array(home[new])] + [
-                pa.ListArray.from_arrays(edge, rows[c].chunk(0)) for c in columns], names=["shard", *columns])
-
-        held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += len(batch)
-            if size >= shard:
-                yield pack(held)
-                held, size = [], 0
-        if size:
-            yield pack(held)
+            for lang, source, terms, n, docs in zip(*(batch[c].to_pylist() for c in PARTS)):
+                home = hash_words(pa.array([terms], pa.binary()).cast(pa.string()), fold=False).hashes
+                home = (mix(home + np.uint64(zlib.crc32(f"{lang} {source}".encode()))) % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(home, kind="stable")  # each part keeps the order of its run
+                terms = np.array(terms.split(b" "), object)[order]
+                n, docs = (np.frombuffer(x, np.int64)[order] for x in (n, docs))
+                names, first = np.unique(home[order], return_index=True)
+                cuts = list(zip(first, np.append(first[1:], len(home))))
+                yield pa.record_batch([
+                    names, [lang] * len(names), [source] * len(names), [b" ".join(terms[i:j]) for i, j in cuts],
+                    [n[i:j].tobytes() for i, j in cuts], [docs[i:j].tobytes() for i, j in cuts]], names=["shard", *PARTS])
 
     def combine(parts: pa.Table) -> pa.Table:
-        def rows(i: int) -> Iterator[tuple]:
-            return zip(*(parts[c][i].values.to_numpy(zero_copy_only=False).tolist() for c in columns))
-
+        groups = {}
+        for lang, source, terms, n, docs in zip(*(parts[c].to_pylist() for c in PARTS)):
+            groups.setdefault((lang, source), []).append(
+                zip(terms.split(b" "), np.frombuffer(n, np.int64).tolist(), np.frombuffer(docs, np.int64).tolist()))
         out = []
-        for key, same in groupby(merge(*map(rows, range(len(parts)))), key=itemgetter(0, 1, 2)):
-            n = docs = 0
-            for row in same:
-                n, docs = n + row[3], docs + row[4]
-            out.append((*key, n, docs))
-        return pa.table(dict(zip(columns, map(list, zip(*out)))))
-
-    dealt = runs.withColumn("shard", F.pmod(F.xxhash64(*KEYS), shards)).mapInArrow(
-        deal, "shard long, term array<string>, lang array<string>, source array<string>, n array<long>, docs array<long>")
-    return dealt.groupBy("shard").applyInArrow(combine, "term string, lang string, source string, n long, docs long")
+        for (lang, source), each in groups.items():
+            terms, n, docs = [], [], []
+            for term, more, within in merge(*each):
+                if terms and terms[-1] == term:
+                    n[-1] += more
+                    docs[-1] += within
+                else:
+                    terms.append(term)
+                    n.append(more)
+                    docs.append(within)
+            out.append(pa.table([[lang] * len(n), [source] * len(n), pa.array(terms, pa.binary()).cast(pa.string()), n, docs],
+                                names=["lang", "source", "term", "n", "docs"]))
+        return pa.concat_tables(out)
+
+    return runs.mapInArrow(deal, "shard long, lang string, source string, terms binary, n binary, docs binary").groupBy(
+        "shard").applyInArrow(combine, "lang string, source string, term string, n long, docs long")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
