@@ -63,6 +63,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders right under ``path`` (one listing; none if it is missing)."""
+    fs, p = _fs_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create folder ``path`` and its parents."""
     fs, p = _fs_path(spark, path)

@@ -7,15 +7,20 @@ simply part of a later batch. After the facts, a load-log row records the latest
 whole fact table, and a ledger row per step records the batch (its row count and the last
 commit consumed). A commit marker, written after all of them, makes the batch visible.
 
-Copies of a log row share its commit. Within a batch they collapse with ``dropDuplicates``;
-against earlier batches the batch's counted keys are anti-joined with the keys recorded for
-the same commits, which are stored partitioned by commit id so only those commits are read.
+What a batch must know of all earlier ones, the last commit and the running totals, stands in
+one progress row that each batch reads from the batch before and writes anew. So a batch costs
+the same however many went before it.
+
+Copies of a log row share its commit. Within a batch they collapse with ``dropDuplicates``.
+Only commits up to the last one consumed can have copies in earlier batches: the counted keys of
+those are anti-joined with the keys recorded for the same commits, which lie in a folder for each
+commit, so no others are read.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,7 +38,11 @@ LEDGER_SCHEMA = schema_of(
 RESET_SCHEMA = schema_of("reset_after_batch bigint, reset_at timestamp_ntz")
 SEEN_SCHEMA = schema_of("_row_id bigint, _action string, batch_id bigint, attempt string, "
                         "_commit_id bigint")
+PROGRESS_SCHEMA = schema_of("last_commit_id bigint, max_loaded_month timestamp_ntz, "
+                            "number_of_rides bigint, total_duration bigint")
 ONE_MINUTE = {"processingTime": "1 minute"}
+# A batch with more late commits than this reads the recorded keys of all commits.
+LATE_COMMITS = 1000
 
 
 class MonthlyFactRefresh:
@@ -49,6 +58,7 @@ class MonthlyFactRefresh:
         self.facts = f"{root}/fact_rides"
         self.load_log = f"{root}/log_fact_rides"
         self.ledger = f"{root}/run_ledger"
+        self.progress = f"{root}/progress"
         self.seen = f"{root}/consumed_keys"
         self.resets = f"{root}/resets"
         self.checkpoint = f"{root}/_checkpoint"
@@ -73,19 +83,30 @@ class MonthlyFactRefresh:
         """Every recorded run, across resets."""
         return self.batches.read(self.ledger, LEDGER_SCHEMA)
 
-    # -- one micro-batch ---------------------------------------------------------------
-    def _prior_keys(self, counted: DataFrame, batch_id: int) -> DataFrame:
-        """Keys counted by earlier batches for the commits present in this batch.
+    def totals(self) -> DataFrame:
+        """One row: the last commit consumed, and latest month, rides and duration of all facts
+        visible now. It is empty before the first batch."""
+        last = self.batches.latest()
+        row = self.batches.read_batch(self.progress, PROGRESS_SCHEMA, last)
+        return row if last is None else row.select("last_commit_id", *self._since_reset(last))
 
-        The key table is partitioned by commit id, so the semi-join reads only the partitions of
-        the batch's commits.
-        """
-        seen = self.spark.read.schema(SEEN_SCHEMA).parquet(self.seen)
-        commits = counted.select("_commit_id").distinct()
-        seen = seen.join(commits, "_commit_id", "left_semi")
-        applied = self.batches.committed().where(F.col("batch_id") < batch_id)
-        return (seen.where(F.col("batch_id") < batch_id)
-                .join(applied, ["batch_id", "attempt"], "left_semi").select(*CHANGE_KEY))
+    def _since_reset(self, batch_id: int) -> list[Column]:
+        """The running totals after a batch, which a reset right after it empties."""
+        gone = path_exists(self.spark, f"{self.resets}/after={batch_id}")
+        return [F.lit(None).cast(f.dataType).alias(f.name) if gone else F.col(f.name)
+                for f in PROGRESS_SCHEMA.fields[1:]]
+
+    # -- one micro-batch ---------------------------------------------------------------
+    def _prior_keys(self, commits: list[int], batch_id: int) -> DataFrame | None:
+        """Keys of the given commits that earlier batches counted, if there are any."""
+        paths = [f"{self.seen}/_commit_id={c}" for c in commits] if len(commits) <= LATE_COMMITS else [self.seen]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
+            return None
+        seen = (self.spark.read.schema(SEEN_SCHEMA).option("basePath", self.seen).parquet(*paths)
+                .where(F.col("batch_id") < batch_id))
+        writers = [r[0] for r in seen.select("batch_id").distinct().collect()]
+        return seen.join(self.batches.committed(writers), ["batch_id", "attempt"], "left_semi").select(*CHANGE_KEY)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Aggregate one batch of log rows into facts, log and ledger (idempotent)."""
@@ -96,17 +117,19 @@ class MonthlyFactRefresh:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             scheduled = utc_now()
+            before = self.batches.read_batch(self.progress, PROGRESS_SCHEMA, batch_id - 1).select(
+                "last_commit_id", *self._since_reset(batch_id - 1)).first()
+            last, month, rides, duration = before or (None, None, None, None)
             stats = batch.agg(F.count(F.lit(1)).alias("n"),
                               F.max("_commit_id").alias("top")).first()
-            earlier = self.ledger_rows().where(F.col("batch_id") < batch_id)
-            prev_top = earlier.agg(F.max("last_commit_id")).first()[0]
-            last_commit = max([v for v in (prev_top, stats["top"]) if v is not None],
-                              default=None)
+            last_commit = max((v for v in (last, stats["top"]) if v is not None), default=None)
 
             counted = new_rows(batch)
-            if path_exists(spark, self.seen):
-                counted = counted.join(self._prior_keys(counted, batch_id), CHANGE_KEY,
-                                       "left_anti")
+            late = [] if last is None else [r[0] for r in counted.where(
+                F.col("_commit_id") <= last).select("_commit_id").distinct().collect()]
+            prior = self._prior_keys(late, batch_id)
+            if prior is not None:
+                counted = counted.join(prior, CHANGE_KEY, "left_anti")
             counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
             (counted.select("_row_id", "_action", F.lit(batch_id).cast("bigint")
                             .alias("batch_id"), F.lit(attempt).alias("attempt"), "_commit_id")
@@ -114,16 +137,15 @@ class MonthlyFactRefresh:
             facts = conform(monthly_facts(counted), FACT_SCHEMA)
             path = self.batches.write(facts, self.facts, batch_id, attempt)
             counted.unpersist()
-            written = spark.read.schema(FACT_SCHEMA).parquet(path)
+            added = spark.read.schema(FACT_SCHEMA).parquet(path).agg(
+                F.max("month").alias("month"), F.sum("number_of_rides").alias("rides"),
+                F.sum("total_duration").alias("duration")).first()
             ledger = [("aggregate", scheduled, last_commit, int(stats["n"]))]
-            if not written.isEmpty():
-                visible = self.fact_rows().unionByName(
-                    written.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-                seen = visible.agg(F.count(F.lit(1)).alias("n"),
-                                   F.max("month").alias("m")).first()
+            if added["rides"]:
+                month = max(v for v in (month, added["month"]) if v is not None)
+                rides, duration = (rides or 0) + added["rides"], (duration or 0) + (added["duration"] or 0)
                 logged = utc_now()
-                row = spark.range(1).select(F.lit(seen["m"]).cast("timestamp_ntz")
-                                            .alias("max_loaded_month"),
+                row = spark.range(1).select(F.lit(month).cast("timestamp_ntz").alias("max_loaded_month"),
                                             ntz(logged).alias("inserted_date"))
                 self.batches.write(row, self.load_log, batch_id, attempt)
                 ledger.append(("log", logged, last_commit, int(stats["n"])))
@@ -132,6 +154,8 @@ class MonthlyFactRefresh:
                 "step string, scheduled_time string, last_commit_id bigint, rows_in bigint")
             self.batches.write(rows.withColumn("scheduled_time", ntz(F.col("scheduled_time"))),
                                self.ledger, batch_id, attempt)
+            self.batches.write(spark.createDataFrame([(last_commit, month, rides, duration)], PROGRESS_SCHEMA),
+                               self.progress, batch_id, attempt)
             self.batches.commit(batch_id, attempt)
         finally:
             batch.unpersist()
@@ -166,12 +190,11 @@ class MonthlyFactRefresh:
         Nothing is deleted: a reset marker hides every batch applied so far, and the next
         refresh continues from the checkpointed offset with only newly appended rows.
         """
-        top = self.batches.committed().agg(F.max("batch_id")).first()[0]
-        mark = self.spark.createDataFrame(
-            [(-1 if top is None else int(top), utc_now())],
-            "reset_after_batch bigint, reset_at string")
+        top = self.batches.latest()
+        top = -1 if top is None else top
+        mark = self.spark.createDataFrame([(top, utc_now())], "reset_after_batch bigint, reset_at string")
         (mark.withColumn("reset_at", ntz(F.col("reset_at")))
-         .write.mode("append").parquet(self.resets))
+         .write.mode("append").parquet(f"{self.resets}/after={top}"))
 
 
 def monthly_totals(facts: DataFrame) -> DataFrame:

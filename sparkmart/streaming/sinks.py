@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmart.session import is_file, path_exists
+from sparkmart.session import child_names, is_file, path_exists
 
 COMMIT_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampNTZType()),
                               T.StructField("batch_id", T.LongType()),
@@ -53,18 +54,34 @@ class BatchTables:
         row.write.mode("errorifexists").parquet(
             f"{self.commits}/batch_id={batch_id}/attempt={attempt}")
 
-    def committed(self) -> DataFrame:
-        """(batch_id, attempt) of every applied batch; the first commit wins if a batch was
-        ever committed twice."""
-        if not path_exists(self.spark, self.commits):
+    def committed(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """(batch_id, attempt) of every applied batch, or of the given ones, whose markers alone
+        are then read. The first commit wins if a batch was ever committed twice."""
+        paths = [self.commits] if batches is None else [f"{self.commits}/batch_id={b}" for b in batches]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        if not paths:
             return self.spark.createDataFrame([], "batch_id bigint, attempt string")
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits)
+        rows = self.spark.read.schema(COMMIT_SCHEMA).option("basePath", self.commits).parquet(*paths)
         first = F.min(F.struct("committed_at", "attempt"))
         return rows.groupBy("batch_id").agg(first["attempt"].alias("attempt"))
 
     def is_committed(self, batch_id: int) -> bool:
         """Whether a marker row was written; a failed write may leave only its folder."""
-        return not self.committed().where(F.col("batch_id") == batch_id).isEmpty()
+        return not self.committed([batch_id]).isEmpty()
+
+    def latest(self) -> int | None:
+        """The last applied batch, from the names of the markers."""
+        names = child_names(self.spark, self.commits)
+        found = sorted((int(n.split("=")[1]) for n in names if n.startswith("batch_id=")), reverse=True)
+        return next((b for b in found if self.is_committed(b)), None)
+
+    def read_batch(self, table: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
+        """Rows that one applied batch wrote to ``table``, without a look at any other batch."""
+        done = None if batch_id is None else self.committed([batch_id]).first()
+        path = done and f"{table}/batch_id={batch_id}/attempt={done['attempt']}"
+        if not path or not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, table: str, schema: T.StructType, after_batch: int | None = None) -> DataFrame:
         """Committed rows of ``table`` with ``batch_id`` (empty if none was written)."""

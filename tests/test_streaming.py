@@ -52,6 +52,26 @@ def test_batches_idle_run_reset_and_continue(spark, scratch):
     assert p.fact_rows().count() == 2
 
 
+def test_a_batch_reads_no_more_after_many_others(spark, scratch, monkeypatch):
+    p = MonthlyFactRefresh(spark, [], f"{scratch}/refresh")
+    asked = []
+    committed = p.batches.committed
+    monkeypatch.setattr(p.batches, "committed", lambda batches=None: asked.append(batches) or committed(batches))
+    for n in range(12):
+        del asked[:]
+        p.apply_batch(_month(spark, 1 + n % 6, 2, 10 * n, n), n)
+        assert None not in asked and {b for some in asked for b in some} <= {n - 1, n}
+    months = [r[0].month for r in p.log_rows().orderBy("inserted_date").collect()]
+    assert months == [1, 2, 3, 4, 5] + [6] * 7
+    totals = p.totals().first()
+    assert (totals["last_commit_id"], totals["number_of_rides"], totals["total_duration"]) == (11, 24, 12 * 201)
+    p.reset()
+    assert tuple(p.totals().first()) == (11, None, None, None)
+    p.apply_batch(_month(spark, 2, 1, 500, 12).unionByName(_month(spark, 3, 2, 20, 2)), 12)
+    assert p.log_rows().first()["max_loaded_month"].month == 2  # the copies of commit 2 do not count
+    assert tuple(p.totals().first())[2:] == (1, 100)
+
+
 def test_copies_in_a_later_batch_count_once(spark, scratch):
     log = f"{scratch}/log"
     p = MonthlyFactRefresh(spark, [log], f"{scratch}/refresh")
