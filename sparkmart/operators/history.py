@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmart.functions.time import ntz
@@ -43,6 +43,56 @@ def last_changes(log: DataFrame, payload: Sequence[str] = CHANGE_COLUMNS) -> Dat
     return last.select("w.*")
 
 
+def row_periods(log: DataFrame, payload: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Every version of each row with the time it was valid: from its ``INSERT`` (``valid_from``) to
+    the first later change of the row (``valid_to``, NULL while there is none).
+
+    Versions replaced in the instant they were written are left out. ``_commit_id`` is kept, so
+    that later changes can be put in order behind a version.
+    """
+    order = F.col("_commit_id") * 2 + (F.col("_action") == "INSERT").cast("bigint")
+    later = Window.partitionBy("_row_id").orderBy("__order").rowsBetween(1, Window.unboundedFollowing)
+    changes = log.dropDuplicates(CHANGE_KEY).withColumn("__order", order)
+    return (changes.withColumn("valid_to", F.min("_commit_ts").over(later))
+            .where((F.col("_action") == "INSERT")
+                   & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_commit_ts"))))
+            .select("_row_id", *payload, F.col("_commit_ts").alias("valid_from"), "valid_to", "_commit_id"))
+
+
+def valid_at(periods: DataFrame, ts) -> DataFrame:
+    """The versions valid at ``ts``: a range filter on the raw columns, pushed to the scan."""
+    return periods.where((F.col("valid_from") <= ntz(ts))
+                         & (F.col("valid_to").isNull() | (F.col("valid_to") > ntz(ts))))
+
+
+def changed_between(log: DataFrame, since, until, payload: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """What turns the table as it stood at ``since`` into the one at ``until``: ``_row_id``,
+    ``change`` (``INSERT``, ``UPDATE`` or ``DELETE``) and the new values, NULL for a ``DELETE``.
+
+    Only rows with a change in between can differ, so only their history is aggregated. A row
+    changed and changed back gives nothing.
+    """
+    upto = log.where(F.col("_commit_ts") <= ntz(until))
+    touched = upto.where(F.col("_commit_ts") > ntz(since)).select("_row_id").distinct()
+    order = F.col("_commit_id") * 2 + (F.col("_action") == "INSERT").cast("bigint")
+    image = F.struct(F.col("_action").alias("__action"), *payload)
+    both = upto.join(touched, "_row_id", "left_semi").groupBy("_row_id").agg(
+        F.max_by(image, F.when(F.col("_commit_ts") <= ntz(since), order)).alias("__old"),
+        F.max_by(image, order).alias("__new"))
+    was, now = (F.coalesce(F.col(f"{w}.__action") == "INSERT", F.lit(False)) for w in ("__old", "__new"))
+    change = (F.when(now & ~was, "INSERT").when(was & ~now, "DELETE")
+              .when(now & ~F.col("__old").eqNullSafe(F.col("__new")), "UPDATE"))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("_row_id", "change", *[F.when(now, F.col(f"__new.{c}")).alias(c) for c in payload]))
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, payload: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """A copy of the table brought up to date with the changes of ``changed_between``."""
+    kept = table.join(changes.select("_row_id"), "_row_id", "left_anti")
+    new = changes.where(F.col("change") != "DELETE")
+    return kept.select("_row_id", *payload).unionByName(new.select("_row_id", *payload))
+
+
 def next_commit_id(log: DataFrame) -> int:
     """One more than the greatest commit id in the log (1 for an empty log)."""
     top = log.agg(F.max("_commit_id")).first()[0]

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators import governance as G
+from sparkmart.functions.time import ntz
+from sparkmart.operators.history import changed_between
+from sparkmart.plans.history import DEFAULT_AS_OF, STATE_AT_SQL, TRIPS_AS_OF_SQL
+from sparkmart.schemas import TRIP_COLUMNS, schema_of
 from sparkmart.session import read_table, run_dir
+from sparkmart.streaming.sinks import BatchTables
+
+SERVED_SCHEMA = schema_of("since timestamp_ntz, until timestamp_ntz")
 
 
 def _grants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +90,43 @@ def publish_share_extract(spark: SparkSession, data_dir: str,
     return publish(shares, _table_sources(spark, data_dir), target)
 
 
-# Expected-result SQL (DuckDB) for the grant analyses.
+class ShareFeed:
+    """Extracts of the tracked trip table for one share: each holds only what changed since the
+    one before, and is recorded with the time up to which it serves the consumer."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.extracts = spark, f"{root}/extracts"
+        self.batches = BatchTables(spark, root)
+        self.served = f"{root}/served"
+
+    def served_until(self) -> str | None:
+        """The time up to which the consumer is served, or None before the first extract."""
+        row = self.batches.read_batch(self.served, SERVED_SCHEMA, self.batches.latest()).first()
+        return row and row["until"].isoformat(sep=" ")
+
+    def extract(self, log: DataFrame, until, since=None) -> DataFrame:
+        """Write the changes from where the last extract ended, or from ``since`` for the first
+        one, up to ``until``; returns them as written. Without either, the first extract holds
+        the whole table."""
+        last = self.batches.latest()
+        number = 0 if last is None else last + 1
+        since = self.served_until() or since or "0001-01-01 00:00:00"
+        attempt = self.batches.new_attempt()
+        path = self.batches.write(changed_between(log, since, until), self.extracts, number, attempt)
+        self.batches.write(self.spark.range(1).select(ntz(since).alias("since"), ntz(until).alias("until")),
+                           self.served, number, attempt)
+        self.batches.commit(number, attempt)
+        return self.spark.read.parquet(path)
+
+
+def publish_share_changes(spark: SparkSession, data_dir: str, since=DEFAULT_AS_OF,
+                          until="2018-09-01 00:00:00") -> DataFrame:
+    """What changed in the tracked trip table since a share's consumers were last served."""
+    feed = ShareFeed(spark, run_dir(spark, "share_changes"))
+    return feed.extract(read_table(spark, data_dir, "trip_changes"), until, since)
+
+
+# Expected-result SQL (DuckDB) for the shares and the grant analyses.
 LIVE_GRANTS_SQL = ("(SELECT DISTINCT * EXCLUDE (created_on) FROM role_grants "
                    "WHERE deleted_on IS NULL)")
 ROLE_CLOSURE_SQL = f"""
@@ -116,3 +159,12 @@ SELECT s.grantee_name, t.table_catalog, t.table_schema, t.name, s.name
 FROM g s JOIN g t ON t.grantee_name = s.name
 WHERE s.granted_to = 'SHARE' AND s.granted_on = 'DATABASE_ROLE'
   AND t.granted_to = 'DATABASE_ROLE' AND t.granted_on = 'TABLE' AND t.privilege = 'SELECT'"""
+PUBLISH_SHARE_CHANGES_SQL = f"""
+WITH old AS ({TRIPS_AS_OF_SQL}),
+     new AS ({STATE_AT_SQL.format(cond="_commit_ts <= TIMESTAMP '2018-09-01'")})
+SELECT coalesce(new._row_id, old._row_id) AS _row_id,
+       CASE WHEN old._row_id IS NULL THEN 'INSERT' WHEN new._row_id IS NULL THEN 'DELETE'
+            ELSE 'UPDATE' END AS change,
+       {", ".join(f"new.{c}" for c in TRIP_COLUMNS)}
+FROM old FULL JOIN new ON old._row_id = new._row_id
+WHERE old IS DISTINCT FROM new"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.operators.history import (change_log_columns, most_frequent, next_commit_id,
                                          restore_images, state_at, update_images)
+from sparkmart.operators.periods import RowPeriods
 from sparkmart.plans.common import busiest_station
 from sparkmart.schemas import CHANGE_SCHEMA, TRIP_COLUMNS
 from sparkmart.session import run_dir, table_path
@@ -128,6 +129,16 @@ def repair_station_name(spark: SparkSession, data_dir: str, station_id=None,
     return state_at(table.log())
 
 
+def trip_row_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each tracked trip with its period of validity, as a stored table: all
+    commits but the last are added first, then the last one."""
+    log = _log(spark, data_dir)
+    table = RowPeriods(spark, run_dir(spark, "trip_periods"))
+    table.add(log.where(F.col("_commit_id") < next_commit_id(log) - 1))
+    table.add(log)
+    return table.rows()
+
+
 def restore_trips(spark: SparkSession, data_dir: str, ts=DEFAULT_AS_OF,
                   commit_id: int | None = None, commit_ts=DEFAULT_COMMIT_TS) -> DataFrame:
     """Replace the whole table with its state at ``ts``, as one restoring commit."""
@@ -148,6 +159,16 @@ SELECT _row_id, tripduration, starttime, stoptime, start_station_id, start_stati
        end_station_latitude, end_station_longitude, bikeid, membership_type, usertype,
        birth_year, gender
 FROM r WHERE rn = 1 AND _action = 'INSERT'"""
+TRIP_ROW_PERIODS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM trip_changes),
+     p AS (SELECT *, min(_commit_ts) OVER (PARTITION BY _row_id
+                  ORDER BY _commit_id, CASE WHEN _action = 'INSERT' THEN 1 ELSE 0 END
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to FROM l)
+SELECT _row_id, tripduration, starttime, stoptime, start_station_id, start_station_name,
+       start_station_latitude, start_station_longitude, end_station_id, end_station_name,
+       end_station_latitude, end_station_longitude, bikeid, membership_type, usertype,
+       birth_year, gender, _commit_ts AS valid_from, valid_to
+FROM p WHERE _action = 'INSERT' AND (valid_to IS NULL OR valid_to > _commit_ts)"""
 TRIPS_AS_OF_SQL = STATE_AT_SQL.format(cond="_commit_ts <= TIMESTAMP '2018-05-03 02:10:00'")
 CURRENT_TRIPS_SQL = STATE_AT_SQL.format(cond="true")
 REPAIR_STATION_NAME_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmart.plans.changes import month_batch
+from sparkmart.plans.changes import MONTHLY_FACTS_SQL, month_batch
 from sparkmart.plans.common import trips
 from sparkmart.schemas import FACT_SCHEMA
 from sparkmart.session import make_dirs, run_dir, table_path
@@ -14,6 +14,7 @@ from sparkmart.streaming.csv_ingest import StagedCsvIngest
 from sparkmart.streaming.departures import DepartureWindows
 from sparkmart.streaming.facts import ONE_MINUTE, MonthlyFactRefresh, monthly_totals
 from sparkmart.streaming.facts import run_history as _history
+from sparkmart.streaming.live_facts import LiveMonthlyFacts
 from sparkmart.streaming.replica import TripReplica
 
 
@@ -82,6 +83,14 @@ def sync_trips_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.rows()
 
 
+def live_monthly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ride facts equal to the tracked trip table, corrections and deletes included."""
+    live = LiveMonthlyFacts(spark, table_path(data_dir, "trip_changes"), run_dir(spark, "live_facts"))
+    live.run_until_caught_up()
+    live.run_until_caught_up()
+    return live.facts()
+
+
 # Expected-result SQL (DuckDB) for the results the streams reach once the log is consumed.
 REFRESH_MONTHLY_FACTS_SQL = """
 SELECT date_trunc('month', starttime) AS month, count(*) AS number_of_rides,
@@ -99,6 +108,7 @@ SELECT _row_id, * EXCLUDE (_row_id, _commit_id, _commit_ts, _action, _is_update)
 FROM (SELECT DISTINCT * FROM trip_changes)
 QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _commit_id DESC, _action DESC) = 1
     AND _action = 'INSERT'"""
+LIVE_MONTHLY_FACTS_SQL = MONTHLY_FACTS_SQL.format(rows=f"({SYNC_TRIPS_REPLICA_SQL})")
 STREAMING_DEPARTURES_WINDOWS_SQL = """
 SELECT start_station_id, time_bucket(INTERVAL 15 MINUTE, starttime) AS window_start,
        time_bucket(INTERVAL 15 MINUTE, starttime) + INTERVAL 15 MINUTE AS window_end,

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,17 +167,23 @@ def stage_lines(spark, path: str, glob: str = "*.csv", recursive: bool = True) -
     """The text lines of the CSV files under ``path`` as (file_path, file_modified,
     line_number, line) rows, the shape ``parse_lines`` and ``load_staged`` take.
 
-    Each file is read whole (the ``wholetext`` text source) so that lines keep their numbers
-    within the file; staged files are bounded in size, and files are spread over tasks.
-    Lines end at ``\\n`` with an optional ``\\r`` before it.
+    A file of any size is read in blocks by many tasks. Lines are numbered within their block
+    first, in the order a task reads them; the line counts of the blocks before it, added up by
+    file, then give each block its first line number. Only these counts, one row for each block,
+    are shuffled. Lines end at ``\\n`` with an optional ``\\r`` before it; an empty file has none.
     """
-    files = (spark.read.option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", recursive).text(path, wholetext=True)
+    lines = (spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", recursive)
+             .option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                     .alias("file_modified"),
-                     F.split(F.col("value"), r"\r?\n").alias("lines")))
-    exploded = files.select("file_path", "file_modified",
-                            F.posexplode("lines").alias("pos", "line"))
-    return exploded.select("file_path", "file_modified",
-                           (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified"),
+                     F.col("_metadata.file_block_start").alias("__block"),
+                     F.monotonically_increasing_id().alias("__place"),
+                     F.regexp_replace("value", "\r$", "").alias("line")))
+    blocks = lines.groupBy("file_path", "__block").agg(
+        F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__lines"))
+    before = Window.partitionBy("file_path").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_path", "__block", "__first",
+                           F.coalesce(F.sum("__lines").over(before), F.lit(0)).alias("__before"))
+    return lines.join(starts, ["file_path", "__block"]).select(
+        "file_path", "file_modified",
+        (F.col("__place") - F.col("__first") + F.col("__before") + 1).alias("line_number"), "line")

@@ -16,6 +16,9 @@ CASES = [
     (usage.warehouse_peak_concurrency, usage.WAREHOUSE_PEAK_CONCURRENCY_SQL),
     (usage.reconcile_credits, usage.RECONCILE_CREDITS_SQL),
     (streams.sync_trips_replica, streams.SYNC_TRIPS_REPLICA_SQL),
+    (streams.live_monthly_facts, streams.LIVE_MONTHLY_FACTS_SQL),
+    (history.trip_row_periods, history.TRIP_ROW_PERIODS_SQL),
+    (governance.publish_share_changes, governance.PUBLISH_SHARE_CHANGES_SQL),
     (documents.flatten_trip_documents, documents.FLATTEN_TRIP_DOCUMENTS_SQL),
     (history.trips_as_of, history.TRIPS_AS_OF_SQL),
     (history.trips_as_of_offset, history.TRIPS_AS_OF_SQL),

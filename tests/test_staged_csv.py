@@ -124,3 +124,28 @@ def test_other_delimiter_quote_and_header_lines(spark):
     assert len(got) == 1 and not got[0]["bad"]
     assert got[0]["start_station_name"] == "O'Hara | \"Sons\", Pier"
     assert (got[0]["end_station_name"], got[0]["bikeid"], got[0]["gender"]) == ("", 9, 2)
+
+
+def test_large_files_are_read_in_blocks_with_the_right_line_numbers(spark, scratch):
+    from sparkmart.sources.staged_csv import stage_lines
+
+    # Made-up staged files, cut into blocks far smaller than they are.
+    texts = {"a.csv": [f"{i},{'x' * (i % 90)}" for i in range(3000)], "b.csv": ["", "é,1", "", "y" * 5000, "end"],
+             "c.csv": [PLAIN] * 40 + [BAD_NUMBER] + [PLAIN] * 40 + [BAD_NUMBER]}
+    for name, lines in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="") as f:
+            f.write("".join(line + ("\r\n" if name == "b.csv" else "\n") for line in lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        lines = stage_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 20
+        found = {}
+        for r in lines.collect():
+            found.setdefault(r["file_path"].rsplit("/", 1)[1], []).append((r["line_number"], r["line"]))
+        assert {n: sorted(rows) for n, rows in found.items()} == {
+            n: list(enumerate(rows, 1)) for n, rows in texts.items()}
+        report = file_report(staged_records(lines.where("file_path like '%c.csv'"), TRIPS_SCHEMA)).first()
+        assert (report["errors_seen"], report["first_error_line"]) == (2, 41)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
