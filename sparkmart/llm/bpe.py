@@ -211,8 +211,8 @@ def decode(docs: DataFrame, vocab: str, ids: str = "ids", text: str = "decoded")
 
 
 def encode_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the column ``token_ids``."""
-    return encode(docs, read_vocabulary(), ids="token_ids")
+    """``docs`` with the column ``token_ids``, in place of any that they had."""
+    return encode(docs.drop("token_ids"), read_vocabulary(), ids="token_ids")
 
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:

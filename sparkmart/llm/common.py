@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkmart.session import run_dir
 
@@ -34,6 +35,27 @@ def with_ids(docs: DataFrame, ids: DataFrame, key: str, how: str = "left_semi")
     return docs.join(ids.hint("merge"), docs["doc_id"].eqNullSafe(ids[key]), how)
 
 
+def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
+    """``docs`` with every column but the ``needed`` ones under a name that no operator uses.
+
+    ``toDF`` with the old names puts them back.
+    """
+    return docs.toDF(*[c if c in needed else f"_other_{n}" for n, c in enumerate(docs.columns)])
+
+
+def told_apart(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``docs`` with a ``doc_id`` of its own for each row, and the columns that hold the old values.
+
+    Where ids are null or repeat, a stored copy numbers its rows instead.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if ids.where("doc_id is null or n > 1").isEmpty():
+        return docs, docs.columns
+    own = ["_own_id" if c == "doc_id" else c for c in docs.columns]
+    return stored(docs.withColumn("_own_id", F.col("doc_id")).withColumn(
+        "doc_id", F.monotonically_increasing_id()), "numbered-documents"), own
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows holding about ``limit`` bytes of text.

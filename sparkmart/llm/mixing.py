@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sparkmart.llm.common import stored, with_ids
+from sparkmart.llm.common import set_aside, stored, told_apart, with_ids
 from sparkmart.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -171,14 +171,17 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, columns unchanged."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
-                      "doc_id")
-    sized = stored(measured(docs.select("doc_id", "text", "source")).drop("text", "source"), "mix-sizes")
+    """The mixed corpus: each document as often as the mix takes it, columns unchanged.
+
+    Rows are drawn one by one, also where ids are null or repeat.
+    """
+    rows, own = told_apart(set_aside(docs, "doc_id", "text", "source"))
+    row = rows.select(F.struct(*own).alias("_row"), "doc_id")
+    sized = stored(measured(rows.select("doc_id", "text", "source")).drop("text", "source"), "mix-sizes")
     plan = stored(mix(sized, targets)[0].where("times > 0").groupBy("doc_id").agg(
         F.max("times").alias("times")).withColumnRenamed("doc_id", "_taken_id"), "mix-times")
     return with_ids(row, plan, "_taken_id", "inner").select(
-        "_row", F.explode(F.sequence(F.lit(1), "times"))).select("_row.*")
+        "_row", F.explode(F.sequence(F.lit(1), "times"))).select("_row.*").toDF(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.common import slices, stored, with_ids
+from sparkmart.llm.common import set_aside, slices, stored, told_apart, with_ids
 from sparkmart.llm.components import components
 from sparkmart.llm.words import hash_words, mix, windows
 from sparkmart.session import read_table
@@ -252,11 +252,15 @@ def similar_documents(docs: DataFrame, percent: int, width: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """The document with the least ``doc_id`` of each group of similar ones, columns unchanged."""
-    found = similar_documents(docs, percent, width)
+    """The document with the least ``doc_id`` of each group of similar ones, columns unchanged.
+
+    Where ids are null or repeat, the first row of each group stays.
+    """
+    rows, own = told_apart(set_aside(docs, "doc_id", "text"))
+    found = similar_documents(rows, percent, width)
     kept = stored(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
         F.col("doc_id").alias("_kept_id")), "ngram-kept")
-    return with_ids(docs, kept, "_kept_id")
+    return with_ids(rows, kept, "_kept_id").select(*own).toDF(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 90, width: int = 3) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.common import slices, stored
+from sparkmart.llm.common import set_aside, slices, stored
 from sparkmart.llm.words import SPACE, hash_words, mix, per_row, powers, windows
 from sparkmart.session import read_table
 
@@ -188,7 +188,8 @@ def judge(counted: DataFrame, model: DataFrame, farthest: float = FARTHEST) -> D
 def reject_outliers(docs: DataFrame) -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
     model = fit(with_counts(docs.select("lang", "source", F.col("text").cast("string"))))
-    return judge(with_counts(docs), model).where("_kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = set_aside(docs, "lang", "source", "text")
+    return judge(with_counts(rows), model).where("_kept").select(*rows.columns).toDF(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
