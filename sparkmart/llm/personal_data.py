@@ -16,6 +16,8 @@ All of it is DataFrame operations. Positions count code points, ends are exclusi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ RUN = (r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 #: A word of a run: characters that a format may hold, without a label such as ``card:`` before it.
 WORD = r"(?<![\p{L}0-9._%+()@-])[._%+()@-]*+[\p{L}0-9][\p{L}0-9._%+()@-]*+"
 
+#: Elements that are gathered, or looked through, at once.
+BLOCK = 256
+
 ROUNDS = 2
 LEAST_SEEDS = 3
 CONFIDENCE = 0.8
@@ -65,25 +70,51 @@ def passes(kind: str, match: Column) -> Column:
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(F.lit(False))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks_of(items: Column) -> Column:
+    """The items in arrays of ``BLOCK``, the last one shorter and maybe empty.
+
+    An aggregate copies what it has gathered at every step. So long arrays are gathered block by
+    block.
+    """
+    return F.transform(F.sequence(F.lit(0), (F.size(items) / BLOCK).cast("int")),
+                       lambda k: F.slice(items, k * BLOCK + 1, F.lit(BLOCK)))
+
+
+def running_totals(numbers: Column) -> Column:
+    """For each of the numbers, its sum with all before it."""
+    def sums(some: Column) -> Column:  # one more than there are numbers: it begins with 0
+        return F.aggregate(some, F.array(F.lit(0)), lambda acc, v: F.concat(acc, F.array(F.element_at(acc, -1) + v)))
+
+    def joined(blocks: Column) -> Column:
+        return bound(sums(F.transform(blocks, lambda b: F.element_at(b, -1))), lambda before: F.flatten(F.transform(
+            blocks, lambda b, i: F.transform(F.slice(b, F.lit(2), F.size(b)), lambda v: v + F.get(before, i)))))
+
+    return bound(F.transform(bound(numbers, blocks_of), sums), joined)
+
+
 def located(text: Column, pattern: str) -> Column:
     """Matches of a pattern as ``(start, end, value, last, before, after, next)``, left to right.
 
     ``before`` and ``after`` are the stretches of text up to the neighbouring matches, ``last``
     and ``next``.
     """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    parts = ("value", "last", "before", "after", "next")
-    empty = F.array().cast(f"array<struct<start:int,end:int,{','.join(f'{p}:string' for p in parts)}>>")
+    names = ("value", "last", "before", "after", "next")
 
-    def step(acc: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(acc, F.lit(-1))["end"], F.lit(0)) + F.length(pair["before"])
-        return F.concat(acc, F.array(F.struct(
-            start.alias("start"), (start + F.length(pair["value"])).alias("end"), *[pair[p].alias(p) for p in parts])))
+    def places(found: Column, between: Column) -> Column:
+        lengths = F.transform(found, lambda m, i: F.length(m) + F.length(F.get(between, i)))
+        return bound(running_totals(lengths), lambda ends: F.transform(found, lambda m, i: F.struct(
+            (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("value"),
+            F.get(found, i - 1).alias("last"), F.get(between, i).alias("before"),
+            F.get(between, i + 1).alias("after"), F.get(found, i + 1).alias("next"))))
 
-    pairs = F.transform(found, lambda m, i: F.struct(
-        m.alias("value"), F.get(found, i - 1).alias("last"), F.get(between, i).alias("before"),
-        F.get(between, i + 1).alias("after"), F.get(found, i + 1).alias("next")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, step)).otherwise(empty)
+    none = F.array().cast(f"array<struct<start:int,end:int,{','.join(f'{n}:string' for n in names)}>>")
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, bound(F.split(text, pattern, -1), lambda between: places(found, between))).otherwise(none))
 
 
 def word_before(m: Column) -> Column:
@@ -158,9 +189,18 @@ def instances(rows: DataFrame) -> DataFrame:
     columns = ["row", "start", "end", "value", "kind", "left", "right", "shape"]
     found = seeds.select(columns)
     if sizes:
-        each = rows.select("row", "fixed", F.explode("runs").alias("run")).select("row", F.filter(
-            "fixed", lambda s: (s["start"] < F.col("run.end")) & (s["end"] > F.col("run.start"))).alias("fixed"),
-            F.explode(values(F.col("run"), sizes)).alias("v")).select("row", "fixed", "v.*")
+        blocks = F.transform(blocks_of(F.col("fixed")), lambda part: F.struct(
+            F.array_min(part["start"]).alias("start"), F.array_max(part["end"]).alias("end"), part.alias("part")))
+
+        def with_seeds(value: Column, blocks: Column) -> Column:
+            def meets(span: Column) -> Column:
+                return (span["start"] < value["end"]) & (span["end"] > value["start"])
+
+            return F.struct(value.alias("v"), F.filter(F.flatten(F.filter(blocks, meets)["part"]), meets).alias("fixed"))
+
+        found_values = F.flatten(F.transform("runs", lambda run: values(run, sizes)))
+        each = rows.select("row", F.explode(bound(blocks, lambda b: F.transform(
+            found_values, lambda v: with_seeds(v, b)))).alias("r")).select("row", "r.fixed", "r.v.*")
         head = F.length(F.regexp_extract("value", r"^[^\p{L}0-9+]*+", 0))
         core = F.regexp_replace("value", r"^[^\p{L}0-9+]++|(?<=[\p{L}0-9])[^\p{L}0-9]++$", "")
         others = each.withColumns({
@@ -169,7 +209,7 @@ def instances(rows: DataFrame) -> DataFrame:
         found = found.unionByName(others.withColumns({
             "kind": F.lit(None).cast("int"), "shape": shape(F.col("value"))}).select(columns))
     form = F.col("shape")
-    return stored(found.join(F.broadcast(shapes.select("shape")), "shape", "left_semi").select(
+    return stored(found.join(shapes.select("shape"), "shape", "left_semi").select(
         "row", "start", "end", F.regexp_replace("value", r"\x20+", " ").alias("value"), "kind",
         F.array(form, F.concat("left", F.lit(" _ "), form), F.concat(form, F.lit(" _ "), "right")).alias("patterns")),
         "pii-instances")
@@ -195,7 +235,7 @@ def learn_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
             "shape", F.col("best.kind").alias("main"), (F.col("best.sum") / F.col("all")).alias("share"))
         usual = F.when(F.col("best.kind") == F.col("main"), F.col("share")).otherwise(0.0)
         more = F.when(F.col("pattern") == F.col("shape"), 0).otherwise(LEAST_SEEDS)
-        good = stored(total.where(F.col("best.sum") >= LEAST_SEEDS).join(F.broadcast(bare), "shape").select(
+        good = stored(total.where(F.col("best.sum") >= LEAST_SEEDS).join(bare, "shape").select(
             "pattern", F.col("best.kind").alias("kind"),
             ((F.col("best.sum") + more * usual) / (F.col("all") + more)).alias("trust")).where(
             F.col("trust") >= CONFIDENCE), "pii-patterns")
@@ -210,14 +250,20 @@ def learn_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 def apart(spans: Column) -> Column:
     """Spans ``(start, back, kind)`` that do not overlap, as ``(start, kind, end)``: from the left,
     and of those with one start the longest. ``back`` is the negative end."""
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+
+    def add(acc: Column, s: Column) -> Column:
+        span = F.struct(s["start"].alias("start"), s["kind"].alias("kind"), (-s["back"]).alias("end"))
+        return F.when(s["start"] >= acc["end"], F.struct(
+            F.concat(acc["spans"], F.array(span)).alias("spans"), span["end"].alias("end"))).otherwise(acc)
 
-    def step(acc: Column, s: Column) -> Column:
-        end = F.coalesce(F.try_element_at(acc, F.lit(-1))["end"], F.lit(0))
-        return F.when(s["start"] >= end, F.concat(acc, F.array(F.struct(
-            s["start"].alias("start"), s["kind"].alias("kind"), (-s["back"]).alias("end"))))).otherwise(acc)
+    def add_block(acc: Column, block: Column) -> Column:
+        start = F.struct(none.alias("spans"), acc["end"].alias("end"))
+        return bound(F.aggregate(block, start, add), lambda new: F.struct(
+            F.concat(acc["spans"], F.array(new["spans"])).alias("spans"), new["end"].alias("end")))
 
-    return F.aggregate(F.array_sort(spans), empty, step)
+    start = F.struct(F.array().cast("array<array<struct<start:int,kind:int,end:int>>>").alias("spans"), F.lit(0).alias("end"))
+    return F.aggregate(bound(F.array_sort(spans), blocks_of), start, add_block, lambda acc: F.flatten(acc["spans"]))
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

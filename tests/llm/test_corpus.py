@@ -190,6 +190,43 @@ def test_personal_data_positions(spark, empty):
     assert personal_data.personal_spans(empty).isEmpty()
 
 
+def test_fixed_formats_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    parts = ["a.b", "@", "x", "é", ".", "-", " ", "+", "1", "25", "300", "4111111111111111", "5500 0055 5555 5559", "(017)",
+             "555-7713", "mail.test", "10.0.0.1", "\n", "%"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1500)]
+    texts.append(" and ".join(f"10.{i % 256}.0.{i % 300} x{i}@mail.test" for i in range(3000)))
+
+    def luhn(digits: str) -> bool:
+        twice = [int(d) * (1 + n % 2) for n, d in enumerate(reversed(digits))]
+        return sum(d // 10 + d % 10 for d in twice) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    formats = {
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": lambda m: True,
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": lambda m: all(int(p) <= 255 for p in m[0].split(".")),
+        r"[0-9]([\x20-]?[0-9])+": lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m)),
+        r"\+[0-9][\x20().0-9-]+[0-9]": lambda m: 9 <= len(digits(m)) <= 15}
+    found = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select(
+        "n", personal_data.fixed_spans(F.col("text")).alias("s")).collect()
+    for r in found:
+        want = sorted((m.start(), kind, m.end()) for kind, (pattern, good) in enumerate(formats.items())
+                      for m in re.finditer(pattern, texts[r["n"]]) if good(m))
+        assert [(s["start"], s["kind"], s["end"]) for s in r["s"]] == want, texts[r["n"]]
+
+
+def test_spans_of_a_crowded_text_stay_apart(spark):
+    rng = random.Random(2)
+    spans = [(start, -(start + rng.randrange(1, 9)), 0) for start in rng.choices(range(3000), k=1500)]
+    want, end = [], 0
+    for start, back, kind in sorted(spans):
+        if start >= end:
+            want.append((start, kind, -back))
+            end = -back
+    row = spark.createDataFrame([(spans,)], "s array<struct<start: int, back: int, kind: int>>")
+    assert [tuple(s) for s in row.select(personal_data.apart(F.col("s"))).first()[0]] == want
+
+
 def test_personal_data_of_several_words_is_learned(spark):
     # made-up numbers and addresses; the last of each kind fails its check
     cards = ["4111 1111 1111 1111", "5500 0055 5555 5559", "4012 8888 8888 1881", "6011 1111 1111 1117",
