@@ -30,20 +30,20 @@ from sparkmart.session import read_table
 
 #: A word that makes up this share of all words is frequent: there are at most 50,000.
 FREQUENT = 1 / 50_000
-LONGEST_PIECE = 12
 FIT_ROUNDS = 3
 #: How many words of a text weigh as much as all that is known from the corpus.
 OWN_WORDS = 1000.0
 
 
 class Pieces(NamedTuple):
-    """Sorted hashes of the pieces, the log weight of each and of a byte outside them, and how
-    likely a word ends after a piece."""
+    """Sorted hashes of the pieces, the log weight of each and of a byte outside them, how likely a
+    word ends after a piece, and the length of the longest piece in bytes."""
 
     hashes: np.ndarray
     weight: np.ndarray
     other: float
     stop: float = 0.25
+    longest: int = 64
 
 
 def read_pieces(path: str | None = None) -> Pieces:
@@ -58,7 +58,7 @@ def read_pieces(path: str | None = None) -> Pieces:
     for i in range(model.get_piece_size()):
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
             piece = model.id_to_piece(i).replace("▁", "").lower()
-            if 0 < len(piece.encode()) <= LONGEST_PIECE:
+            if piece:
                 best[piece] = max(best.get(piece, -np.inf), model.get_score(i))
     words = hash_words(pa.array(list(best)))
     whole = words.counts == 1
@@ -66,7 +66,8 @@ def read_pieces(path: str | None = None) -> Pieces:
     rank = -np.array(list(best.values()))[whole]
     order = np.argsort(hashes)
     weight = 1 / (rank[order] + 10)
-    return Pieces(hashes[order], np.log(weight / weight.sum() * 0.999), float(np.log(0.001 / 256)))
+    return Pieces(hashes[order], np.log(weight / weight.sum() * 0.999), float(np.log(0.001 / 256)),
+                  longest=max(len(p.encode()) for p in best))
 
 
 def lattice(words: list[str], pieces: Pieces, expected: bool = False) -> np.ndarray:
@@ -99,7 +100,7 @@ def _lattice(words: list[bytes], size: np.ndarray, pieces: Pieces, expected: boo
     up, down = powers(width + 1)
     total = np.zeros((n, width + 1), np.uint64)
     np.cumsum((text.astype(np.uint64) + np.uint64(1)) * up[:width], axis=1, out=total[:, 1:])
-    reach = min(LONGEST_PIECE, width)
+    reach = min(pieces.longest, width)
     arc = np.full((width, reach, n), -np.inf)  # log weight of the piece of length l + 1 from i
     which = np.zeros((width, reach, n), np.int64)
     go_on = np.log(1 - pieces.stop)
@@ -166,7 +167,7 @@ def fit_pieces(words: DataFrame, pieces: Pieces, rounds: int = FIT_ROUNDS) -> Pi
         weight = np.full(len(pieces.hashes), 0.01)
         weight[used["piece"].to_numpy(np.int64)] += used["n"].to_numpy()
         stop = min(max(kinds / weight.sum(), 0.01), 0.9)
-        pieces = Pieces(pieces.hashes, np.log(weight / weight.sum() * 0.999), pieces.other, stop)
+        pieces = pieces._replace(weight=np.log(weight / weight.sum() * 0.999), stop=stop)
     return pieces
 
 

@@ -303,6 +303,24 @@ def test_lattice_adds_up_all_segmentations():
     assert whole == pytest.approx([0.2 * 0.5 + 0.5 * 0.3 * 0.25, 0.5 * 0.5])
 
 
+def test_lattice_equals_a_plain_recursion_for_pieces_of_any_length():
+    names = ["a", "b", "ab", "abababababababab", "babababababababababab"]
+    weights = np.array([0.3, 0.3, 0.2, 0.15, 0.05])
+    hashes = hash_words(pa.array(names)).hashes
+    order = np.argsort(hashes)
+    pieces = lm_score.Pieces(hashes[order], np.log(weights)[order], -50.0, 0.25, 21)
+
+    def plain(word: str) -> float:
+        total = [1.0] + [0.0] * len(word)
+        for end in range(1, len(word) + 1):
+            total[end] = sum(total[end - len(n)] * w * 0.75 for n, w in zip(names, weights) if word[:end].endswith(n))
+        return total[-1] / 3
+
+    words = ["ab" * 9, "ab" * 15, "b" + "ab" * 12]
+    assert lm_score.lattice(words, pieces) == pytest.approx([np.log(plain(w)) for w in words])
+    assert lm_score.read_pieces().longest > 12
+
+
 def test_scores_cover_odd_rows(docs, empty):
     rows = docs.select("doc_id", "text", (F.col("doc_id") % 5 != 1).alias("train"))
     found = lm_score.score_documents(rows, lm_score.read_pieces()).collect()
