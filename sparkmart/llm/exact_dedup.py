@@ -13,7 +13,7 @@ equal texts the largest ``doc_id`` stays, and a null ``doc_id`` only if no other
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,14 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from sparkmart.llm.common import slices, stored
 from sparkmart.llm.words import mix
 from sparkmart.session import read_table
 
 SHARD_DIGESTS = 100_000
-SHARD_ROWS = 50_000
+#: A text with more than one in this many rows has a large group, so there are fewer such texts.
+LARGE_GROUPS = 10_000
 INDEX = "shard int, levels array<int>, bits binary, digests binary, winners array<long>"
 
 
@@ -84,7 +85,7 @@ def find_slots(digests: np.ndarray, sizes: list[int], bits: np.ndarray) -> np.nd
     return slot
 
 
-def as_words(digests: pd.Series) -> np.ndarray:
+def as_words(digests: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 4)
 
 
@@ -107,32 +108,28 @@ def build_index(winners: DataFrame, shards: int) -> DataFrame:
     return with_shard(winners, shards).groupBy("shard").applyInPandas(build, INDEX)
 
 
-def look_up(digests: DataFrame, index: DataFrame, shards: int, salts: int) -> DataFrame:
+def look_up(texts: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     """Add ``keep_id`` to rows with a ``digest``: the winner in the index, null if unknown.
 
-    Rows of a shard are dealt to ``salts`` groups, so a text that fills much of the corpus is
-    looked up by many tasks. Each group gets its shard of the index once.
+    Each shard's rows meet in one task, so copies should be folded to one row before.
     """
-    def match(key: tuple, rows: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        winner = pd.array([None] * len(rows), dtype="Int64")
+    def match(rows: pa.Table, shard: pa.Table) -> pa.Table:
+        winner = pa.nulls(len(rows), pa.int64())
         if len(shard) and len(rows):
-            s, wanted = shard.iloc[0], as_words(rows["digest"])
+            s, wanted = shard.to_pylist()[0], as_words(rows["digest"].to_pylist())
             bits = np.unpackbits(np.frombuffer(s["bits"], np.uint8), count=sum(s["levels"])).astype(bool)
             slot = find_slots(wanted, s["levels"], bits)
             held = np.frombuffer(s["digests"], np.uint64).reshape(-1, 4)
             known = (slot >= 0) & (held[slot] == wanted).all(axis=1)
-            winner[known] = np.asarray(s["winners"])[slot[known]]
-        return rows.assign(keep_id=winner)[["doc_id", "digest", "keep_id"]]
+            winner = pa.array(np.asarray(s["winners"], np.int64)[slot], mask=~known)
+        return rows.drop_columns(["shard"]).append_column("keep_id", winner)
 
-    spread = with_shard(digests, shards).withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int"))
-    copies = index.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInPandas(
-        match, "doc_id long, digest binary, keep_id long")
+    return with_shard(texts, shards).groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(
+        match, StructType([*texts.schema.fields, StructField("keep_id", LongType())]))
 
 
 def index_texts(groups: DataFrame) -> tuple[DataFrame, int]:
-    """The index over all distinct texts, ``(digest, keep_id)`` rows, and its number of shards.
+    """The index over distinct texts, ``(digest, keep_id)`` rows, and its number of shards.
 
     Later documents can be looked up in it. A text without any ``doc_id`` has no winner to hold.
     """
@@ -141,22 +138,43 @@ def index_texts(groups: DataFrame) -> tuple[DataFrame, int]:
     return build_index(winners.select("digest", "keep_id"), shards), shards
 
 
+def fold_copies(digests: DataFrame, newest: str) -> DataFrame:
+    """One row for each text: its digest, its largest ``doc_id`` and its number of rows."""
+    return digests.groupBy("digest").agg(F.max("doc_id").alias(newest), F.count("*").alias("n"))
+
+
 def find_duplicates(docs: DataFrame) -> DataFrame:
     """One row for each document: ``doc_id, keep_id, group_size, kept, digest``.
 
+    The half with the larger ids is the history: its texts make the index, and their winners are
+    final. The other half is looked up in it. Texts that it knows are repeats; the unknown ones
+    have a winner among themselves.
+
     Rows that repeat a ``doc_id`` with the same text count in ``group_size``, and ``kept`` is true
     for each of them. An empty table gives an empty result.
     """
     digests = stored(text_digest(docs), "digests")
-    groups = stored(digests.groupBy("digest").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")
-    index, shards = index_texts(groups)
-    salts = digests.count() // (SHARD_ROWS * shards) + 1
-    found = stored(look_up(digests, stored(index, "digest-index"), shards, salts), "digest-lookups")
-    repeated = groups.where("group_size > 1").select("digest", "group_size")
-    return found.join(repeated, "digest", "left").select(
-        "doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+    middle, rows = digests.agg(F.percentile_approx("doc_id", 0.5), F.count("*")).first()
+    past = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
+    history = stored(fold_copies(digests.where(past), "keep_id"), "digest-history")
+    index, shards = index_texts(history)
+    asked = look_up(fold_copies(digests.where(~past), "newest"), stored(index, "digest-index"), shards)
+    answers = stored(asked, "digest-lookups")
+    repeats = answers.where("keep_id is not null").select("digest", "keep_id", "n")
+    unknown = answers.where("keep_id is null").select("digest", F.col("newest").alias("keep_id"), "n")
+    groups = stored(history.unionByName(repeats).groupBy("digest").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size")).unionByName(
+        unknown.withColumnRenamed("n", "group_size")).where("group_size > 1"), "digest-groups")
+
+    # Texts that fill a share of the corpus are few, so they go to every task; their rows need no shuffle.
+    large = F.col("group_size") * LARGE_GROUPS > rows
+    hot = F.broadcast(groups.where(large))
+    single = digests.join(hot, "digest", "left_anti").join(groups.where(~large), "digest", "left")
+    found = single.unionByName(digests.join(hot, "digest"))
+    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return found.select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"), "digest")
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:

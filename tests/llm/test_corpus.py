@@ -78,10 +78,27 @@ def test_later_documents_meet_texts_seen_once(spark):
     first, later = (exact_dedup.text_digest(spark.createDataFrame(rows, "doc_id long, text string")) for rows in (
         [(1, "once"), (2, "twice"), (3, "twice")], [(4, "Once"), (5, "twice"), (6, "new")]))
     index, shards = exact_dedup.index_texts(first.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-    found = exact_dedup.look_up(later, index, shards, 1)
+    found = exact_dedup.look_up(later, index, shards)
     assert {r["doc_id"]: r["keep_id"] for r in found.collect()} == {4: 1, 5: 3, 6: None}
 
 
+@pytest.mark.parametrize("large", [0, 10, 10_000])
+def test_copies_across_the_history_and_the_rest(spark, monkeypatch, large):
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUPS", large)
+    far = 2**60  # ids that a floating-point number cannot hold
+    rows = [(far + i, ["everywhere", f"text {i % 37}", f"only {i}", None][i % 4]) for i in range(200)]
+    rows += [(None, "only 2"), (None, "nobody"), (None, "nobody"), (far + 3, ""), (far + 7, "EVERYWHERE"), (far + 8, "everywhere")]
+    groups: dict = {}
+    for i, text in rows:
+        groups.setdefault(folded(text), []).append(i)
+    want = []
+    for ids in groups.values():
+        keep = max((i for i in ids if i is not None), default=None)
+        want += [(i, keep, len(ids), i == keep) for i in ids]
+    found = exact_dedup.find_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(repr, (tuple(r)[:4] for r in found.collect()))) == sorted(map(repr, want))
+
+
 def test_every_digest_has_a_slot_of_its_own():
     digests = np.random.default_rng(1).integers(0, 2**63, (5000, 4)).astype(np.uint64)
     sizes, bits, slots = exact_dedup.build_shard(digests)
