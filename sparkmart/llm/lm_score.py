@@ -31,8 +31,9 @@ from sparkmart.session import read_table
 #: A word that makes up this share of all words is frequent: there are at most 50,000.
 FREQUENT = 1 / 50_000
 FIT_ROUNDS = 3
-#: How many words of a text weigh as much as all that is known from the corpus.
-OWN_WORDS = 1000.0
+#: How many words of a text weigh as much as all that is known from the corpus. Of 30 to 3000, this
+#: value gave a fold of the training documents, left out for the purpose, the best scores.
+OWN_WORDS = 3000.0
 
 
 class Pieces(NamedTuple):
