@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Every white-space character of Unicode, for regular expressions.
+SPACES = r"[\t-\r\x{85}\p{Z}]+"
+
+
 def normalize_sql_text(text: Column | str) -> Column:
     """Lower-case, collapse white space runs to one space, trim, drop trailing ``;`` and spaces.
 
@@ -13,6 +17,6 @@ def normalize_sql_text(text: Column | str) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     t = F.lower(t)
-    t = F.regexp_replace(t, r"\s+", " ")
+    t = F.regexp_replace(t, SPACES, " ")
     t = F.trim(t)
     return F.regexp_replace(t, r"[; ]+$", "")

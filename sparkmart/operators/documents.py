@@ -29,6 +29,23 @@ def nest(df: DataFrame, keys: Sequence[str], item: Column, name: str = "items",
     return df.groupBy(*keys).agg(*cols)
 
 
+def nest_parts(df: DataFrame, keys: Sequence[str], item: Column, name: str = "items",
+               part_size: int = 10_000) -> DataFrame:
+    """``nest`` with the arrays of large groups cut into parts of about ``part_size`` rows each.
+
+    Adds ``part``, numbered from 1, and ``parts``, the number of them. Groups are counted first;
+    rows of those that need several parts are then dealt out by their place in the input, copies
+    too, so no task holds a large group whole.
+    """
+    large = df.groupBy(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)]).agg(
+        F.ceil(F.count("*") / part_size).cast("int").alias("__parts")).where("__parts > 1")
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{i}")) for i, k in enumerate(keys)]
+    placed = df.withColumn("__place", F.xxhash64(F.monotonically_increasing_id()))
+    dealt = placed.join(large, same, "left").withColumn("parts", F.coalesce("__parts", F.lit(1))).withColumn(
+        "part", (F.pmod("__place", "parts") + 1).cast("int"))
+    return nest(dealt, [*keys, "part", "parts"], item, name, count_name="n_items")
+
+
 def nest_per_row(df: DataFrame, keys: Sequence[str], item: Column, name: str = "items",
                  sort: bool = True) -> DataFrame:
     """Every row of ``df`` with ``name`` = the array of ``item`` over all rows of its group.

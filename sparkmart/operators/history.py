@@ -180,6 +180,31 @@ def most_frequent(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
     return counts.groupBy(key).agg(best["v"].alias(name))
 
 
+def renamings(log: DataFrame, key: str, name: str) -> DataFrame:
+    """Each ``name`` that updates wrote in place of another one, by ``key``, with the time of the
+    first such commit as ``renamed_at``."""
+    def image(action: str, *columns: str) -> Column:
+        return F.max(F.when(F.col("_action") == action, F.struct(*columns)))
+
+    pairs = log.where("_is_update").groupBy("_row_id", "_commit_id").agg(
+        image("DELETE", name).alias("old"), image("INSERT", key, name).alias("new"),
+        F.min("_commit_ts").alias("at"))
+    changed = pairs.where("old is not null and new is not null").where(
+        ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")))
+    return changed.groupBy(F.col(f"new.{key}").alias(key), F.col(f"new.{name}").alias(name)).agg(
+        F.min("at").alias("renamed_at"))
+
+
+def original_names(periods: DataFrame, renamed: DataFrame, key: str, name: str) -> DataFrame:
+    """Per ``key``, the most frequent ``name`` among the rows valid just before its first renaming.
+
+    Each key has a time of its own, so row versions meet it by key and period.
+    """
+    first = renamed.groupBy(key).agg(F.min("renamed_at").alias("at"))
+    before = (F.col("valid_from") < F.col("at")) & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("at")))
+    return most_frequent(periods.join(first, key).where(before), key, name, "original_name")
+
+
 def change_log_columns(df: DataFrame) -> DataFrame:
     """Project a change log onto its 21 columns in standard order."""
     return df.select(*CHANGE_COLUMNS)

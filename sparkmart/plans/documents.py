@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.functions import get, in_buckets, obj, trunc_ntz
-from sparkmart.operators.documents import flatten, nest, nest_per_row, variant_array
+from sparkmart.operators.documents import flatten, nest, nest_parts, nest_per_row, variant_array
 from sparkmart.plans.common import busiest_station, trips
 from sparkmart.session import run_dir
 from sparkmart.sources.tables import read_saved, save
@@ -75,13 +75,9 @@ def station_day_documents_per_trip(spark: SparkSession, data_dir: str, station_i
             .select(F.col("start_station_name").alias("station_name"), "day", "trips"))
 
 
-def nested_trip_documents(trips_df: DataFrame, first_day="2018-06-01",
-                          last_day="2018-06-07") -> DataFrame:
-    """Two-level station-day documents over whole days: stationName, day and trips, each
-    trip holding its user details as a nested object. NULL fields are left out."""
-    rows = (trips_df.where(in_buckets("starttime", "day", first_day, last_day))
-            .withColumn("day", trunc_ntz("day", "starttime")))
-    item = F.struct(
+def _document_item():
+    """The fields of a trip that two-level documents hold."""
+    return F.struct(
         F.col("start_station_name").alias("startStation"),
         F.col("tripduration").alias("duration"),
         F.col("end_station_name").alias("endStation"),
@@ -89,14 +85,38 @@ def nested_trip_documents(trips_df: DataFrame, first_day="2018-06-01",
         F.col("usertype").alias("userType"),
         F.col("birth_year").alias("userbirthYear"),
     )
-    grouped = nest(rows, ["start_station_name", "day"], item, "items")
+
+
+def _station_day_json():
+    """The document of a station-day from its name, day and ``items``."""
     as_doc = F.transform("items", lambda t: obj(
         startStation=t["startStation"], duration=t["duration"], endStation=t["endStation"],
         membershipType=t["membershipType"],
         userDetails=obj(userType=t["userType"], userbirthYear=t["userbirthYear"])))
-    json = obj(stationName=F.col("start_station_name"), day=F.col("day"), trips=as_doc)
+    return obj(stationName=F.col("start_station_name"), day=F.col("day"), trips=as_doc)
+
+
+def nested_trip_documents(trips_df: DataFrame, first_day="2018-06-01",
+                          last_day="2018-06-07") -> DataFrame:
+    """Two-level station-day documents over whole days: stationName, day and trips, each
+    trip holding its user details as a nested object. NULL fields are left out."""
+    rows = (trips_df.where(in_buckets("starttime", "day", first_day, last_day))
+            .withColumn("day", trunc_ntz("day", "starttime")))
+    grouped = nest(rows, ["start_station_name", "day"], _document_item(), "items")
     return grouped.select(F.col("start_station_name").alias("station_name"), "day",
-                          json.alias("json"))
+                          _station_day_json().alias("json"))
+
+
+def trip_document_parts(spark: SparkSession, data_dir: str, part_size: int = 1000) -> DataFrame:
+    """Station-day documents of all trips, those of busy days in numbered parts.
+
+    Each part is a whole document of about ``part_size`` trips at most, so a station-day of any
+    size can be stored and read by many tasks. ``flatten_documents`` gives the trips back.
+    """
+    rows = trips(spark, data_dir).withColumn("day", trunc_ntz("day", "starttime"))
+    grouped = nest_parts(rows, ["start_station_name", "day"], _document_item(), "items", part_size)
+    return grouped.select(F.col("start_station_name").alias("station_name"), "day", "part", "parts",
+                          F.col("n_items").alias("n_trips"), _station_day_json().alias("json"))
 
 
 def build_trip_documents_table(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmart.functions import ntz
 from sparkmart.operators.history import (change_log_columns, most_frequent, next_commit_id,
-                                         restore_images, state_at, update_images)
+                                         original_names, renamings, restore_images, row_periods,
+                                         state_at, update_images)
 from sparkmart.operators.periods import RowPeriods
 from sparkmart.plans.common import busiest_station
 from sparkmart.schemas import CHANGE_SCHEMA, TRIP_COLUMNS
@@ -129,6 +131,29 @@ def repair_station_name(spark: SparkSession, data_dir: str, station_id=None,
     return state_at(table.log())
 
 
+def repair_station_names(spark: SparkSession, data_dir: str, since=None,
+                         commit_ts=DEFAULT_COMMIT_TS) -> DataFrame:
+    """Undo all renamings of start stations after ``since`` (``None``: ever) in one commit.
+
+    A current row is damaged if it carries a name that an update wrote, also where a later load
+    brought it. It gets the most frequent name that its station had just before its own first
+    renaming; a station without any name then keeps what it has. Returns the table afterwards.
+    """
+    table = TrackedTable.over(spark, data_dir, "trips_repair_all")
+    log = table.log()
+    key, name = "start_station_id", "start_station_name"
+    renamed = renamings(log if since is None else log.where(F.col("_commit_ts") > ntz(since)), key, name)
+    ids = log.join(renamed, key, "left_semi").select("_row_id").distinct()
+    periods = row_periods(log.join(ids, "_row_id", "left_semi"))
+    written = renamed.select(F.col(key).alias("__key"), F.col(name).alias("__name"))
+    damaged = periods.where("valid_to is null").join(
+        written, (F.col(key) == F.col("__key")) & F.col(name).eqNullSafe(F.col("__name")), "left_semi")
+    repaired = damaged.join(original_names(periods, renamed, key, name), key)
+    table.commit(update_images(repaired, F.lit(True), {name: F.col("original_name")}, next_commit_id(log),
+                               commit_ts, changed_only=True))
+    return state_at(table.log())
+
+
 def trip_row_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each tracked trip with its period of validity, as a stored table: all
     commits but the last are added first, then the last one."""
@@ -184,6 +209,20 @@ SELECT * REPLACE (CASE WHEN start_station_id = (SELECT start_station_id FROM sid
                        THEN (SELECT past_name FROM name) ELSE start_station_name END
                   AS start_station_name)
 FROM cur"""
+REPAIR_STATION_NAMES_SQL = f"""
+WITH cur AS ({CURRENT_TRIPS_SQL}), v AS ({TRIP_ROW_PERIODS_SQL}),
+     w AS (SELECT n.start_station_id AS sid, n.start_station_name AS name, min(n._commit_ts) AS ts
+           FROM trip_changes o JOIN trip_changes n USING (_row_id, _commit_id)
+           WHERE o._is_update AND n._is_update AND o._action = 'DELETE' AND n._action = 'INSERT'
+             AND o.start_station_name IS DISTINCT FROM n.start_station_name GROUP BY 1, 2),
+     f AS (SELECT sid, min(ts) AS ts FROM w GROUP BY 1),
+     p AS (SELECT sid, start_station_name AS original FROM v JOIN f ON start_station_id = sid
+           WHERE valid_from < ts AND (valid_to IS NULL OR valid_to >= ts) AND start_station_name IS NOT NULL
+           GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY sid ORDER BY count(*) DESC, start_station_name) = 1)
+SELECT cur.* REPLACE (CASE WHEN w.sid IS NOT NULL AND original IS NOT NULL THEN original
+                           ELSE start_station_name END AS start_station_name)
+FROM cur LEFT JOIN w ON w.sid = start_station_id AND w.name IS NOT DISTINCT FROM start_station_name
+     LEFT JOIN p ON p.sid = start_station_id"""
 RENAME_STATION_SQL = f"""
 WITH cur AS ({CURRENT_TRIPS_SQL}),
      sid AS (SELECT start_station_id FROM trip_changes GROUP BY 1

@@ -32,6 +32,23 @@ def _unique_metering(spark, data_dir) -> DataFrame:
         ["start_time", "warehouse_id"])
 
 
+def in_metered_time(events: DataFrame, metering: DataFrame, at: str) -> DataFrame:
+    """Events of a warehouse with each metering row, as ``metered``, whose ``[start_time, end_time)``
+    holds their time ``at``.
+
+    Intervals are laid out over the clock hours that they touch, so the join is one on equal
+    (warehouse, hour) with the interval itself as its further condition.
+    """
+    last = F.timestamp_add("MICROSECOND", F.lit(-1), "end_time")
+    hours = metering.where("end_time > start_time").select(
+        F.struct(*metering.columns).alias("metered"), F.col("warehouse_name").alias("__warehouse"),
+        F.explode(F.sequence(trunc_ntz("hour", "start_time"), trunc_ntz("hour", last),
+                             F.expr("INTERVAL 1 HOUR"))).alias("__hour"))
+    met = ((F.col("warehouse_name") == F.col("__warehouse")) & (trunc_ntz("hour", at) == F.col("__hour"))
+           & (F.col(at) >= F.col("metered.start_time")) & (F.col(at) < F.col("metered.end_time")))
+    return events.join(hours, met).drop("__warehouse", "__hour")
+
+
 def credits_total(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
     """Exact sum of credits used with ``start <= start_time < end``."""
     return (read_table(spark, data_dir, "metering_history")
@@ -203,21 +220,13 @@ def storage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_warehouse_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits spent per warehouse and day in metered hours when no query started on it.
 
-    Each metered interval is expanded into the whole hours it covers and matched on
-    (warehouse, hour) against the distinct hours in which queries started: an equi-join
-    instead of a range join, exact for intervals made of whole hours. A metered hour is
-    identified by (start_time, warehouse_id), the key its copies share.
+    A metered interval is identified by (start_time, warehouse_id), the key its copies share.
     """
     key = ["start_time", "warehouse_id"]
     m = _unique_metering(spark, data_dir)
-    hours = m.select(*key, "warehouse_name", F.explode(F.sequence(
-        "start_time", F.timestamp_add("HOUR", F.lit(-1), "end_time"),
-        F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    busy = (_queries(spark, data_dir).where(F.col("warehouse_name").isNotNull())
-            .select("warehouse_name", trunc_ntz("hour", "start_time").alias("hour"),
-                    F.lit(True).alias("busy")).distinct())
-    flagged = (hours.join(busy, ["warehouse_name", "hour"], "left")
-               .groupBy(*key).agg(F.max(F.coalesce("busy", F.lit(False))).alias("busy")))
+    starts = _queries(spark, data_dir).select("warehouse_name", F.col("start_time").alias("at")).distinct()
+    flagged = in_metered_time(starts, m, "at").select(
+        F.col("metered.start_time"), F.col("metered.warehouse_id"), F.lit(True).alias("busy")).distinct()
     per_hour = m.join(flagged, key, "left").withColumn(
         "idle", ~F.coalesce(F.col("busy"), F.lit(False)))
     return (per_hour.groupBy("warehouse_name", F.to_date("start_time").alias("day"))
@@ -309,7 +318,7 @@ QUERIES_BY_ID_SQL = """
 SELECT * FROM query_history WHERE query_id IN (
   SELECT query_id FROM query_history ORDER BY bytes_scanned DESC, query_id LIMIT 1)"""
 REPEATED_QUERIES_SQL = r"""
-SELECT rtrim(trim(regexp_replace(lower(query_text), '\s+', ' ', 'g'), ' '), '; ')
+SELECT rtrim(trim(regexp_replace(lower(query_text), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), ' '), '; ')
          AS query_text_norm,
        count(*) AS executions, sum(execution_time) / 60000.0 AS total_exec_minutes,
        avg(execution_time) / 1000.0 AS avg_exec_seconds,

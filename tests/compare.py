@@ -7,7 +7,7 @@ import decimal
 import math
 from pathlib import Path
 
-TABLES = ["trips", "trip_files", "trip_changes", "person_json", "query_history",
+TABLES = ["trips", "trip_files", "trip_changes", "person_json", "query_history", "query_sessions",
           "warehouse_metering", "metering_history", "storage_usage", "role_grants", "places",
           "weather_daily", "station_stock"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmart.functions import obj
 from sparkmart.operators.documents import flatten, nest, nest_per_row
-from sparkmart.plans.documents import flatten_documents, nested_trip_documents
+from sparkmart.plans.documents import flatten_documents, nested_trip_documents, trip_document_parts
 from sparkmart.schemas import TRIPS_SCHEMA
 
 
@@ -56,3 +56,19 @@ def test_nest_then_flatten_is_the_identity(spark, rows):
     for k, g, _ in rows:
         sizes[(k, g)] = sizes.get((k, g), 0) + 1
     assert flatten(per_row, "items").count() == sum(n * n for n in sizes.values())
+
+
+def test_busy_days_come_in_parts_that_flatten_back(spark, tmp_path):
+    rows = ([_trip("busy", 1, 100)] * 3000 + [_trip("busy", 1, i) for i in range(2000)]
+            + [_trip("calm", 1, i) for i in range(9)] + [_trip(None, 2, i) for i in range(900)])
+    spark.createDataFrame(rows, TRIPS_SCHEMA).repartition(5).write.parquet(f"{tmp_path}/trips.parquet")
+    docs = trip_document_parts(spark, str(tmp_path), part_size=500).cache()
+    sizes: dict = {}
+    for r in docs.select("station_name", "part", "parts", "n_trips").collect():
+        sizes.setdefault((r["station_name"], r["parts"]), {})[r["part"]] = r["n_trips"]
+    assert {k: sorted(v) for k, v in sizes.items()} == {
+        ("busy", 10): list(range(1, 11)), ("calm", 1): [1], (None, 2): [1, 2]}
+    assert max(n for v in sizes.values() for n in v.values()) < 650
+    flat = flatten_documents(docs).groupBy("start_station", "duration").count()
+    want = spark.read.parquet(f"{tmp_path}/trips.parquet").groupBy("start_station_name", "tripduration").count()
+    assert sorted(map(repr, map(tuple, flat.collect()))) == sorted(map(repr, map(tuple, want.collect())))

@@ -5,10 +5,15 @@ from __future__ import annotations
 import pytest
 
 from sparkmart.plans import (analytics, changes, documents, governance, history, loading,
-                             stations, streams, trips, usage)
+                             riders, stations, streams, trips, usage, workloads)
 from tests.compare import assert_same_rows
 
 CASES = [
+    (workloads.workload_credits, workloads.WORKLOAD_CREDITS_SQL),
+    (workloads.failed_query_recovery, workloads.FAILED_QUERY_RECOVERY_SQL),
+    (riders.fleet_positions, riders.FLEET_POSITIONS_SQL),
+    (riders.rider_statistics_release, riders.RIDER_STATISTICS_RELEASE_SQL),
+    (history.repair_station_names, history.REPAIR_STATION_NAMES_SQL),
     (stations.station_day_rebalancing, stations.STATION_DAY_REBALANCING_SQL),
     (stations.station_stockouts, stations.STATION_STOCKOUTS_SQL),
     (stations.station_utilisation_by_weather, stations.STATION_UTILISATION_BY_WEATHER_SQL),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkmart.operators.history import apply_changes, changed_between, row_periods, state_at
 from sparkmart.operators.periods import PERIOD_COLUMNS, RowPeriods
 from sparkmart.plans.governance import ShareFeed
+from sparkmart.plans.history import repair_station_names
 from sparkmart.schemas import CHANGE_SCHEMA
 from sparkmart.streaming.live_facts import LiveMonthlyFacts
 
@@ -126,3 +127,42 @@ def test_live_facts_after_a_failed_batch(spark, log, scratch):
     live.batches.commit = whole
     live.run_until_caught_up()
     assert live.facts().agg(F.sum("number_of_rides")).first()[0] == state_at(log).count()
+
+
+def test_all_renamed_stations_are_repaired_in_one_commit(spark, tmp_path):
+    """A made-up log of stations renamed at different times, some twice, with later loads that bring
+    the temporary names again, against a replay of the log."""
+    rng, table, log = random.Random(3), {}, []
+
+    def image(station: int, name: str | None) -> tuple:
+        return (60, dt.datetime(2018, 1, 5), None, station, name, 0.0, 0.0, None, None, None, None, 7, None, None, None, 0)
+
+    called, first, written, states = {s: f"Station {s}" for s in range(6)}, {}, set(), {}
+    for commit in range(1, 11):
+        states[commit] = dict(table)
+        if commit % 2:  # a load
+            for row in range(commit * 100, commit * 100 + 30):
+                station = rng.randrange(6)
+                name = rng.choice([called[station]] * 4 + [called[station].upper(), None])
+                table[row] = image(station, name)
+                log.append((*table[row], row, commit, at(commit), "INSERT", False))
+            continue
+        for station in rng.sample(range(5), 2):  # station 5 is never renamed
+            called[station] = f"Station {station} TMP {commit}"
+            for row in [r for r, t in table.items() if t[3] == station]:
+                log.append((*table[row], row, commit, at(commit), "DELETE", True))
+                table[row] = image(station, called[station])
+                log.append((*table[row], row, commit, at(commit), "INSERT", True))
+                first.setdefault(station, commit)
+                written.add((station, called[station]))
+    want = {}
+    for row, t in table.items():
+        name = t[4]
+        if (t[3], name) in written:
+            names = [o[4] for o in states[first[t[3]]].values() if o[3] == t[3] and o[4]]
+            name = min(set(names), key=lambda n: (-names.count(n), n))
+        want[row] = (t[3], name)
+    spark.createDataFrame(log + log[::7], CHANGE_SCHEMA).write.parquet(f"{tmp_path}/trip_changes.parquet")
+    found = repair_station_names(spark, str(tmp_path)).collect()
+    assert {r["_row_id"]: (r["start_station_id"], r["start_station_name"]) for r in found} == want
+    assert len(found) == len(want)
