@@ -33,7 +33,7 @@ from sparkmart.session import read_table
 BLOCK_ENTRIES = 1_500_000
 TILE_ROWS = 2048
 COLUMN_BLOCK = 2048
-LOW = (1 << 40) - 1
+ROW_BLOCK = 4096
 
 
 def ngram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +74,7 @@ def incidence(docs: DataFrame, width: int, blocks: int) -> DataFrame:
     """The incidence matrix in column blocks, packed: one row for each block and text slice.
 
     ``nodes`` lists the classes that have n-grams in the block and ``counts`` how many each;
-    ``high`` and ``low`` are the top byte and low 32 bits of the n-grams' 40 bits in the block.
+    ``grams`` holds their 64-bit hashes end to end.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=4 << 20):
@@ -91,18 +91,15 @@ def incidence(docs: DataFrame, width: int, blocks: int) -> DataFrame:
             count = np.diff(run, append=len(flat)).astype(np.uint32)
             names, first = np.unique(block, return_index=True)
             last = np.append(first[1:], len(flat))
-            low, high = flat.astype(np.uint32), (flat >> np.uint64(32)).astype(np.uint8)
             a, b = np.searchsorted(run, first), np.searchsorted(run, last)
             yield pa.record_batch([
                 pa.array(names),
                 pa.array([node[owner[run[i:j]]].tobytes() for i, j in zip(a, b)], pa.binary()),
                 pa.array([count[i:j].tobytes() for i, j in zip(a, b)], pa.binary()),
-                pa.array([high[i:j].tobytes() for i, j in zip(first, last)], pa.binary()),
-                pa.array([low[i:j].tobytes() for i, j in zip(first, last)], pa.binary()),
-            ], names=["block", "nodes", "counts", "high", "low"])
+                pa.array([flat[i:j].tobytes() for i, j in zip(first, last)], pa.binary()),
+            ], names=["block", "nodes", "counts", "grams"])
 
-    return docs.mapInArrow(
-        pack, "block int, nodes binary, counts binary, high binary, low binary")
+    return docs.mapInArrow(pack, "block int, nodes binary, counts binary, grams binary")
 
 
 def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
@@ -112,9 +109,8 @@ def _joined(column: pa.ChunkedArray, dtype) -> np.ndarray:
 def shared_ngrams(matrix: DataFrame, row_blocks: int) -> DataFrame:
     """The entries of n-grams that several classes share, dealt to blocks of rows (classes)."""
     def share(block: pa.Table) -> pa.Table:
-        name = block["block"][0].as_py()
         node = np.repeat(_joined(block["nodes"], np.int64), _joined(block["counts"], np.uint32))
-        gram = (_joined(block["high"], np.uint8).astype(np.int64) << 32) | _joined(block["low"], np.uint32)
+        gram = _joined(block["grams"], np.int64)
         order = np.argsort(gram)
         gram, node = gram[order], node[order]
         same = gram[1:] == gram[:-1]
@@ -130,7 +126,7 @@ def shared_ngrams(matrix: DataFrame, row_blocks: int) -> DataFrame:
         gram, node, df = gram[df > 1], node[df > 1], df[df > 1]
         home = (node % row_blocks).astype(np.int32)
         order = np.argsort(home, kind="stable")
-        gram, node, home = gram[order] | (name << 40), node[order], home[order]
+        gram, node, home = gram[order], node[order], home[order]
         df = np.minimum(df[order], 65535).astype(np.uint16)
         names, first = np.unique(home, return_index=True)
         last = np.append(first[1:], len(home))
@@ -231,9 +227,11 @@ def similar_documents(docs: DataFrame, percent: int, width: int) -> DataFrame:
     sizes = stored(set_sizes(texts, width), "ngram-sizes")
     classes = stored(sizes.where("node is not null").groupBy("node").agg(
         F.max("n_shingles").alias("size"), F.min("doc_id").alias("least_id")), "ngram-classes")
-    blocks = int((classes.agg(F.sum("size")).first()[0] or 0) // BLOCK_ENTRIES + 1)
-    rows = stored(candidates(shared_ngrams(incidence(texts, width, blocks), blocks), classes,
-                             blocks, percent), "ngram-candidates")
+    entries, count = classes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    blocks = entries // BLOCK_ENTRIES + 1
+    row_blocks = max(blocks, count // ROW_BLOCK + 1)
+    rows = stored(candidates(shared_ngrams(incidence(texts, width, blocks), row_blocks), classes,
+                             row_blocks, percent), "ngram-candidates")
     keys = rows.select("node", F.explode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("gram"))
     met = keys.join(keys.groupBy("gram").agg(F.min("node").alias("b")), "gram")
     families = components(met.select(F.col("node").alias("a"), "b"))
