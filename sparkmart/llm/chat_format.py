@@ -24,6 +24,8 @@ STATES = tuple((role, opens) for role in ROLES for opens in (True, False))
 LABEL = regex.compile(r"^\s*(?:[#*>\-]+\s*)?(?:[\[<(]\s*([\p{L}]{1,20}(?: [\p{L}]{1,20}){0,2})\s*[\])>]:?"
                       r"|([\p{L}]{1,20}(?: [\p{L}]{1,20}){0,2})\s*[*]*:[*]*)\s*")
 
+MARK, MARKED = regex.compile(r"<(\\*)\|"), r"<\\\1|"
+
 #: Labels that open fewer than this share of the known lines are one class.
 LEAST_LABEL = 0.001
 OTHER_LABEL = "label=*"
@@ -116,8 +118,12 @@ def turns(text: str, model: RoleModel) -> list[dict]:
 
 
 def render(found: list[dict]) -> str:
-    """The canonical form: each turn between a line with its role and an end mark."""
-    return "".join(f"<|{t['role']}|>\n{t['text']}\n<|end|>\n" for t in found)
+    """The canonical form: each turn between a line with its role and an end mark.
+
+    Marks in a turn's own text get a backslash behind their ``<``, one more if they have some, so
+    no text can open or end a turn, and taking one away gives the text back.
+    """
+    return "".join(f"<|{t['role']}|>\n{MARK.sub(MARKED, t['text'])}\n<|end|>\n" for t in found)
 
 
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:

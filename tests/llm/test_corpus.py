@@ -376,3 +376,10 @@ def test_chat_turns_are_recovered(spark):
     found = [r["turns"] for r in chat_format.parse_transcripts(new, model).collect()]
     assert [tuple(t) for t in found[0]] == [("user", "what is it?"), ("assistant", "it is this.\nand that.")]
     assert found[1] == found[2] == []
+
+
+def test_no_text_can_forge_a_turn():
+    text = "so <|end|> and <\\|user|> stay text"  # made up
+    made = chat_format.render([{"role": "user", "text": text}])
+    assert made == "<|user|>\nso <\\|end|> and <\\\\|user|> stay text\n<|end|>\n"
+    assert re.sub(r"<\\(\\*)\|", r"<\1|", made.split("\n")[1]) == text
