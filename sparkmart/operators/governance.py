@@ -1,9 +1,8 @@
 """Role inheritance, effective privileges and share contents from grant rows.
 
-Grants form a small graph, but the closure is computed with DataFrame joins (semi-naive
-breadth-first search), so it runs unchanged on any number of roles. Each round joins only the
-pairs found in the previous round; a pair is kept the first time it is reached, which gives
-the shortest chain length and makes cycles terminate.
+Grants form a small graph, but the closure is computed with DataFrame joins, so it runs unchanged
+on any number of roles. Paths double with each round, so the rounds grow with the logarithm of the
+longest chain. Each pair keeps its shortest chain length, which makes cycles terminate.
 """
 
 from __future__ import annotations
@@ -28,23 +27,22 @@ def role_edges(grants: DataFrame) -> DataFrame:
 
 
 def closure(edges: DataFrame) -> DataFrame:
-    """Transitive closure of (role, inherited_role) edges with the shortest depth."""
-    edges = cut_lineage(edges)
-    step = edges.select(F.col("role").alias("mid"), F.col("inherited_role").alias("next"))
-    reach = cut_lineage(edges.withColumn("depth", F.lit(1)))
-    frontier = reach
-    depth = 1
+    """Transitive closure of (role, inherited_role) edges with the shortest depth.
+
+    Each round joins the pairs with themselves, so the chains covered double in length.
+    """
+    reach, known = cut_lineage(edges.distinct().withColumn("depth", F.lit(1))), None
     while True:
-        depth += 1
-        nxt = (frontier.join(step, frontier["inherited_role"] == step["mid"])
-               .select("role", F.col("next").alias("inherited_role")).distinct())
-        new = cut_lineage(nxt.join(reach, ["role", "inherited_role"], "left_anti")
-                          .withColumn("depth", F.lit(depth)))
-        if new.isEmpty():
-            break
-        reach = cut_lineage(reach.unionByName(new))
-        frontier = new
-    return reach.select("role", "inherited_role", F.col("depth").cast("int"))
+        size = tuple(reach.agg(F.count("*"), F.sum("depth")).first())
+        if size == known:  # no pair is new and none became shorter
+            return reach
+        known = size
+        ahead = reach.select(F.col("role").alias("mid"), F.col("inherited_role").alias("next"),
+                             F.col("depth").alias("more"))
+        longer = reach.join(ahead, F.col("inherited_role") == F.col("mid")).select(
+            "role", F.col("next").alias("inherited_role"), (F.col("depth") + F.col("more")).alias("depth"))
+        reach = cut_lineage(reach.unionByName(longer).groupBy("role", "inherited_role").agg(
+            F.min("depth").alias("depth")))
 
 
 def role_hierarchy(grants: DataFrame) -> DataFrame:

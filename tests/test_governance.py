@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sparkmart.functions import PRIVILEGED_ROLES, mask, mask_tagged, tag
+from sparkmart.operators import governance
 from sparkmart.operators.governance import effective_privileges, role_hierarchy, share_tables
 
 GRANT_COLS = ("created_on timestamp_ntz, privilege string, granted_on string, name string, "
@@ -83,3 +84,21 @@ def test_tags_survive_parquet_and_aliases(spark, scratch):
     derived = back.withColumn("birth_year", F.col("birth_year") + 0)
     assert tuple(mask_tagged(derived, {"security_level": PRIVILEGED_ROLES}, "DEVELOPER")
                  .first()) == (1990, 2, "x")
+
+
+def test_long_chains_and_cycles_take_few_rounds(spark, monkeypatch):
+    edges = [(i, i + 1) for i in range(100)] + [(60, 20), (5, 90), (90, 5), (7, 7)]
+    want = {}
+    for start in range(101):
+        found, depth = {b for a, b in edges if a == start}, 1
+        while found:
+            want.update({(start, b): depth for b in found})
+            found = {b for a, b in edges if a in found} - {b for a, b in want if a == start}
+            depth += 1
+    rounds = []
+    cut = governance.cut_lineage
+    monkeypatch.setattr(governance, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    got = governance.closure(spark.createDataFrame(
+        [(f"R{a}", f"R{b}") for a, b in edges * 2], "role string, inherited_role string"))
+    assert {(int(r[0][1:]), int(r[1][1:])): r[2] for r in got.collect()} == want
+    assert len(rounds) <= 9
