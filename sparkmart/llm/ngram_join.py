@@ -5,10 +5,11 @@ threshold. Documents with equal sets form one class, so that copies count once.
 
 1. The incidence matrix is cut into blocks of columns (n-grams). Each block finds which of its
    n-grams several classes share; only those can add to an overlap.
-2. Cut again by rows, each class orders its shared n-grams, rarest first. A partner must share
-   at least ``threshold * size`` of a class's n-grams, hence one of its first
-   ``size - ceil(threshold * size) + 1``. A class with that many n-grams of its own is done.
-3. Classes that meet in such an n-gram form families. Links never leave a family. Its rows are
+2. Cut again by rows, a class drops out if it has too many n-grams of its own for any partner.
+   The shared n-grams of the others are dealt to more parts than two partners can differ in, so
+   partners agree in whole parts. Each class is filed under its rarest parts. A part holds
+   several n-grams, so unrelated texts seldom agree in one, however many share single n-grams.
+3. Classes that meet in a part form families. Links never leave a family. Its rows are
    cut into tiles, and each pair of tiles multiplies its part of the matrix in column blocks,
    accumulates the overlaps and discards the pairs below the bound that their sizes set.
 
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmart.llm.common import set_aside, slices, stored, told_apart, with_ids
@@ -34,6 +35,8 @@ BLOCK_ENTRIES = 1_500_000
 TILE_ROWS = 2048
 COLUMN_BLOCK = 2048
 ROW_BLOCK = 4096
+#: Below this threshold parts would hold hardly more than one n-gram, so single n-grams serve.
+PARTS_FROM = 80
 
 
 def ngram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,10 +139,59 @@ def shared_ngrams(matrix: DataFrame, row_blocks: int) -> DataFrame:
     return matrix.groupBy("block").applyInArrow(share, "home int, nodes binary, grams binary, df binary")
 
 
+def size_bands(percent: int, largest: int) -> np.ndarray:
+    """Upper ends of bands of set sizes, each a fraction of what partners can differ by."""
+    ends = [1]
+    while ends[-1] < largest:
+        ends.append(max(ends[-1] + 1, ends[-1] * (250 - percent) // 150))
+    return np.array(ends, np.int64)
+
+
+def part_keys(gram: np.ndarray, df: np.ndarray, count: np.ndarray, size: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two partners have at least one in common, and the row of each key.
+
+    Row ``r`` has ``size[r]`` n-grams, of which it shares ``count[r]``, given end to end in
+    ``gram`` with the number of classes that have each in ``df``.
+
+    If the smaller of two partners has at most ``e`` n-grams, at most
+    ``d = e * (100 - percent) / percent`` are in one of them only. Each such n-gram spoils one
+    part, so of ``n > d`` parts at least ``n - d`` are equal. Of these, the first in an order that
+    their content sets is among the first ``d + 1`` parts of both. An n-gram that no other class
+    has is in no part, which leaves one difference less. The bands of sizes set ``e``: a row
+    has keys for its own band and for those of smaller partners.
+    """
+    ends = size_bands(percent, int(size.max(initial=1)))
+    low, high = np.searchsorted(100 * ends, percent * size), np.searchsorted(ends, size)
+    row = np.repeat(np.arange(len(size)), count)
+    where, value = mix(gram.view(np.uint64) + np.uint64(11)), mix(gram.view(np.uint64) + np.uint64(13))
+    keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for step in range(int((high - low).max(initial=-1)) + 1):
+        band = np.minimum(low + step, high)
+        differ = ends[band] * (100 - percent) // percent
+        wanted = np.where((low + step <= high) & (differ > 0), differ + 1 - (size - count), 0)
+        parts = np.where(wanted > 0, differ + differ // 4 + 3, 0)
+        first = np.concatenate([[0], np.cumsum(parts)])
+        some = parts[row] > 0
+        of = row[some]
+        at = first[of] + (where[some] % parts[of].astype(np.uint64)).astype(np.int64)
+        total, rarest = np.zeros(first[-1], np.uint64), np.full(first[-1], 1 << 16)
+        np.add.at(total, at, value[some])
+        np.minimum.at(rarest, at, df[some])
+        owner = np.repeat(np.arange(len(size)), parts)
+        part = np.arange(first[-1]) - first[owner]
+        order = np.lexsort((part, -np.bincount(at, minlength=first[-1]), rarest, owner))
+        order = order[part < wanted[owner]]  # both run through the rows, so ``part`` is the rank too
+        owner = owner[order]
+        keys.append(mix(total[order] + mix((band[owner] << 32 | part[order]).astype(np.uint64))))
+        owners.append(owner)
+    return np.concatenate(keys).view(np.int64), np.concatenate(owners)
+
+
 def candidates(shared: DataFrame, classes: DataFrame, row_blocks: int, percent: int) -> DataFrame:
-    """Classes that may have partners: ``node, size, grams`` (rarest first) and ``prefix``.
+    """Classes that may have partners: ``node, size, grams`` (the shared ones) and ``keys``.
 
-    A partner must have one of the first ``prefix`` shared n-grams.
+    Partners have one of the ``keys`` in common.
     """
     def order_rows(block: pa.Table, sizes: pa.Table) -> pa.Table:
         node, gram, df = (_joined(block[c], t) for c, t in (
@@ -153,12 +205,19 @@ def candidates(shared: DataFrame, classes: DataFrame, row_blocks: int, percent:
         prefix = size - (percent * size + 99) // 100 + 1 - (size - count)
         at = np.flatnonzero(prefix > 0)
         lists = [gram[first[i]:first[i] + count[i]] for i in at]
-        return pa.table({"node": names[at], "size": size[at], "prefix": prefix[at].astype(np.int32),
+        if percent < PARTS_FROM:  # a partner has one of the rarest ``prefix`` n-grams
+            keys = [grams[:n] for grams, n in zip(lists, prefix[at])]
+        else:
+            here = np.repeat(prefix > 0, count)
+            key, owner = part_keys(gram[here], df[order][here], count[at], size[at], percent)
+            key = key[np.argsort(owner, kind="stable")]
+            keys = np.split(key, np.cumsum(np.bincount(owner, minlength=len(at)))[:-1]) if len(at) else []
+        return pa.table({"node": names[at], "size": size[at], "keys": pa.array(keys, pa.list_(pa.int64())),
                          "grams": pa.array(lists, pa.list_(pa.int64()))})
 
     homes = classes.select("node", "size", F.pmod("node", F.lit(row_blocks)).cast("int").alias("home"))
     return shared.groupBy("home").cogroup(homes.groupBy("home")).applyInArrow(
-        order_rows, "node long, size long, prefix int, grams array<long>")
+        order_rows, "node long, size long, keys array<long>, grams array<long>")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -232,8 +291,8 @@ def similar_documents(docs: DataFrame, percent: int, width: int) -> DataFrame:
     row_blocks = max(blocks, count // ROW_BLOCK + 1)
     rows = stored(candidates(shared_ngrams(incidence(texts, width, blocks), row_blocks), classes,
                              row_blocks, percent), "ngram-candidates")
-    keys = rows.select("node", F.explode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("gram"))
-    met = keys.join(keys.groupBy("gram").agg(F.min("node").alias("b")), "gram")
+    keys = rows.select("node", F.explode("keys").alias("key"))
+    met = keys.withColumn("b", F.min("node").over(Window.partitionBy("key")))
     families = components(met.select(F.col("node").alias("a"), "b"))
     members = rows.join(families.withColumnRenamed("component", "family"), "node")
     links = stored(link_tiles(members, percent), "ngram-links")

@@ -127,6 +127,51 @@ def test_similar_documents_of_nothing(empty):
     assert ngram_join.similar_documents(empty, 90, 3).isEmpty()
 
 
+@pytest.mark.parametrize("percent", [80, 90, 97])
+def test_partners_have_a_part_in_common_and_others_hardly_ever(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in (3, 7, 12, 40, 150, 400):
+        for _ in range(12):
+            first = rng.choice(3000, size, replace=False)
+            for _ in range(4):  # as many changes as links allow, more or fewer
+                gone = int(rng.integers(0, size * (100 - percent) // 100 + 1))
+                sets.append(np.union1d(first[gone:], 3000 + rng.choice(3000, int(rng.integers(0, gone + 1)), replace=False)))
+    grams, inverse, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    size = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), size)
+    common = df[inverse] > 1
+    count = np.bincount(row[common], minlength=len(sets))
+    keys, owner = ngram_join.part_keys(grams[inverse[common]], df[inverse[common]], count, size, percent)
+    of = [set(keys[owner == r].tolist()) for r in range(len(sets))]
+    linked = met = other = 0
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        same = both == size[a] == size[b]
+        if 100 * both >= percent * (size[a] + size[b] - both) and not same:
+            linked += 1
+            assert of[a] & of[b]
+        elif not same and size[a] >= 40 and a // 4 != b // 4:
+            other += 1
+            met += bool(of[a] & of[b])
+    assert linked > 50 and met < other / 50
+
+
+def test_texts_of_few_words_form_no_family(spark, monkeypatch):
+    """Every n-gram is common here, yet only a text and its near copy are compared."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{k}" for k in rng.permutation(600)[:200]) for _ in range(150)]
+    texts += [t + " more" for t in texts[:20]]
+    families = []
+    link = ngram_join.link_tiles
+    monkeypatch.setattr(ngram_join, "link_tiles", lambda members, percent: families.append(
+        members.groupBy("family").count().agg(F.max("count")).first()[0]) or link(members, percent))
+    found = ngram_join.similar_documents(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 90, 1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i if i < 150 else i - 150 for i in range(170)}
+    assert max(families) < 10
+
+
 def test_tiles_find_the_links_of_the_whole(spark):
     grams = [(k, 20, list(range(20 - k % 3)) + [100 + k] * (k % 3 > 0), 1) for k in range(30)]
     members = spark.createDataFrame(grams, "node long, size long, grams array<long>, family long")
