@@ -269,7 +269,8 @@ def link_tiles(members: DataFrame, percent: int, tile_rows: int = TILE_ROWS) ->
              .withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("i", F.least("tile", "other")).withColumn("j", F.greatest("tile", "other")))
-    return dealt.select("family", "i", "j", "tile", "node", "size", "grams").groupBy(
+    # dealt out by pair of tiles: without this, rows that are already together by family would stay so
+    return dealt.select("family", "i", "j", "tile", "node", "size", "grams").repartition("family", "i", "j").groupBy(
         "family", "i", "j").applyInPandas(link, "node long, root long, links long")
 
 

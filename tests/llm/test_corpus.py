@@ -180,6 +180,13 @@ def test_tiles_find_the_links_of_the_whole(spark):
     assert links(1000) == links(7)
 
 
+def test_tiles_of_one_family_go_to_many_tasks(spark):
+    members = spark.createDataFrame([(k, 3, [1, 2, 3 + k], 1) for k in range(40)],
+                                    "node long, size long, grams array<long>, family long").repartition(8, "family")
+    plan = ngram_join.link_tiles(members, 50, 5)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(family#\w+, i#\w+, j#\w+", plan)
+
+
 def test_bpe_matches_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer
 
