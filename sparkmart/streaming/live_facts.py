@@ -1,21 +1,18 @@
 """Monthly ride facts that follow the tracked trip table through inserts, corrections and deletes.
 
-The state of the stream holds, for each row of the table, the change that decided about it last
-and what it added to the facts. A later change takes the old image out of its month and puts the
-new one into its own, so a batch yields a few signed sums by month. They are added to the small
-fact table of the batch before, and the result is written as the new one. Neither the order of
-changes nor the way the log is cut into batches matters, and a batch costs what it holds.
+The state of the stream holds the changes of each row of the table, with the time of the batch
+that brought each. The last change in the log decides about the row. If a batch brings a later one,
+the old image goes out of its month and the new one into its own, so a batch yields a few signed
+sums by month. They are added to the small fact table of the batch before, and the result is written
+as the new one. Neither the order of changes nor the way the log is cut into batches matters, and
+a batch costs what it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkmart.functions.stats import mean_half_up
 from sparkmart.schemas import CHANGE_SCHEMA, FACT_SCHEMA, schema_of
@@ -24,19 +21,22 @@ from sparkmart.streaming.sinks import BatchTables, read_stream, run_to_completio
 TOTALS_SCHEMA = schema_of("month int, rides bigint, duration bigint")
 
 
-def signed_changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the new changes of one row do to the facts: the old image goes, the new one comes.
+def signed_changes(changes: DataFrame) -> DataFrame:
+    """What the new changes of each row do to the facts: the old image goes, the new one comes.
 
-    The state is the place of the deciding change in the log, and the month and duration that it
-    counts with; a deleted row counts with no ride.
+    ``changes`` has the ``_row_id`` of each change, its ``place`` in the log, and the month, rides
+    and duration that it counts with; a deleted row counts with no ride.
     """
-    old = state.get if state.exists else (-1, 0, 0, 0)
-    new = max((row for part in parts for row in zip(*(
-        part[c].tolist() for c in ("place", "month", "rides", "duration")))), default=old)
-    if new[0] > old[0]:
-        state.update(new)
-        rows = [(new[1], new[2], new[3])] * (new[2] > 0) + [(old[1], -old[2], -old[3])] * (old[2] > 0)
-        yield pd.DataFrame(rows, columns=["month", "rides", "duration"])
+    now = F.current_timestamp()  # one value for a whole batch
+    rows = changes.withColumn("seen", now).groupBy("_row_id").agg(F.collect_set(
+        F.struct("place", "month", "rides", "duration", "seen")).alias("changes")).withColumn("now", now)
+    new = F.array_max("changes")
+    old = F.array_max(F.filter("changes", lambda change: change["seen"] != F.col("now")))
+    images = F.array(F.struct(F.lit(1).alias("sign"), new.alias("image")),
+                     F.struct(F.lit(-1).alias("sign"), old.alias("image")))
+    return rows.select(F.explode(images).alias("i")).where("i.image.rides > 0").select(
+        F.col("i.image.month").cast("int").alias("month"),
+        *[(F.col("i.sign") * F.col(f"i.image.{c}")).alias(c) for c in ("rides", "duration")])
 
 
 class LiveMonthlyFacts:
@@ -70,10 +70,7 @@ class LiveMonthlyFacts:
         changes = read_stream(self.spark, self.source, CHANGE_SCHEMA, max_files).select(
             "_row_id", (F.col("_commit_id") * 2 + inserted.cast("long")).alias("place"),
             counted(month).alias("month"), counted(1).alias("rides"), counted(F.col("tripduration")).alias("duration"))
-        signed = changes.groupBy("_row_id").applyInPandasWithState(
-            signed_changes, TOTALS_SCHEMA, "place long, month long, rides long, duration long",
-            "update", GroupStateTimeout.NoTimeout)
-        return (signed.writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        return (signed_changes(changes).writeStream.outputMode("update").foreachBatch(self.apply_batch)
                 .option("checkpointLocation", self.checkpoint)
                 .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 

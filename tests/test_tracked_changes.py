@@ -13,7 +13,7 @@ from sparkmart.operators.periods import PERIOD_COLUMNS, RowPeriods
 from sparkmart.plans.governance import ShareFeed
 from sparkmart.plans.history import repair_station_names
 from sparkmart.schemas import CHANGE_SCHEMA
-from sparkmart.streaming.live_facts import LiveMonthlyFacts
+from sparkmart.streaming.live_facts import LiveMonthlyFacts, signed_changes
 
 START = dt.datetime(2018, 1, 1)
 
@@ -116,6 +116,14 @@ def test_live_facts_do_not_depend_on_order_or_batches(spark, log, changes, scrat
     assert {r["month"]: (r["number_of_rides"], r["total_duration"]) for r in live.facts().collect()} == now
 
 
+def test_live_facts_call_no_function_for_each_row(spark):
+    rows = [(1, 2, 24200, 1, 60), (1, 2, 24200, 1, 60), (1, 5, 24201, 1, 70), (2, 3, 24201, 1, 5), (2, 4, 0, 0, 0)]
+    changes = spark.createDataFrame(rows, "_row_id long, place long, month long, rides long, duration long")
+    signed = signed_changes(changes)
+    assert [tuple(r) for r in signed.collect()] == [(24201, 1, 70)]
+    assert "Pandas" not in signed._jdf.queryExecution().toString()
+
+
 def test_live_facts_after_a_failed_batch(spark, log, scratch):
     log.coalesce(1).write.parquet(f"{scratch}/log")
     live = LiveMonthlyFacts(spark, f"{scratch}/log", f"{scratch}/live")
