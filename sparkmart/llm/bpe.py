@@ -189,7 +189,7 @@ def encode(docs: DataFrame, vocab: str, text: str = "text", ids: str = "ids") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = vocabulary(vocab)
         for batch in batches:
-            for part in slices([batch.append_column(ids, batch[text])], ids, 8 << 20):
+            for part in slices([batch.append_column(ids, batch[text])], ids, 4 << 20):
                 found, count = coder.encode(part[ids].to_pylist())
                 edges = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
                 yield part.set_column(part.schema.get_field_index(ids), ids,

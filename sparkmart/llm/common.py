@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from sparkmart.session import run_dir
 
 SLICE_BYTES = 2 << 20
+#: For work that takes some dozens of bytes for each byte of text.
+FINE_SLICE_BYTES = 512 << 10
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -61,7 +63,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     """Cut batches into runs of whole rows holding about ``limit`` bytes of text.
 
     Work arrays then stay small whatever the length of the documents; one text longer than
-    the limit comes alone. Null texts become empty.
+    the limit comes alone. Null texts become empty. Memory that a batch leaves unused goes back
+    to the system, since a Python worker lives on while later stages need it elsewhere.
     """
     for batch in batches:
         text = pc.fill_null(batch[column], "")
@@ -73,3 +76,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(row + 1, int(np.searchsorted(size, before + limit, side="right")))
             yield batch.slice(row, end - row)
             row = end
+        pa.default_memory_pool().release_unused()

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmart.llm.common import set_aside, slices, stored, told_apart, with_ids
+from sparkmart.llm.common import FINE_SLICE_BYTES, set_aside, slices, stored, told_apart, with_ids
 from sparkmart.llm.components import components
 from sparkmart.llm.words import hash_words, mix, windows
 from sparkmart.session import read_table
@@ -65,7 +65,7 @@ def ngram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.
 def set_sizes(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, n_shingles, node)``: the set size of each document and the class it is in."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=FINE_SLICE_BYTES):
             _, size, node = ngram_sets(part["text"], width)
             yield pa.record_batch([part["doc_id"], pa.array(size), pa.array(node, mask=size == 0)],
                                   names=["doc_id", "n_shingles", "node"])
@@ -81,7 +81,8 @@ def incidence(docs: DataFrame, width: int, blocks: int) -> DataFrame:
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=4 << 20):
-            flat, size, node = ngram_sets(part["text"], width)
+            sets = [ngram_sets(few["text"], width) for few in slices([part], limit=FINE_SLICE_BYTES)]
+            flat, size, node = map(np.concatenate, zip(*sets))
             _, once = np.unique(node, return_index=True)
             new = np.zeros(len(node), bool)
             new[once] = True

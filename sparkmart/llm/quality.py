@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmart.llm.common import set_aside, slices, stored
+from sparkmart.llm.common import FINE_SLICE_BYTES, set_aside, slices, stored
 from sparkmart.llm.words import SPACE, hash_words, mix, per_row, powers, windows
 from sparkmart.session import read_table
 
@@ -87,7 +87,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct column ``_counts`` of the text statistics."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices([batch.append_column("_text", batch["text"])], "_text"):
+            for part in slices([batch.append_column("_text", batch["text"])], "_text", FINE_SLICE_BYTES):
                 made = [pa.array(x.astype(np.int64)) for x in text_counts(part["_text"])]
                 at = part.schema.get_field_index("_text")
                 yield part.set_column(at, "_counts", pa.StructArray.from_arrays(made, COUNTS))
